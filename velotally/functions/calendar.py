@@ -13,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# English day names in the order of Spark's dayofweek (1 = Sunday).
-DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
-
 # Leading year-month-day numbers of a timestamp text; the rest is ignored.
 DATE_PREFIX = r"^([0-9]+)-([0-9]+)-([0-9]+)"
 
@@ -47,8 +44,11 @@ def month_label(ts_text: Column) -> Column:
 
 
 def day_name(date: Column) -> Column:
-    """English full day name of a date column."""
-    return F.element_at(F.array(*[F.lit(name) for name in DAY_NAMES]), F.dayofweek(date))
+    """English full day name (``Monday``..``Sunday``) of a date column; null stays null.
+
+    A date has no time of day, so formatting it cannot shift it across midnight.
+    """
+    return F.date_format(date, "EEEE")
 
 
 def lenient_date(ts_text: Column) -> Column:

@@ -77,22 +77,22 @@ def _string_null() -> Column:
     return F.lit(None).cast("string")
 
 
-def report_stage(lines: DataFrame, report_specs: Sequence[specs.ReportSpec], fail_on_reject: bool = False) -> DataFrame:
-    """Report sums and row counts plus quarantine entries from one scan of ``lines``.
+def fan_out(parsed: DataFrame, report_specs: Sequence[specs.ReportSpec], with_quarantine: bool) -> DataFrame:
+    """One entry per (line, accepting report), plus one quarantine entry per rejected line.
 
-    Report rows have ``report, key1, key2, total_cnt, rows`` set and the line
-    columns null; quarantine rows have ``report`` null and ``feed_id,
-    file_name, line_no, line, reports`` set.
+    Columns ``report, key1, key2, cnt`` for report entries; with
+    ``with_quarantine`` also ``feed_id, file_name, line_no, line, reports``,
+    set only on quarantine entries (whose ``report`` is null).
     """
-    parsed = parse_data_lines(lines, report_specs, fail_on_reject)
-    entry_fields = ("report", "key1", "key2", "cnt", *QUARANTINE_COLUMNS)
+    line_types = dict(zip(QUARANTINE_COLUMNS, ("bigint", "string", "int", "string", "array<string>")))
 
     def entry(report: Column, key1: Column, key2: Column, cnt: Column, quarantined: bool) -> Column:
-        line_values = [F.col(c) if quarantined else F.lit(None) for c in QUARANTINE_COLUMNS]
-        if not quarantined:
-            line_values = [v.cast(t) for v, t in zip(line_values, ("bigint", "string", "int", "string", "array<string>"))]
-        values = [report, key1, key2, cnt, *line_values]
-        return F.struct(*[v.alias(name) for v, name in zip(values, entry_fields)])
+        values = [report.alias("report"), key1.alias("key1"), key2.alias("key2"), cnt.alias("cnt")]
+        if with_quarantine:
+            values += [
+                (F.col(c) if quarantined else F.lit(None).cast(t)).alias(c) for c, t in line_types.items()
+            ]
+        return F.struct(*values)
 
     entries = [
         F.when(
@@ -107,19 +107,35 @@ def report_stage(lines: DataFrame, report_specs: Sequence[specs.ReportSpec], fai
         )
         for spec in report_specs
     ]
-    entries.append(
-        F.when(
-            F.col("reports").isNotNull(),
-            entry(_string_null(), _string_null(), _string_null(), F.lit(None).cast("int"), quarantined=True),
+    if with_quarantine:
+        entries.append(
+            F.when(
+                F.col("reports").isNotNull(),
+                entry(_string_null(), _string_null(), _string_null(), F.lit(None).cast("int"), quarantined=True),
+            )
         )
-    )
-    fanned = parsed.select(F.inline(F.array_compact(F.array(*entries))))
-    return fanned.groupBy("report", "key1", "key2", *QUARANTINE_COLUMNS).agg(
+    return parsed.select(F.inline(F.array_compact(F.array(*entries))))
+
+
+def sums_and_rows(entries: DataFrame, *keys: str) -> DataFrame:
+    """64-bit ``total_cnt`` and ``rows`` (count of counted lines) per key."""
+    return entries.groupBy(*keys).agg(
         F.sum(F.col("cnt").cast("bigint")).alias("total_cnt"),
         F.count("cnt").alias("rows"),
     )
 
 
+def report_stage(lines: DataFrame, report_specs: Sequence[specs.ReportSpec], fail_on_reject: bool = False) -> DataFrame:
+    """Report sums and row counts plus quarantine entries from one scan of ``lines``.
+
+    Report rows have ``report, key1, key2, total_cnt, rows`` set and the line
+    columns null; quarantine rows have ``report`` null and ``feed_id,
+    file_name, line_no, line, reports`` set, once per ``(file_name, line_no)``.
+    """
+    parsed = parse_data_lines(lines, report_specs, fail_on_reject)
+    return sums_and_rows(fan_out(parsed, report_specs, with_quarantine=True), "report", "key1", "key2", *QUARANTINE_COLUMNS)
+
+
 def stage_report(stage: DataFrame, spec: specs.ReportSpec) -> DataFrame:
     """The rows of one report from a stage, under the report's own column names."""
     rows = stage.filter(F.col("report") == spec.name)

@@ -43,7 +43,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Each file is read whole (reports are small), so positions are exact.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     return (
         files.filter(F.length("value") > 0)
