@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 # Leading year-month-day numbers of a timestamp text; the rest is ignored.
 DATE_PREFIX = r"^([0-9]+)-([0-9]+)-([0-9]+)"
 
+# The same prefix, capturing only the day: one match checks the whole prefix.
+DATE_PREFIX_DAY = r"^[0-9]+-[0-9]+-([0-9]+)"
+
 # Bounds that keep lenient date arithmetic inside Spark's date range.
 _MAX_YEAR = 9999
 _MAX_MONTHS = 12 * 9999
@@ -31,8 +34,9 @@ def hour_label(ts_text: Column) -> Column:
 
     Not validated or padded; null when there is no space or the text is empty.
     """
-    after_space = F.split_part(ts_text, F.lit(" "), F.lit(2))
-    return _blank_to_null(F.split_part(after_space, F.lit(":"), F.lit(1)))
+    space = F.instr(ts_text, " ")
+    after_space = ts_text.substr(space + 1, F.length(ts_text))
+    return _blank_to_null(F.when(space > 0, F.substring_index(F.substring_index(after_space, " ", 1), ":", 1)))
 
 
 def month_label(ts_text: Column) -> Column:
@@ -40,7 +44,8 @@ def month_label(ts_text: Column) -> Column:
 
     Not validated (``2022-02-30`` gives ``02``); null when absent or empty.
     """
-    return _blank_to_null(F.split_part(ts_text, F.lit("-"), F.lit(2)))
+    second = F.substring_index(F.substring_index(ts_text, "-", 2), "-", -1)
+    return _blank_to_null(F.when(F.instr(ts_text, "-") > 0, second))
 
 
 def day_name(date: Column) -> Column:
@@ -51,17 +56,30 @@ def day_name(date: Column) -> Column:
     return F.date_format(date, "EEEE")
 
 
-def lenient_date(ts_text: Column) -> Column:
-    """Date of the leading ``year-month-day`` numbers of ``ts_text``.
+def date_parts(ts_text: Column) -> tuple[Column, Column, Column]:
+    """Year, month and day numbers at the start of ``ts_text`` (null when absent).
+
+    One regular-expression match validates the prefix and yields the day;
+    year and month are then plain cuts at the first two '-'.
+    """
+    day_text = F.regexp_extract(ts_text, DATE_PREFIX_DAY, 1)
+    valid = day_text != F.lit("")
+    year_text = F.substring_index(ts_text, "-", 1)
+    month_text = F.substring_index(F.substring_index(ts_text, "-", 2), "-", -1)
+    return (
+        F.when(valid, year_text.try_cast("int")),
+        F.when(valid, month_text.try_cast("int")),
+        day_text.try_cast("int"),
+    )
 
-    Days and months past their range roll forward (``2022-02-30`` is
-    2 March 2022, day 0 is the last day of the month before), in the
-    proleptic Gregorian calendar.  Null when the text does not start with
-    such numbers or they leave Spark's date range.
+
+def date_from_parts(year: Column, month: Column, day: Column) -> Column:
+    """Date of year, month and day numbers where days and months past their range roll forward.
+
+    ``2022-02-30`` is 2 March 2022 and day 0 is the last day of the month
+    before, in the proleptic Gregorian calendar.  Null when a part is null
+    or the numbers leave Spark's date range.
     """
-    year = F.regexp_extract(ts_text, DATE_PREFIX, 1).try_cast("int")
-    month = F.regexp_extract(ts_text, DATE_PREFIX, 2).try_cast("int")
-    day = F.regexp_extract(ts_text, DATE_PREFIX, 3).try_cast("int")
     in_range = (
         year.between(1, _MAX_YEAR - 1)
         & month.between(0, _MAX_MONTHS)
@@ -71,6 +89,11 @@ def lenient_date(ts_text: Column) -> Column:
     return F.when(in_range, F.date_add(F.add_months(first_of_year, month - 1), day - 1))
 
 
+def lenient_date(ts_text: Column) -> Column:
+    """Date of the leading ``year-month-day`` numbers of ``ts_text``, rolled forward leniently."""
+    return date_from_parts(*date_parts(ts_text))
+
+
 def weekday_label(ts_text: Column) -> Column:
     """English weekday name of the lenient leading date of ``ts_text``, else null."""
     return day_name(lenient_date(ts_text))

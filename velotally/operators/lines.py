@@ -7,6 +7,8 @@ stage, inside whole-stage code generation, with no Python in the path.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ from velotally.functions import (
     season_name,
     split_fields,
     temperature_band,
-    weekday_label,
     wind_band,
 )
+from velotally.functions.calendar import date_from_parts, date_parts, day_name
 from velotally.functions import fields as pos
 
 # Every header line starts with this text; the test is case-sensitive.
@@ -55,36 +57,65 @@ def read_fields(lines: DataFrame, column: str = "line") -> DataFrame:
     ``weather_code`` (fields 3 to 6), the temperature and wind bands, the
     verbatim flags ``is_holiday`` and ``is_weekend`` (fields 7 and 8),
     ``season_text`` and ``season_code`` (field 9) and the ``season`` name.
-    Catalyst prunes whatever a report does not use.  A field that is missing or
-    unreadable is null, so a null says which reports reject the line.
+    A field that is missing or unreadable is null, so a null says which
+    reports reject the line.
+
+    The reading is built in layers (split, then fields, then values, then
+    labels) so that each step is computed once per line: Catalyst does not
+    merge a layer into the next when that would repeat a costly expression.
+    Catalyst prunes whatever a report does not use.
     """
-    fields = split_fields(F.col(column))
-    ts = field(fields, pos.TIMESTAMP)
-    temperature = parse_decimal(field(fields, pos.T1))
-    wind = parse_decimal(field(fields, pos.WIND_SPEED))
-    season_code = parse_decimal(field(fields, pos.SEASON))
-    season_text = field(fields, pos.SEASON)
-    return lines.select(
+    split = lines.select("*", split_fields(F.col(column)).alias("_fields"))
+    fields = F.col("_fields")
+    texts = split.select(
         "*",
-        ts.alias("ts"),
-        hour_label(ts).alias("hour"),
-        month_label(ts).alias("month"),
-        weekday_label(ts).alias("weekday"),
+        field(fields, pos.TIMESTAMP).alias("ts"),
         field(fields, pos.COUNT).alias("cnt_text"),
-        parse_int32(field(fields, pos.COUNT)).alias("cnt"),
-        temperature.alias("temperature"),
-        parse_decimal(field(fields, pos.T2)).alias("t2"),
-        parse_decimal(field(fields, pos.HUMIDITY)).alias("hum"),
-        wind.alias("wind_speed"),
-        parse_decimal(field(fields, pos.WEATHER_CODE)).alias("weather_code"),
-        temperature_band(temperature).alias("temperature_band"),
-        wind_band(wind).alias("wind_band"),
+        field(fields, pos.T1).alias("_t1_text"),
+        field(fields, pos.T2).alias("_t2_text"),
+        field(fields, pos.HUMIDITY).alias("_hum_text"),
+        field(fields, pos.WIND_SPEED).alias("_wind_text"),
+        field(fields, pos.WEATHER_CODE).alias("_weather_text"),
         field(fields, pos.IS_HOLIDAY).alias("is_holiday"),
         field(fields, pos.IS_WEEKEND).alias("is_weekend"),
-        season_text.alias("season_text"),
-        season_code.alias("season_code"),
-        season_name(season_code).alias("season"),
+        field(fields, pos.SEASON).alias("season_text"),
     )
+    year, month, day = date_parts(F.col("ts"))
+    values = texts.select(
+        "*",
+        hour_label(F.col("ts")).alias("hour"),
+        month_label(F.col("ts")).alias("month"),
+        year.alias("_year"),
+        month.alias("_month"),
+        day.alias("_day"),
+        parse_int32(F.col("cnt_text")).alias("cnt"),
+        parse_decimal(F.col("_t1_text")).alias("temperature"),
+        parse_decimal(F.col("_t2_text")).alias("t2"),
+        parse_decimal(F.col("_hum_text")).alias("hum"),
+        parse_decimal(F.col("_wind_text")).alias("wind_speed"),
+        parse_decimal(F.col("_weather_text")).alias("weather_code"),
+        parse_decimal(F.col("season_text")).alias("season_code"),
+    )
+    labels = values.select(
+        "*",
+        day_name(date_from_parts(F.col("_year"), F.col("_month"), F.col("_day"))).alias("weekday"),
+        temperature_band(F.col("temperature")).alias("temperature_band"),
+        wind_band(F.col("wind_speed")).alias("wind_band"),
+        season_name(F.col("season_code")).alias("season"),
+    )
+    return labels.drop(*[c for c in labels.columns if c.startswith("_")])
+
+
+def rows_where(df: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of the rows of ``df`` meeting ``condition``, evaluated once per row.
+
+    A plain filter on a computed column is pushed by Catalyst below the
+    projections that compute it, inlining them into the filter, so a line
+    would be parsed twice.  Emitting each kept row through a generator keeps
+    the filter above the parse.
+    """
+    kept = F.when(condition, F.struct(*[F.col(c) for c in columns]))
+    return df.select(F.explode(F.array(kept)).alias("_row")).filter(F.col("_row").isNotNull()).select("_row.*")
 
 
 def all_not_null(*columns: str) -> Column:

@@ -1,0 +1,23 @@
+"""Spreading an input that arrives in too few splits.
+
+A file scan gets one task per split, and a Parquet row group cannot be
+split.  When a table lands as a handful of large row groups, a costly
+per-row step (such as parsing text lines) would run on a few cores while the
+rest idle.  ``spread`` adds a round-robin shuffle only in that case; a large
+input already has more splits than the cluster has cores and is returned
+unchanged, so this never adds a shuffle at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` partitions (default: the cluster's parallelism)."""
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

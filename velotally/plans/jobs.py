@@ -13,10 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotally.operators.lines import drop_header_lines, read_fields
+from velotally.operators.lines import drop_header_lines, read_fields, rows_where
 from velotally.plans import specs
 from velotally.plans.lines import (
-    parse_data_lines,
     report_stage,
     stage_quarantine,
     stage_report,
@@ -92,26 +91,10 @@ def landed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     A line lands when the hour report can read it (hour and count); one row
     per distinct ``(file_name, line_no)``.  Unreadable measurements are null.
     """
-    parsed = parse_data_lines(lines, [specs.TOTAL_BY_HOUR])
-    accepted = parsed.filter(F.col("reports").isNull()).select(
-        "feed_id",
-        "file_name",
-        "line_no",
-        "ts",
-        "hour",
-        "cnt",
-        F.col("temperature").alias("t1"),
-        "t2",
-        "hum",
-        "wind_speed",
-        "weather_code",
-        "is_holiday",
-        "is_weekend",
-        "season_code",
-    )
-    rejected = read_fields(drop_header_lines(lines)).filter(
-        F.col("hour").isNull() | F.col("cnt").isNull()
-    ).select("feed_id", "file_name", "line_no", "line")
+    parsed = read_fields(drop_header_lines(lines)).withColumnRenamed("temperature", "t1")
+    readable = F.col("hour").isNotNull() & F.col("cnt").isNotNull()
+    accepted = rows_where(parsed, readable, LANDED_COLUMNS)
+    rejected = rows_where(parsed, ~readable, ("feed_id", "file_name", "line_no", "line"))
     return accepted.distinct(), rejected
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.operators.aggregate import mean_from
-from velotally.operators.lines import all_not_null, drop_header_lines, read_fields
+from velotally.operators.lines import all_not_null, drop_header_lines, read_fields, rows_where
 from velotally.plans import specs
 
 STAGE_REPORT_COLUMNS = ("report", "key1", "key2", "total_cnt", "rows")
@@ -36,8 +36,13 @@ def accepts(spec: specs.ReportSpec) -> Column:
 
 
 def rejecting_reports(report_specs: Sequence[specs.ReportSpec]) -> Column:
-    """Names of the reports in ``report_specs`` that reject the line, in order."""
-    return F.array_compact(F.array(*[F.when(~accepts(s), F.lit(s.name)) for s in report_specs]))
+    """Names of the reports in ``report_specs`` that reject the line, in order.
+
+    Built by joining the names of rejecting reports (``concat_ws`` skips
+    nulls) and splitting again, which stays inside generated code.
+    """
+    names = F.concat_ws(",", *[F.when(~accepts(s), F.lit(s.name)) for s in report_specs])
+    return F.split(names, ",", -1)
 
 
 def any_rejects(report_specs: Sequence[specs.ReportSpec]) -> Column:
@@ -114,7 +119,10 @@ def fan_out(parsed: DataFrame, report_specs: Sequence[specs.ReportSpec], with_qu
                 entry(_string_null(), _string_null(), _string_null(), F.lit(None).cast("int"), quarantined=True),
             )
         )
-    return parsed.select(F.inline(F.array_compact(F.array(*entries))))
+    # A filter on the generated entries stays above the generator, so the
+    # line parse below runs once per line.
+    fanned = parsed.select(F.explode(F.array(*entries)).alias("_entry"))
+    return fanned.filter(F.col("_entry").isNotNull()).select("_entry.*")
 
 
 def sums_and_rows(entries: DataFrame, *keys: str) -> DataFrame:
@@ -176,4 +184,4 @@ def quarantine_bad_lines(lines: DataFrame, report_specs: Sequence[specs.ReportSp
     Narrow (no shuffle): a line landed twice gives two rows.
     """
     parsed = parse_data_lines(lines, report_specs)
-    return parsed.filter(F.col("reports").isNotNull()).select(*QUARANTINE_COLUMNS)
+    return rows_where(parsed, F.col("reports").isNotNull(), QUARANTINE_COLUMNS)

@@ -25,8 +25,9 @@ from velotally.functions import (
 )
 from velotally.functions import fields as pos
 from velotally.operators.aggregate import grouped_sum
+from velotally.operators.parallel import spread
 from velotally.operators.latest import distinct_lines, latest_rows, latest_values
-from velotally.operators.lines import drop_header_lines, positional_fields
+from velotally.operators.lines import drop_header_lines, positional_fields, read_fields, rows_where
 from velotally.plans import jobs, observations, specs
 from velotally.plans.lines import line_report, quarantine_bad_lines
 from velotally.sinks.tuple_text import read_numbered_lines, write_tuple_text
@@ -36,11 +37,16 @@ from velotally.workspace import new_run_folder
 LINE_ID = ("feed_id", "file_name", "line_no")
 
 
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw line table, spread over the cluster when it lands in too few splits."""
+    return spread(tables.hour_lines(spark, folder))
+
+
 # --- column-level building blocks over the raw lines ---------------------------------
 
 
 def _data_lines_with_ts(spark: SparkSession, folder: str) -> tuple[DataFrame, F.Column]:
-    lines = drop_header_lines(tables.hour_lines(spark, folder))
+    lines = drop_header_lines(_lines(spark, folder))
     return lines, split_fields(F.col("line"))
 
 
@@ -91,22 +97,22 @@ def cast_measurements(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_header_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that is not a header, wherever headers occur."""
-    return drop_header_lines(tables.hour_lines(spark, folder))
+    return drop_header_lines(_lines(spark, folder))
 
 
 def project_positional_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten comma-separated fields of each data line, as text."""
-    return positional_fields(drop_header_lines(tables.hour_lines(spark, folder)))
+    return positional_fields(drop_header_lines(_lines(spark, folder)))
 
 
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line some report rejects, with the rejecting reports."""
-    return quarantine_bad_lines(tables.hour_lines(spark, folder))
+    return quarantine_bad_lines(_lines(spark, folder))
 
 
 def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The line table with landing duplicates removed: one row per file and line."""
-    return distinct_lines(tables.hour_lines(spark, folder))
+    return distinct_lines(_lines(spark, folder))
 
 
 # --- column-level building blocks over typed observations ----------------------------
@@ -201,10 +207,8 @@ def total_by_city_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_by_hour_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Total rentals per hour text over the accepted raw lines and the typed observations together."""
-    from velotally.plans.lines import parse_data_lines
-
-    parsed = parse_data_lines(tables.hour_lines(spark, folder), [specs.TOTAL_BY_HOUR])
-    from_lines = parsed.filter(F.col("reports").isNull()).select("hour", "cnt")
+    parsed = read_fields(drop_header_lines(_lines(spark, folder)))
+    from_lines = rows_where(parsed, F.col("hour").isNotNull() & F.col("cnt").isNotNull(), ["hour", "cnt"])
     from_obs = tables.hour_obs(spark, folder).select(hour_of(F.col("ts")).alias("hour"), "cnt")
     return grouped_sum(from_lines.unionByName(from_obs), ["hour"]).orderBy("hour")
 
@@ -215,7 +219,7 @@ def total_by_hour_all_sources(spark: SparkSession, folder: str) -> DataFrame:
 def _report_job(spark: SparkSession, folder: str, spec: specs.ReportSpec) -> DataFrame:
     run = new_run_folder(spark, spec.job_name)
     return jobs.run_report_job(
-        spark, tables.hour_lines(spark, folder), spec, f"{run}/{spec.name}", f"{run}/quarantine"
+        spark, _lines(spark, folder), spec, f"{run}/{spec.name}", f"{run}/quarantine"
     )
 
 
@@ -253,18 +257,18 @@ def all_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write all six reports and one shared quarantine from one reading of the CSV lines."""
     run = new_run_folder(spark, "all_reports_job")
     outputs = {spec.name: f"{run}/{spec.name}" for spec in specs.ALL_REPORTS}
-    return jobs.run_all_reports_job(spark, tables.hour_lines(spark, folder), outputs, f"{run}/quarantine")
+    return jobs.run_all_reports_job(spark, _lines(spark, folder), outputs, f"{run}/quarantine")
 
 
 def land_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land the CSV lines as a typed table keyed by file and line, quarantining unreadable ones."""
     run = new_run_folder(spark, "land_lines_job")
-    return jobs.land_lines(spark, tables.hour_lines(spark, folder), f"{run}/observations", f"{run}/quarantine")
+    return jobs.land_lines(spark, _lines(spark, folder), f"{run}/observations", f"{run}/quarantine")
 
 
 def line_total_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Total rentals per hour from the CSV lines, without writing files."""
-    return line_report(tables.hour_lines(spark, folder), specs.TOTAL_BY_HOUR)
+    return line_report(_lines(spark, folder), specs.TOTAL_BY_HOUR)
 
 
 # --- sink round trip -----------------------------------------------------------------
