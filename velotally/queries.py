@@ -28,7 +28,7 @@ from velotally.operators.aggregate import grouped_sum
 from velotally.operators.parallel import spread
 from velotally.operators.latest import distinct_lines, latest_rows, latest_values
 from velotally.operators.lines import drop_header_lines, positional_fields, read_fields, rows_where
-from velotally.plans import jobs, observations, specs
+from velotally.plans import jobs, observations, quality, specs
 from velotally.plans.lines import line_report, quarantine_bad_lines
 from velotally.sinks.tuple_text import read_numbered_lines, write_tuple_text
 from velotally.sources import tables
@@ -280,3 +280,21 @@ def sink_tuple_text(spark: SparkSession, folder: str) -> DataFrame:
     report = observations.total_by_hour(tables.hour_obs(spark, folder))
     write_tuple_text(report, ["hour"], "total_cnt", path)
     return read_numbered_lines(spark, path)
+
+
+# --- data quality and top hours -------------------------------------------------------
+
+
+def reexport_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed hours delivered more than once whose counts disagree."""
+    return quality.reexport_conflicts(_lines(spark, folder))
+
+
+def late_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that sit in a later month's export file than their own month."""
+    return quality.late_lines(_lines(spark, folder))
+
+
+def peak_hour_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """The busiest hour of day per city over the typed observations."""
+    return quality.peak_hour_by_city(total_by_city_hour(spark, folder))
