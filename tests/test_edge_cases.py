@@ -184,3 +184,17 @@ def test_missing_table_raises(spark, tmp_path):
 
     with pytest.raises(AnalysisException):
         hour_obs(spark, str(tmp_path)).collect()
+
+
+def test_land_lines_keeps_one_row_per_line_and_quarantines(spark, tmp_path):
+    from velotally.plans.jobs import land_lines, landing_quarantine
+
+    lines = make_lines(spark, ["timestamp,cnt", GOOD, "2015-01-04 08:00:00,x", "2015-01-04 09:00:00,4,n/a"])
+    twice = lines.unionByName(lines.filter("line_no = 2"))
+    landed = land_lines(spark, twice, str(tmp_path / "land")).collect()
+    assert sorted((r.line_no, r.cnt) for r in landed) == [(2, 130), (4, 4)]
+    assert [r for r in landed if r.line_no == 4][0].t1 is None
+    q = landing_quarantine(spark, str(tmp_path / "land")).collect()
+    assert [(r.line_no, r.line) for r in q] == [(3, "2015-01-04 08:00:00,x")]
+    again = land_lines(spark, twice, str(tmp_path / "land")).count()
+    assert again == 2

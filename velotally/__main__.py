@@ -5,7 +5,8 @@
     python -m velotally REPORT INPUT OUTPUT ...
 
 REPORT is one of the six report names, ``all_reports`` (one sub-folder per
-report under OUTPUT) or ``land_lines`` (a typed Parquet table under OUTPUT).
+report under OUTPUT) or ``land_lines`` (a typed Parquet table under
+OUTPUT/status=landed and its quarantine under OUTPUT/status=quarantined).
 INPUT is a file, folder or glob of text files, gzip and other codecs decoded
 by suffix; with ``--table`` it is a Parquet line table instead.  The master
 and resources come from spark-submit; nothing is fixed here.
@@ -43,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
         outputs = {s.name: f"{args.output.rstrip('/')}/{s.name}" for s in specs.ALL_REPORTS}
         jobs.run_all_reports_job(spark, lines, outputs, quarantine)
     elif args.report == "land_lines":
-        jobs.land_lines(spark, lines, args.output, quarantine)
+        jobs.land_lines(spark, lines, args.output)
     else:
         jobs.run_report_job(
             spark, lines, specs.REPORTS_BY_NAME[args.report], args.output, quarantine, args.fail_on_reject

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotally.operators.lines import drop_header_lines, read_fields, rows_where
+from velotally.operators.lines import drop_header_lines, read_fields
 from velotally.plans import specs
 from velotally.plans.lines import (
     report_stage,
@@ -85,26 +85,47 @@ def run_all_reports_job(
     return stage_union(stage, report_specs)
 
 
-def landed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed observations and rejected lines of a line table (not written).
+LANDED = "landed"
+QUARANTINED = "quarantined"
+STATUS = "status"
 
-    A line lands when the hour report can read it (hour and count); one row
-    per distinct ``(file_name, line_no)``.  Unreadable measurements are null.
+
+def landing_entries(lines: DataFrame) -> DataFrame:
+    """Landed and quarantined rows of a line table from one parse, one row per (file_name, line_no).
+
+    A line lands when the hour report can read it (hour and count); its
+    unreadable measurements are null.  Other data lines are quarantined with
+    their text.  Column ``status`` tells the two apart.
     """
     parsed = read_fields(drop_header_lines(lines)).withColumnRenamed("temperature", "t1")
     readable = F.col("hour").isNotNull() & F.col("cnt").isNotNull()
-    accepted = rows_where(parsed, readable, LANDED_COLUMNS)
-    rejected = rows_where(parsed, ~readable, ("feed_id", "file_name", "line_no", "line"))
-    return accepted.distinct(), rejected
+    landed = F.struct(
+        *[F.col(c) for c in LANDED_COLUMNS], F.lit(None).cast("string").alias("line"), F.lit(LANDED).alias(STATUS)
+    )
+    kept_text = [F.col(c) if c in ("feed_id", "file_name", "line_no") else F.lit(None).cast(parsed.schema[c].dataType).alias(c) for c in LANDED_COLUMNS]
+    quarantined = F.struct(*kept_text, F.col("line"), F.lit(QUARANTINED).alias(STATUS))
+    entry = F.when(readable, landed).otherwise(quarantined)
+    return parsed.select(F.explode(F.array(entry)).alias("_entry")).select("_entry.*").distinct()
+
+
+def land_lines(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
+    """Parse lines into a typed table keyed by ``(file_name, line_no)`` plus a quarantine.
+
+    One scan, one parse and one shuffle (the de-duplication) write both
+    parts under ``output_dir``, as ``status=landed`` and
+    ``status=quarantined``.  The folder is rewritten whole on every run, so a
+    rerun or a restart after a stop never adds a row twice.  Returns the
+    landed table.
+    """
+    landing_entries(lines).write.mode("overwrite").partitionBy(STATUS).parquet(output_dir)
+    return landed_table(spark, output_dir)
 
 
-def land_lines(spark: SparkSession, lines: DataFrame, table_dir: str, quarantine_dir: str) -> DataFrame:
-    """Parse lines into a typed table keyed by ``(file_name, line_no)``.
+def landed_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The landed observations written by ``land_lines``."""
+    return spark.read.parquet(f"{output_dir}/{STATUS}={LANDED}").select(*LANDED_COLUMNS)
 
-    The table is rewritten whole on every run, so a rerun or a restart after
-    a stop never adds a row twice.  Returns the written table.
-    """
-    accepted, rejected = landed_lines(lines)
-    accepted.write.mode("overwrite").parquet(table_dir)
-    rejected.write.mode("overwrite").parquet(quarantine_dir)
-    return spark.read.parquet(table_dir)
+
+def landing_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines ``land_lines`` could not land, with file, line number and text."""
+    return spark.read.parquet(f"{output_dir}/{STATUS}={QUARANTINED}").select("feed_id", "file_name", "line_no", "line")

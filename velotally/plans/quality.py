@@ -31,14 +31,13 @@ def readable_lines(lines: DataFrame) -> DataFrame:
 def reexport_conflicts(lines: DataFrame) -> DataFrame:
     """Feed hours (by verbatim timestamp text) whose readable lines carry different counts.
 
-    ``n_files`` distinct files and ``n_lines`` lines deliver the hour;
-    ``min_cnt`` and ``max_cnt`` bound the disagreement.  One hash aggregate
-    keyed by (feed, hour): a feed's many copies of an hour are combined in
-    the map tasks before the shuffle.
+    ``n_lines`` lines deliver the hour; ``min_cnt`` and ``max_cnt`` bound the
+    disagreement.  One hash aggregate keyed by (feed, hour), with fixed-width
+    buffers: a feed's copies of an hour are combined in the map tasks before
+    the single shuffle.
     """
     readable = readable_lines(lines)
     per_hour = readable.groupBy("feed_id", "ts").agg(
-        F.count_distinct("file_name").alias("n_files"),
         F.count("*").alias("n_lines"),
         F.min("cnt").alias("min_cnt"),
         F.max("cnt").alias("max_cnt"),

@@ -263,7 +263,7 @@ def all_reports_job(spark: SparkSession, folder: str) -> DataFrame:
 def land_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land the CSV lines as a typed table keyed by file and line, quarantining unreadable ones."""
     run = new_run_folder(spark, "land_lines_job")
-    return jobs.land_lines(spark, _lines(spark, folder), f"{run}/observations", f"{run}/quarantine")
+    return jobs.land_lines(spark, _lines(spark, folder), run)
 
 
 def line_total_by_hour(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,4 @@
-SELECT feed_id, ts, count(DISTINCT file_name) AS n_files, count(*) AS n_lines,
-       min(cnt) AS min_cnt, max(cnt) AS max_cnt
+SELECT feed_id, ts, count(*) AS n_lines, min(cnt) AS min_cnt, max(cnt) AS max_cnt
 FROM parsed_lines WHERE hour IS NOT NULL AND cnt IS NOT NULL
 GROUP BY feed_id, ts
 HAVING min(cnt) <> max(cnt)
