@@ -3,9 +3,11 @@
 A file scan gets one task per split, and a Parquet row group cannot be
 split.  When a table lands as a handful of large row groups, a costly
 per-row step (such as parsing text lines) would run on a few cores while the
-rest idle.  ``spread`` adds a round-robin shuffle only in that case; a large
-input already has more splits than the cluster has cores and is returned
-unchanged, so this never adds a shuffle at scale.
+rest idle.  ``spread`` adds a shuffle only in that case; a large input
+already has more splits than the cluster has cores and is returned
+unchanged, so this never adds a shuffle at scale.  Rows are hash-partitioned
+on all their columns: as even as round-robin, but deterministic without the
+local sort Spark performs before a round-robin shuffle.
 """
 
 from __future__ import annotations
@@ -20,4 +22,4 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *df.columns)

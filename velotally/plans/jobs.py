@@ -8,7 +8,8 @@ already exist are refused before any work starts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +60,12 @@ def run_report_job(
     refuse_existing(spark, [output_dir, quarantine_dir])
     stage = report_stage(lines, [spec], fail_on_reject).checkpoint(eager=True)
     report = stage_report(stage, spec)
-    write_tuple_text(report, spec.keys, spec.value_column, output_dir)
-    stage_quarantine(stage).write.mode("errorifexists").parquet(quarantine_dir)
+    run_concurrently(
+        [
+            lambda: write_tuple_text(report, spec.keys, spec.value_column, output_dir),
+            lambda: stage_quarantine(stage).write.mode("errorifexists").parquet(quarantine_dir),
+        ]
+    )
     return report
 
 
@@ -79,12 +84,29 @@ def run_all_reports_job(
     """
     refuse_existing(spark, [output_dirs[s.name] for s in report_specs] + [quarantine_dir])
     stage = report_stage(lines, report_specs).checkpoint(eager=True)
-    for spec in report_specs:
-        write_tuple_text(stage_report(stage, spec), spec.keys, spec.value_column, output_dirs[spec.name])
-    stage_quarantine(stage).write.mode("errorifexists").parquet(quarantine_dir)
+
+    def write_report(spec: specs.ReportSpec):
+        return lambda: write_tuple_text(stage_report(stage, spec), spec.keys, spec.value_column, output_dirs[spec.name])
+
+    run_concurrently(
+        [write_report(spec) for spec in report_specs]
+        + [lambda: stage_quarantine(stage).write.mode("errorifexists").parquet(quarantine_dir)]
+    )
     return stage_union(stage, report_specs)
 
 
+def run_concurrently(actions: Sequence[Callable[[], object]]) -> None:
+    """Run independent Spark actions from parallel driver threads.
+
+    Each output of a job is a small Spark job of its own; submitting them
+    together lets the scheduler overlap them instead of paying each one's
+    start-up in turn.  The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()
+
+
 LANDED = "landed"
 QUARANTINED = "quarantined"
 STATUS = "status"

@@ -6,13 +6,15 @@ in the others.  Rejected lines are not counted but listed in a quarantine
 with the names of the reports that reject them.
 
 ``report_stage`` computes every requested report *and* the quarantine from a
-single scan with a single shuffle: each line is fanned out into one
-contribution per accepting report plus, when any report rejects it, one
-quarantine entry; one hash aggregate then sums the contributions (partially
-in the map tasks, so hot keys are pre-aggregated) and keeps each rejected
-``(file_name, line_no)`` once.  The result is small (a few hundred report
-rows plus the rejected lines) and is checkpointed, so writing several
-outputs from it never rescans the input.
+single scan with a single shuffle.  It aggregates once at the finest grain,
+all report keys together (hour, bands, weekday, flags, season, month), with
+the line's identity added to the grouping only when some report rejects the
+line.  Partial aggregation in the map tasks collapses the lines to at most
+one row per key combination, a number fixed by the key domain rather than
+by the data size, so hot keys cost nothing extra; each rejected
+``(file_name, line_no)`` stays a group of its own, listed once.  Every report
+is then a roll-up of this small stage, which is checkpointed so that writing
+several outputs never rescans the input.
 """
 
 from __future__ import annotations
@@ -26,7 +28,6 @@ from velotally.operators.aggregate import mean_from
 from velotally.operators.lines import all_not_null, drop_header_lines, read_fields, rows_where
 from velotally.plans import specs
 
-STAGE_REPORT_COLUMNS = ("report", "key1", "key2", "total_cnt", "rows")
 QUARANTINE_COLUMNS = ("feed_id", "file_name", "line_no", "line", "reports")
 
 
@@ -78,99 +79,79 @@ def parse_data_lines(lines: DataFrame, report_specs: Sequence[specs.ReportSpec],
     return parsed.withColumn("reports", reports)
 
 
-def _string_null() -> Column:
-    return F.lit(None).cast("string")
+def report_keys(report_specs: Sequence[specs.ReportSpec]) -> list[str]:
+    """Every key column the reports group by, each once, in report order."""
+    return list(dict.fromkeys(k for spec in report_specs for k in spec.keys))
 
 
-def fan_out(parsed: DataFrame, report_specs: Sequence[specs.ReportSpec], with_quarantine: bool) -> DataFrame:
-    """One entry per (line, accepting report), plus one quarantine entry per rejected line.
+def fine_grain_sums(parsed: DataFrame, report_specs: Sequence[specs.ReportSpec], with_quarantine: bool) -> DataFrame:
+    """``total_cnt`` and ``rows`` per combination of all report keys.
 
-    Columns ``report, key1, key2, cnt`` for report entries; with
-    ``with_quarantine`` also ``feed_id, file_name, line_no, line, reports``,
-    set only on quarantine entries (whose ``report`` is null).
+    With ``with_quarantine`` a rejected line also keeps ``feed_id, file_name,
+    line_no, line, reports`` in its grouping (they are null for accepted
+    lines), so it forms a group of its own that still counts in the reports
+    that accept it.
     """
-    line_types = dict(zip(QUARANTINE_COLUMNS, ("bigint", "string", "int", "string", "array<string>")))
-
-    def entry(report: Column, key1: Column, key2: Column, cnt: Column, quarantined: bool) -> Column:
-        values = [report.alias("report"), key1.alias("key1"), key2.alias("key2"), cnt.alias("cnt")]
-        if with_quarantine:
-            values += [
-                (F.col(c) if quarantined else F.lit(None).cast(t)).alias(c) for c, t in line_types.items()
-            ]
-        return F.struct(*values)
-
-    entries = [
-        F.when(
-            accepts(spec),
-            entry(
-                F.lit(spec.name),
-                F.col(spec.keys[0]),
-                F.col(spec.keys[1]) if len(spec.keys) > 1 else _string_null(),
-                F.col("cnt"),
-                quarantined=False,
-            ),
-        )
-        for spec in report_specs
-    ]
+    keys = report_keys(report_specs)
+    line_columns = []
     if with_quarantine:
-        entries.append(
-            F.when(
-                F.col("reports").isNotNull(),
-                entry(_string_null(), _string_null(), _string_null(), F.lit(None).cast("int"), quarantined=True),
-            )
-        )
-    # A filter on the generated entries stays above the generator, so the
-    # line parse below runs once per line.
-    fanned = parsed.select(F.explode(F.array(*entries)).alias("_entry"))
-    return fanned.filter(F.col("_entry").isNotNull()).select("_entry.*")
-
-
-def sums_and_rows(entries: DataFrame, *keys: str) -> DataFrame:
-    """64-bit ``total_cnt`` and ``rows`` (count of counted lines) per key."""
-    return entries.groupBy(*keys).agg(
+        rejected = F.col("reports").isNotNull()
+        line_columns = [F.when(rejected, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS]
+    grain = parsed.select(*keys, *line_columns, "cnt")
+    group = keys + (list(QUARANTINE_COLUMNS) if with_quarantine else [])
+    return grain.groupBy(*group).agg(
         F.sum(F.col("cnt").cast("bigint")).alias("total_cnt"),
         F.count("cnt").alias("rows"),
     )
 
 
 def report_stage(lines: DataFrame, report_specs: Sequence[specs.ReportSpec], fail_on_reject: bool = False) -> DataFrame:
-    """Report sums and row counts plus quarantine entries from one scan of ``lines``.
+    """Fine-grain sums and the quarantine entries from one scan of ``lines``.
 
-    Report rows have ``report, key1, key2, total_cnt, rows`` set and the line
-    columns null; quarantine rows have ``report`` null and ``feed_id,
-    file_name, line_no, line, reports`` set, once per ``(file_name, line_no)``.
+    Roll it up with ``stage_report`` / ``stage_union`` and read the rejected
+    lines with ``stage_quarantine``.
     """
     parsed = parse_data_lines(lines, report_specs, fail_on_reject)
-    return sums_and_rows(fan_out(parsed, report_specs, with_quarantine=True), "report", "key1", "key2", *QUARANTINE_COLUMNS)
+    return fine_grain_sums(parsed, report_specs, with_quarantine=True)
+
+
+def _rollup(stage: DataFrame, spec: specs.ReportSpec) -> DataFrame:
+    counted = stage.filter(all_not_null(*spec.keys) & (F.col("rows") > 0))
+    return counted.groupBy(*spec.keys).agg(F.sum("total_cnt").alias("total_cnt"), F.sum("rows").alias("rows"))
 
 
 def stage_report(stage: DataFrame, spec: specs.ReportSpec) -> DataFrame:
-    """The rows of one report from a stage, under the report's own column names."""
-    rows = stage.filter(F.col("report") == spec.name)
-    keys = [F.col("key1").alias(spec.keys[0])]
-    if len(spec.keys) > 1:
-        keys.append(F.col("key2").alias(spec.keys[1]))
+    """One report rolled up from a stage, under the report's own column names."""
+    rolled = _rollup(stage, spec)
     if spec.measure == "sum":
-        return rows.select(*keys, F.col("total_cnt")).orderBy(*spec.keys)
-    return rows.select(*keys, mean_from(F.col("total_cnt"), F.col("rows")).alias("avg_cnt"))
+        return rolled.select(*spec.keys, F.col("total_cnt").cast("bigint").alias("total_cnt")).orderBy(*spec.keys)
+    return rolled.select(*spec.keys, mean_from(F.col("total_cnt"), F.col("rows")).alias("avg_cnt"))
 
 
 def stage_union(stage: DataFrame, report_specs: Sequence[specs.ReportSpec]) -> DataFrame:
-    """All report rows of a stage as ``report, key1, key2, total_cnt, avg_cnt``."""
-    sums = [s.name for s in report_specs if s.measure == "sum"]
-    is_sum = F.col("report").isin(sums) if sums else F.lit(False)
-    return stage.filter(F.col("report").isNotNull()).select(
-        "report",
-        "key1",
-        "key2",
-        F.when(is_sum, F.col("total_cnt")).alias("total_cnt"),
-        F.when(~is_sum, mean_from(F.col("total_cnt"), F.col("rows"))).alias("avg_cnt"),
-    )
+    """All reports of a stage as ``report, key1, key2, total_cnt, avg_cnt``."""
+    parts = []
+    for spec in report_specs:
+        rolled = _rollup(stage, spec)
+        is_sum = spec.measure == "sum"
+        parts.append(
+            rolled.select(
+                F.lit(spec.name).alias("report"),
+                F.col(spec.keys[0]).cast("string").alias("key1"),
+                (F.col(spec.keys[1]) if len(spec.keys) > 1 else F.lit(None)).cast("string").alias("key2"),
+                (F.col("total_cnt") if is_sum else F.lit(None)).cast("bigint").alias("total_cnt"),
+                (F.lit(None) if is_sum else mean_from(F.col("total_cnt"), F.col("rows"))).cast("double").alias("avg_cnt"),
+            )
+        )
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return union
 
 
 def stage_quarantine(stage: DataFrame) -> DataFrame:
     """The quarantine entries of a stage: one row per rejected (file_name, line_no)."""
-    return stage.filter(F.col("report").isNull()).select(*QUARANTINE_COLUMNS)
+    return stage.filter(F.col("reports").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def line_report(lines: DataFrame, spec: specs.ReportSpec) -> DataFrame:

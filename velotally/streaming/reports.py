@@ -1,8 +1,8 @@
 """Streaming reports: running totals and means kept in the state store.
 
 Each report stream is one stateful aggregation in ``complete`` mode.  The
-state holds one (sum, row count) pair per report key, a few hundred rows
-however much data arrives, and after every micro-batch the full current
+state holds one (sum, row count) pair per key combination, bounded by the
+key domain however much data arrives, and after every micro-batch the full current
 result is written to a result folder.  Rejected lines go to a Parquet
 quarantine through Spark's exactly-once file sink.
 """
@@ -19,11 +19,10 @@ from velotally.operators.aggregate import mean_from
 from velotally.plans import specs
 from velotally.plans.lines import (
     QUARANTINE_COLUMNS,
-    fan_out,
+    fine_grain_sums,
     parse_data_lines,
     stage_report,
     stage_union,
-    sums_and_rows,
 )
 from velotally.plans.observations import report_dimensions
 
@@ -40,9 +39,13 @@ def _overwrite(result_dir: str):
 
 
 def line_report_sums(lines_stream: DataFrame, report_specs: Sequence[specs.ReportSpec]) -> DataFrame:
-    """Running ``total_cnt`` and ``rows`` per (report, key1, key2) of a line stream."""
+    """Running ``total_cnt`` and ``rows`` per combination of the reports' keys.
+
+    The state holds one row per key combination, bounded by the key domain;
+    each report is rolled up from it when the result is published.
+    """
     parsed = parse_data_lines(lines_stream, report_specs)
-    return sums_and_rows(fan_out(parsed, report_specs, with_quarantine=False), "report", "key1", "key2")
+    return fine_grain_sums(parsed, report_specs, with_quarantine=False)
 
 
 def start_line_reports(
