@@ -24,9 +24,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotally.operators.aggregate import mean_from
 from velotally.operators.lines import all_not_null, drop_header_lines, read_fields, rows_where
 from velotally.plans import specs
+from velotally.plans.rollup import fine_grain, report_keys, report_rows, union_rows
 
 QUARANTINE_COLUMNS = ("feed_id", "file_name", "line_no", "line", "reports")
 
@@ -79,11 +79,6 @@ def parse_data_lines(lines: DataFrame, report_specs: Sequence[specs.ReportSpec],
     return parsed.withColumn("reports", reports)
 
 
-def report_keys(report_specs: Sequence[specs.ReportSpec]) -> list[str]:
-    """Every key column the reports group by, each once, in report order."""
-    return list(dict.fromkeys(k for spec in report_specs for k in spec.keys))
-
-
 def fine_grain_sums(parsed: DataFrame, report_specs: Sequence[specs.ReportSpec], with_quarantine: bool) -> DataFrame:
     """``total_cnt`` and ``rows`` per combination of all report keys.
 
@@ -93,16 +88,11 @@ def fine_grain_sums(parsed: DataFrame, report_specs: Sequence[specs.ReportSpec],
     that accept it.
     """
     keys = report_keys(report_specs)
-    line_columns = []
-    if with_quarantine:
-        rejected = F.col("reports").isNotNull()
-        line_columns = [F.when(rejected, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS]
-    grain = parsed.select(*keys, *line_columns, "cnt")
-    group = keys + (list(QUARANTINE_COLUMNS) if with_quarantine else [])
-    return grain.groupBy(*group).agg(
-        F.sum(F.col("cnt").cast("bigint")).alias("total_cnt"),
-        F.count("cnt").alias("rows"),
-    )
+    if not with_quarantine:
+        return fine_grain(parsed, keys)
+    rejected = F.col("reports").isNotNull()
+    line_columns = [F.when(rejected, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS]
+    return fine_grain(parsed.select(*keys, *line_columns, "cnt"), keys + list(QUARANTINE_COLUMNS))
 
 
 def report_stage(lines: DataFrame, report_specs: Sequence[specs.ReportSpec], fail_on_reject: bool = False) -> DataFrame:
@@ -115,38 +105,14 @@ def report_stage(lines: DataFrame, report_specs: Sequence[specs.ReportSpec], fai
     return fine_grain_sums(parsed, report_specs, with_quarantine=True)
 
 
-def _rollup(stage: DataFrame, spec: specs.ReportSpec) -> DataFrame:
-    counted = stage.filter(all_not_null(*spec.keys) & (F.col("rows") > 0))
-    return counted.groupBy(*spec.keys).agg(F.sum("total_cnt").alias("total_cnt"), F.sum("rows").alias("rows"))
-
-
 def stage_report(stage: DataFrame, spec: specs.ReportSpec) -> DataFrame:
     """One report rolled up from a stage, under the report's own column names."""
-    rolled = _rollup(stage, spec)
-    if spec.measure == "sum":
-        return rolled.select(*spec.keys, F.col("total_cnt").cast("bigint").alias("total_cnt")).orderBy(*spec.keys)
-    return rolled.select(*spec.keys, mean_from(F.col("total_cnt"), F.col("rows")).alias("avg_cnt"))
+    return report_rows(stage, spec, null_keys_reject=True)
 
 
 def stage_union(stage: DataFrame, report_specs: Sequence[specs.ReportSpec]) -> DataFrame:
     """All reports of a stage as ``report, key1, key2, total_cnt, avg_cnt``."""
-    parts = []
-    for spec in report_specs:
-        rolled = _rollup(stage, spec)
-        is_sum = spec.measure == "sum"
-        parts.append(
-            rolled.select(
-                F.lit(spec.name).alias("report"),
-                F.col(spec.keys[0]).cast("string").alias("key1"),
-                (F.col(spec.keys[1]) if len(spec.keys) > 1 else F.lit(None)).cast("string").alias("key2"),
-                (F.col("total_cnt") if is_sum else F.lit(None)).cast("bigint").alias("total_cnt"),
-                (F.lit(None) if is_sum else mean_from(F.col("total_cnt"), F.col("rows"))).cast("double").alias("avg_cnt"),
-            )
-        )
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return union
+    return union_rows(stage, report_specs, null_keys_reject=True)
 
 
 def stage_quarantine(stage: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions import hour_of, month_of, season_name, temperature_band, weekday_of, wind_band
-from velotally.operators.aggregate import grouped_mean, grouped_sum, mean_from
+from velotally.operators.aggregate import grouped_mean, grouped_sum
 from velotally.plans import specs
+from velotally.plans.rollup import fine_grain, report_keys, union_rows
 
 
 def report_dimensions(obs: DataFrame) -> DataFrame:
@@ -93,39 +94,10 @@ def all_reports(obs: DataFrame) -> DataFrame:
 
     Columns ``report, key1, key2, total_cnt, avg_cnt``: ``key2`` is the second
     key as text (flags written ``0.0``/``1.0``), null for the total report and
-    where the report's own key is null.  The plan is a single GROUPING SETS
-    aggregate: Spark expands each row once per report, aggregates partially in
-    the map tasks and shuffles at most a few hundred rows per task.
+    where the report's own key is null.  One aggregate by all report keys
+    together (partial in the map tasks, a few thousand rows per task at most)
+    feeds six small roll-ups.
     """
     dims = report_dimensions(obs)
-    key_columns = list(dict.fromkeys(k for spec in specs.ALL_REPORTS for k in spec.keys))
-    sets = [list(spec.keys) for spec in specs.ALL_REPORTS]
-    agg = dims.groupingSets(sets, *key_columns).agg(
-        F.grouping_id().alias("grouping_id"),
-        F.sum(F.col("cnt").cast("bigint")).alias("total"),
-        F.count("cnt").alias("rows"),
-    )
-    n = len(key_columns)
-
-    def set_id(spec: specs.ReportSpec) -> int:
-        return sum(1 << (n - 1 - i) for i, name in enumerate(key_columns) if name not in spec.keys)
-
-    report = key1 = key2 = total_cnt = avg_cnt = None
-    for spec in specs.ALL_REPORTS:
-        is_spec = F.col("grouping_id") == set_id(spec)
-        first = F.col(spec.keys[0]).cast("string")
-        second = F.col(spec.keys[1]).cast("string") if len(spec.keys) > 1 else F.lit(None).cast("string")
-        report = (F.when if report is None else report.when)(is_spec, F.lit(spec.name))
-        key1 = (F.when if key1 is None else key1.when)(is_spec, first)
-        key2 = (F.when if key2 is None else key2.when)(is_spec, second)
-        if spec.measure == "sum":
-            total_cnt = (F.when if total_cnt is None else total_cnt.when)(is_spec, F.col("total"))
-        else:
-            avg_cnt = (F.when if avg_cnt is None else avg_cnt.when)(is_spec, mean_from(F.col("total"), F.col("rows")))
-    return agg.select(
-        report.alias("report"),
-        key1.alias("key1"),
-        key2.alias("key2"),
-        total_cnt.cast("bigint").alias("total_cnt"),
-        avg_cnt.cast("double").alias("avg_cnt"),
-    )
+    fine = fine_grain(dims, report_keys(specs.ALL_REPORTS))
+    return union_rows(fine, specs.ALL_REPORTS, null_keys_reject=False)
