@@ -39,9 +39,10 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target_dir: str, buckets:
             in_touched = F.struct(*PARTITION_COLUMNS).isin([F.struct(F.lit(m), F.lit(b)) for m, b in touched])
             current = spark.read.parquet(target_dir).filter(in_touched)
             merged = latest_rows(current.unionByName(incoming), OBSERVATION_KEY).checkpoint(eager=True)
+        # Written as the window left it, hash-spread by (feed_id, ts): a hot
+        # feed's bucket is written by many tasks rather than one.
         (
-            merged.repartition(*PARTITION_COLUMNS)
-            .write.mode("overwrite")
+            merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(target_dir)
