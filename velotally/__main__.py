@@ -1,7 +1,7 @@
 """Command line: run a report job from CSV files (or a line table) to text files.
 
-    spark-submit -m velotally REPORT INPUT OUTPUT [--quarantine DIR]
-                 [--fail-on-reject] [--table]
+    spark-submit --py-files velotally.zip velotally/__main__.py REPORT INPUT OUTPUT
+                 [--quarantine DIR] [--fail-on-reject] [--table]
     python -m velotally REPORT INPUT OUTPUT ...
 
 REPORT is one of the six report names, ``all_reports`` (one sub-folder per

@@ -22,4 +22,5 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *df.columns)
+    hashable = [name for name, kind in df.dtypes if not kind.startswith("map")]
+    return df.repartition(target, *hashable) if hashable else df.repartition(target)
