@@ -23,7 +23,7 @@ from velotally.plans.lines import (
     stage_union,
 )
 from velotally.sinks.tuple_text import write_tuple_text
-from velotally.workspace import refuse_existing
+from velotally.workspace import checkpoint_root, refuse_existing
 
 LANDED_COLUMNS = (
     "feed_id",
@@ -57,6 +57,7 @@ def run_report_job(
     costs nothing more).  With ``fail_on_reject`` the first rejected line
     fails the job instead.
     """
+    checkpoint_root(spark)
     refuse_existing(spark, [output_dir, quarantine_dir])
     stage = report_stage(lines, [spec], fail_on_reject).checkpoint(eager=True)
     report = stage_report(stage, spec)
@@ -82,6 +83,7 @@ def run_all_reports_job(
     rejected line listed once with the reports that reject it.  Returns the
     union of the report rows as ``report, key1, key2, total_cnt, avg_cnt``.
     """
+    checkpoint_root(spark)
     refuse_existing(spark, [output_dirs[s.name] for s in report_specs] + [quarantine_dir])
     stage = report_stage(lines, report_specs).checkpoint(eager=True)
 
