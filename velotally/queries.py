@@ -14,6 +14,7 @@ from velotally.functions import (
     field,
     hour_label,
     hour_of,
+    weekday_of,
     month_label,
     parse_decimal,
     parse_int32,
@@ -24,11 +25,12 @@ from velotally.functions import (
     wind_band,
 )
 from velotally.functions import fields as pos
-from velotally.operators.aggregate import grouped_sum
+from velotally.operators.aggregate import grouped_sum, mean_from
 from velotally.operators.parallel import spread
 from velotally.operators.latest import distinct_lines, latest_rows, latest_values
 from velotally.operators.lines import drop_header_lines, positional_fields, read_fields, rows_where
 from velotally.plans import jobs, observations, quality, specs
+from velotally.plans.rollup import fine_grain
 from velotally.plans.lines import line_report, quarantine_bad_lines
 from velotally.sinks.tuple_text import read_numbered_lines, write_tuple_text
 from velotally.sources import tables
@@ -205,6 +207,21 @@ def total_by_city_hour(spark: SparkSession, folder: str) -> DataFrame:
     return grouped_sum(joined, ["city", "hour"], measure="total_cnt")
 
 
+def avg_by_city_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rentals per observation row for each city and weekday.
+
+    Sums and row counts are taken per (feed, weekday) first, so the feed
+    lookup joins at most seven rows per feed; the mean is divided once at
+    the end from the combined totals.
+    """
+    obs = tables.hour_obs(spark, folder)
+    per_feed = fine_grain(obs.select("feed_id", weekday_of(F.col("ts")).alias("weekday"), "cnt"), ["feed_id", "weekday"])
+    cities = tables.feeds(spark, folder).select("feed_id", "city")
+    joined = per_feed.join(cities, "feed_id", "left")
+    totals = joined.groupBy("city", "weekday").agg(F.sum("total_cnt").alias("total_cnt"), F.sum("rows").alias("rows"))
+    return totals.select("city", "weekday", mean_from(F.col("total_cnt"), F.col("rows")).alias("avg_cnt"))
+
+
 def total_by_hour_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Total rentals per hour text over the accepted raw lines and the typed observations together."""
     parsed = read_fields(drop_header_lines(_lines(spark, folder)))
