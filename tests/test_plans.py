@@ -49,12 +49,13 @@ def test_typed_report_has_one_hash_exchange_and_partial_aggregate(spark, sf001):
     assert "partial_sum" in text and "partial_count" in text
 
 
-def test_all_reports_scans_once_and_reuses_the_fine_grain_shuffle(spark, sf001):
+def test_all_reports_scans_once_and_rolls_up_the_fine_grain(spark, sf001):
     df = q.all_reports(spark, sf001)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert final.count("FileScan parquet") == 1, final
-    assert final.count("ReusedExchange") == 5, final
+    assert final.count("Expand") == 1, final
+    assert final.count("Exchange hashpartitioning") == 2, final
 
 
 def test_line_stage_is_one_scan_one_hash_exchange(spark, sf001):

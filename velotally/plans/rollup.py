@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.operators.aggregate import mean_from
@@ -56,23 +56,48 @@ def union_rows(fine: DataFrame, report_specs: Sequence[specs.ReportSpec], null_k
     """All reports as ``report, key1, key2, total_cnt, avg_cnt``.
 
     ``key2`` is the second key as text (flags written ``0.0``/``1.0``), null
-    for single-key reports.  The roll-ups share the fine-grain aggregate, so
-    Spark computes it once and reuses its shuffle.
+    for single-key reports.  The roll-ups are one GROUPING SETS aggregate
+    over the small fine-grain table, one set per report, told apart by
+    ``grouping_id``; with ``null_keys_reject`` a set's groups with a null key
+    are dropped.
     """
-    parts = []
-    for spec in report_specs:
-        rolled = rollup(fine, spec, null_keys_reject)
-        is_sum = spec.measure == "sum"
-        parts.append(
-            rolled.select(
-                F.lit(spec.name).alias("report"),
-                F.col(spec.keys[0]).cast("string").alias("key1"),
-                (F.col(spec.keys[1]) if len(spec.keys) > 1 else F.lit(None)).cast("string").alias("key2"),
-                (F.col("total_cnt") if is_sum else F.lit(None)).cast("bigint").alias("total_cnt"),
-                (F.lit(None) if is_sum else mean_from(F.col("total_cnt"), F.col("rows"))).cast("double").alias("avg_cnt"),
-            )
+    keys = report_keys(report_specs)
+    rolled = (
+        fine.filter(F.col("rows") > 0)
+        .groupingSets([list(spec.keys) for spec in report_specs], *keys)
+        .agg(
+            F.grouping_id().alias("_set"),
+            F.sum("total_cnt").alias("total_cnt"),
+            F.sum("rows").alias("rows"),
         )
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return union
+    )
+
+    def set_id(spec: specs.ReportSpec) -> int:
+        # grouping_id has one bit per key column, set when the column is not grouped.
+        return sum(1 << (len(keys) - 1 - i) for i, name in enumerate(keys) if name not in spec.keys)
+
+    def pick(choices: list[tuple[Column, Column]]) -> Column:
+        result = F.when(*choices[0])
+        for condition, value in choices[1:]:
+            result = result.when(condition, value)
+        return result
+
+    in_set = {spec.name: F.col("_set") == set_id(spec) for spec in report_specs}
+    keep = F.lit(False)
+    for spec in report_specs:
+        keep = keep | (in_set[spec.name] & all_not_null(*spec.keys) if null_keys_reject else in_set[spec.name])
+    mean = mean_from(F.col("total_cnt"), F.col("rows"))
+    return rolled.filter(keep).select(
+        pick([(in_set[s.name], F.lit(s.name)) for s in report_specs]).alias("report"),
+        pick([(in_set[s.name], F.col(s.keys[0]).cast("string")) for s in report_specs]).alias("key1"),
+        pick(
+            [(in_set[s.name], F.col(s.keys[1]).cast("string") if len(s.keys) > 1 else F.lit(None).cast("string"))
+             for s in report_specs]
+        ).alias("key2"),
+        pick([(in_set[s.name], F.col("total_cnt") if s.measure == "sum" else F.lit(None)) for s in report_specs])
+        .cast("bigint")
+        .alias("total_cnt"),
+        pick([(in_set[s.name], mean if s.measure == "mean" else F.lit(None)) for s in report_specs])
+        .cast("double")
+        .alias("avg_cnt"),
+    )
