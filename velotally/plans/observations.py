@@ -96,7 +96,7 @@ def all_reports(obs: DataFrame) -> DataFrame:
     key as text (flags written ``0.0``/``1.0``), null for the total report and
     where the report's own key is null.  One aggregate by all report keys
     together (partial in the map tasks, a few thousand rows per task at most)
-    feeds six small roll-ups.
+    feeds one grouping-sets roll-up with a set per report.
     """
     dims = report_dimensions(obs)
     fine = fine_grain(dims, report_keys(specs.ALL_REPORTS))
