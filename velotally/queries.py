@@ -10,28 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotally.functions import (
-    field,
-    hour_label,
-    hour_of,
-    weekday_of,
-    month_label,
-    parse_decimal,
-    parse_int32,
-    season_name,
-    split_fields,
-    temperature_band,
-    weekday_label,
-    wind_band,
-)
-from velotally.functions import fields as pos
+from velotally.functions import hour_of, temperature_band, weekday_of, wind_band
 from velotally.operators.aggregate import grouped_sum, mean_from
-from velotally.operators.parallel import spread
 from velotally.operators.latest import distinct_lines, latest_rows, latest_values
 from velotally.operators.lines import drop_header_lines, positional_fields, read_fields, rows_where
+from velotally.operators.parallel import spread
 from velotally.plans import jobs, observations, quality, specs
-from velotally.plans.rollup import fine_grain
 from velotally.plans.lines import line_report, quarantine_bad_lines
+from velotally.plans.rollup import fine_grain
 from velotally.sinks.tuple_text import read_numbered_lines, write_tuple_text
 from velotally.sources import tables
 from velotally.workspace import new_run_folder
@@ -47,54 +33,38 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 # --- column-level building blocks over the raw lines ---------------------------------
 
 
-def _data_lines_with_ts(spark: SparkSession, folder: str) -> tuple[DataFrame, F.Column]:
-    lines = drop_header_lines(_lines(spark, folder))
-    return lines, split_fields(F.col("line"))
+def _read_data_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_fields(drop_header_lines(_lines(spark, folder)))
 
 
 def derive_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Hour-of-day label of each data line's timestamp text, verbatim and unpadded."""
-    lines, fields = _data_lines_with_ts(spark, folder)
-    ts = field(fields, pos.TIMESTAMP)
-    return lines.select(*LINE_ID, ts.alias("ts"), hour_label(ts).alias("hour"))
+    return _read_data_lines(spark, folder).select(*LINE_ID, "ts", "hour")
 
 
 def derive_month(spark: SparkSession, folder: str) -> DataFrame:
     """Month-of-year label of each data line's timestamp text, verbatim."""
-    lines, fields = _data_lines_with_ts(spark, folder)
-    ts = field(fields, pos.TIMESTAMP)
-    return lines.select(*LINE_ID, ts.alias("ts"), month_label(ts).alias("month"))
+    return _read_data_lines(spark, folder).select(*LINE_ID, "ts", "month")
 
 
 def derive_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """English weekday of each data line's leading (leniently rolled) date."""
-    lines, fields = _data_lines_with_ts(spark, folder)
-    ts = field(fields, pos.TIMESTAMP)
-    return lines.select(*LINE_ID, ts.alias("ts"), weekday_label(ts).alias("weekday"))
+    return _read_data_lines(spark, folder).select(*LINE_ID, "ts", "weekday")
 
 
 def decode_season(spark: SparkSession, folder: str) -> DataFrame:
     """Season name of each data line's season code; null for unknown codes."""
-    lines, fields = _data_lines_with_ts(spark, folder)
-    text = field(fields, pos.SEASON)
-    return lines.select(*LINE_ID, text.alias("season_text"), season_name(parse_decimal(text)).alias("season"))
+    return _read_data_lines(spark, folder).select(*LINE_ID, "season_text", "season")
 
 
 def cast_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rental count field of each data line as a strict 32-bit integer."""
-    lines, fields = _data_lines_with_ts(spark, folder)
-    text = field(fields, pos.COUNT)
-    return lines.select(*LINE_ID, text.alias("cnt_text"), parse_int32(text).alias("cnt"))
+    return _read_data_lines(spark, folder).select(*LINE_ID, "cnt_text", "cnt")
 
 
 def cast_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """Temperature and wind speed fields of each data line as doubles under decimal syntax."""
-    lines, fields = _data_lines_with_ts(spark, folder)
-    return lines.select(
-        *LINE_ID,
-        parse_decimal(field(fields, pos.T1)).alias("temperature"),
-        parse_decimal(field(fields, pos.WIND_SPEED)).alias("wind_speed"),
-    )
+    return _read_data_lines(spark, folder).select(*LINE_ID, "temperature", "wind_speed")
 
 
 def filter_header_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +194,7 @@ def avg_by_city_weekday(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_by_hour_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Total rentals per hour text over the accepted raw lines and the typed observations together."""
-    parsed = read_fields(drop_header_lines(_lines(spark, folder)))
+    parsed = _read_data_lines(spark, folder)
     from_lines = rows_where(parsed, F.col("hour").isNotNull() & F.col("cnt").isNotNull(), ["hour", "cnt"])
     from_obs = tables.hour_obs(spark, folder).select(hour_of(F.col("ts")).alias("hour"), "cnt")
     return grouped_sum(from_lines.unionByName(from_obs), ["hour"]).orderBy("hour")
