@@ -141,6 +141,8 @@ def test_header_only_input_gives_empty_report(spark, tmp_path):
     lines = make_lines(spark, ["timestamp,cnt"])
     rows = jobs.run_report_job(spark, lines, specs.TOTAL_BY_HOUR, str(tmp_path / "o"), str(tmp_path / "q"))
     assert rows.count() == 0
+    parts = [p for p in (tmp_path / "o").iterdir() if p.name.startswith("part-")]
+    assert len(parts) == 1 and parts[0].read_text() == ""
 
 
 def test_existing_output_folder_is_refused(spark, tmp_path):
