@@ -5,6 +5,8 @@
 * ``late_lines``: lines of a monthly export file whose timestamp belongs to
   an earlier month.
 * ``peak_hour_by_city``: the busiest hour of day in each city.
+* ``feed_coverage``: per feed, the span of hours reported and how many hours
+  inside it are missing.
 """
 
 from __future__ import annotations
@@ -79,3 +81,24 @@ def peak_hour_by_city(city_hour_totals: DataFrame) -> DataFrame:
         .filter(F.col("_rank") == 1)
         .drop("_rank")
     )
+
+
+def feed_coverage(obs: DataFrame) -> DataFrame:
+    """Per feed: first and last hour, distinct hours, hours missing in between, rows.
+
+    ``missing_hours`` counts the whole hours between ``first_ts`` and
+    ``last_ts`` (both included) with no observation.  Rows are first reduced
+    to one per (feed, hour), so a feed's duplicates and restatements are
+    combined in the map tasks before either shuffle.
+    """
+    per_hour = obs.groupBy("feed_id", "ts").agg(F.count("*").alias("rows"))
+    per_feed = per_hour.groupBy("feed_id").agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count("*").alias("n_hours"),
+        F.sum("rows").alias("n_rows"),
+    )
+    span = F.timestamp_diff("HOUR", F.col("first_ts"), F.col("last_ts")) + 1
+    return per_feed.select(
+        "feed_id", "first_ts", "last_ts", "n_hours", (span - F.col("n_hours")).alias("missing_hours"), "n_rows"
+    )

@@ -285,3 +285,8 @@ def late_lines(spark: SparkSession, folder: str) -> DataFrame:
 def peak_hour_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest hour of day per city over the typed observations."""
     return quality.peak_hour_by_city(total_by_city_hour(spark, folder))
+
+
+def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours each feed reported, and hours missing inside its span, over the typed observations."""
+    return quality.feed_coverage(tables.hour_obs(spark, folder))
