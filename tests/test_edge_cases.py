@@ -198,5 +198,6 @@ def test_land_lines_keeps_one_row_per_line_and_quarantines(spark, tmp_path):
     assert [r for r in landed if r.line_no == 4][0].t1 is None
     q = landing_quarantine(spark, str(tmp_path / "land")).collect()
     assert [(r.line_no, r.line) for r in q] == [(3, "2015-01-04 08:00:00,x")]
-    again = land_lines(spark, twice, str(tmp_path / "land")).count()
-    assert again == 2
+    with pytest.raises(FileExistsError):
+        land_lines(spark, twice, str(tmp_path / "land"))
+    assert land_lines(spark, twice, str(tmp_path / "again")).count() == 2

@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import make_lines
 from velotally.plans import observations, specs
 from velotally.plans.lines import line_report
-from velotally.streaming.reports import start_line_reports, start_observation_report
+from velotally.streaming.reports import read_result, start_line_reports, start_observation_report
 from velotally.streaming.upsert import read_target, start_upsert
 
 TRIGGER = {"availableNow": True}
@@ -40,7 +40,7 @@ def test_stream_total_by_hour_survives_restart(spark, tmp_path):
         lambda s: start_line_reports(s, [specs.TOTAL_BY_HOUR], result, quarantine, checkpoint, TRIGGER),
     )
     expected = rows_of(line_report(a.unionByName(b), specs.TOTAL_BY_HOUR), "total_cnt")
-    assert rows_of(spark.read.parquet(result), "total_cnt") == expected == {("08",): 20, ("9",): 5}
+    assert rows_of(read_result(spark, result), "total_cnt") == expected == {("08",): 20, ("9",): 5}
     q = spark.read.parquet(quarantine).collect()
     assert [(r.file_name, r.line_no) for r in q] == [("f/b.csv", 2)]
 
@@ -52,7 +52,7 @@ def test_stream_all_reports_matches_batch(spark, tmp_path):
         spark, tmp_path, [a, b], a.schema,
         lambda s: start_line_reports(s, specs.ALL_REPORTS, result, quarantine, checkpoint, TRIGGER),
     )
-    got = spark.read.parquet(result)
+    got = read_result(spark, result)
     assert got.columns == ["report", "key1", "key2", "total_cnt", "avg_cnt"]
     both = a.unionByName(b)
     for spec in specs.ALL_REPORTS:
@@ -82,7 +82,7 @@ def test_stream_typed_mean_matches_batch(spark, tmp_path):
         lambda s: start_observation_report(s, specs.AVG_BY_HOUR_TEMPERATURE, result, checkpoint, TRIGGER),
     )
     expected = rows_of(observations.avg_by_hour_temperature(a.unionByName(b)), "avg_cnt")
-    assert rows_of(spark.read.parquet(result), "avg_cnt") == expected
+    assert rows_of(read_result(spark, result), "avg_cnt") == expected
 
 
 def test_upsert_keeps_latest_even_when_older_load_arrives_late(spark, tmp_path):
@@ -99,10 +99,15 @@ def test_upsert_replayed_batch_changes_nothing(spark, tmp_path):
 
     batch = spark.createDataFrame([obs_row(1, 8, 10, 5.0, 1), obs_row(1, 8, 12, 5.0, 2)], OBS_SCHEMA)
     target = str(tmp_path / "target")
-    merge_batch(spark, batch, target, buckets=4)
-    merge_batch(spark, batch, target, buckets=4)
+    merge_batch(spark, batch, target, buckets=4, version=0)
+    merge_batch(spark, batch, target, buckets=4, version=0)
     rows = read_target(spark, target).collect()
     assert [(r.feed_id, r.cnt) for r in rows] == [(1, 12)]
+    older = spark.createDataFrame([obs_row(1, 8, 3, 5.0, 1), obs_row(2, 9, 4, 5.0, 1)], OBS_SCHEMA)
+    merge_batch(spark, older, target, buckets=4, version=1)
+    merge_batch(spark, older, target, buckets=4, version=1)
+    rows = sorted((r.feed_id, r.ts.hour, r.cnt) for r in read_target(spark, target).collect())
+    assert rows == [(1, 8, 12), (2, 9, 4)]
 
 
 @pytest.mark.parametrize("n", [1])
@@ -113,4 +118,4 @@ def test_stream_schema_matches_batch(spark, tmp_path, n):
         spark, tmp_path, [a], a.schema,
         lambda s: start_line_reports(s, [specs.AVG_BY_HOUR_WIND], result, quarantine, checkpoint, TRIGGER),
     )
-    assert spark.read.parquet(result).columns == ["hour", "wind_band", "avg_cnt"]
+    assert read_result(spark, result).columns == ["hour", "wind_band", "avg_cnt"]

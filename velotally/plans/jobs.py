@@ -137,11 +137,14 @@ def land_lines(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFr
 
     One scan, one parse and one shuffle (the de-duplication) write both
     parts under ``output_dir``, as ``status=landed`` and
-    ``status=quarantined``.  The folder is rewritten whole on every run, so a
-    rerun or a restart after a stop never adds a row twice.  Returns the
-    landed table.
+    ``status=quarantined``.  Each (file_name, line_no) is written once.  An
+    existing ``output_dir`` is refused and nothing is ever deleted, so a
+    rerun cannot add a row twice; Spark commits the folder only when the
+    whole write succeeds, so a run stopped half-way leaves no visible rows.
+    Returns the landed table.
     """
-    landing_entries(lines).write.mode("overwrite").partitionBy(STATUS).parquet(output_dir)
+    refuse_existing(spark, [output_dir])
+    landing_entries(lines).write.mode("errorifexists").partitionBy(STATUS).parquet(output_dir)
     return landed_table(spark, output_dir)
 
 

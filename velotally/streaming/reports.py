@@ -31,13 +31,26 @@ def _trigger_options(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
 
-def _overwrite(result_dir: str):
+BATCH_COLUMN = "batch_id"
+
+
+def _append_result(result_dir: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("append").partitionBy(BATCH_COLUMN).parquet(
+            result_dir
+        )
 
     return publish
 
 
+def read_result(spark, result_dir: str) -> DataFrame:
+    """The current result of a report stream: the rows published by its latest batch."""
+    published = spark.read.parquet(result_dir)
+    latest = published.agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    # One row: the latest batch id.
+    return published.join(F.broadcast(latest), BATCH_COLUMN).drop(BATCH_COLUMN).distinct()
+
+
 def line_report_sums(lines_stream: DataFrame, report_specs: Sequence[specs.ReportSpec]) -> DataFrame:
     """Running ``total_cnt`` and ``rows`` per combination of the reports' keys.
 
@@ -75,7 +88,7 @@ def start_line_reports(
         def shape(batch: DataFrame) -> DataFrame:
             return stage_union(batch, report_specs)
 
-    publish = _overwrite(result_dir)
+    publish = _append_result(result_dir)
     reports = _trigger_options(
         sums.writeStream.outputMode("complete")
         .foreachBatch(lambda batch, batch_id: publish(shape(batch), batch_id))
@@ -115,7 +128,7 @@ def start_observation_report(
         value = F.col("total_cnt")
     else:
         value = mean_from(F.col("total_cnt"), F.col("rows")).alias("avg_cnt")
-    publish = _overwrite(result_dir)
+    publish = _append_result(result_dir)
     return _trigger_options(
         sums.writeStream.outputMode("complete")
         .foreachBatch(lambda batch, batch_id: publish(batch.select(*spec.keys, value), batch_id))
