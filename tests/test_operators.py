@@ -86,3 +86,8 @@ def test_null_band_is_its_own_group_in_typed_reports(spark):
     assert wind == {None: 4.0, "very_windy": 6.0}
     union = observations.all_reports(obs).filter(F.col("report") == "avg_by_hour_temperature").collect()
     assert sorted((r.key2 or "", r.avg_cnt) for r in union) == [("", 4.0), ("normal", 6.0)]
+
+
+def test_spread_fans_out_at_most_sixteen_fold(spark):
+    df = spark.range(1000).coalesce(1)
+    assert spread(df, min_partitions=1000).rdd.getNumPartitions() == 16

@@ -15,12 +15,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` with at least ``min_partitions`` partitions (default: the cluster's parallelism)."""
+# How many tasks one split may be spread over: enough to use a small
+# cluster's cores for one huge row group, without scattering a modest input
+# over thousands of tiny partitions on a large cluster.
+MAX_FANOUT = 16
+
+
+def spread(df: DataFrame, min_partitions: int | None = None, max_fanout: int = MAX_FANOUT) -> DataFrame:
+    """``df`` over up to ``min_partitions`` partitions (default: the cluster's parallelism).
+
+    Only when it has fewer, and never more than ``max_fanout`` partitions per
+    existing split.
+    """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    current = df.rdd.getNumPartitions()
+    if current >= wanted:
         return df
+    target = min(wanted, current * max_fanout)
     hashable = [name for name, kind in df.dtypes if not kind.startswith("map")]
+    if target <= current:
+        return df
     return df.repartition(target, *hashable) if hashable else df.repartition(target)
