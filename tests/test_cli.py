@@ -1,4 +1,7 @@
-"""The command line runs a report from text files to a tuple-text file."""
+"""The command line runs a report from text files to a tuple-text file.
+
+The export below is made up for the test, with one deliberately broken line.
+"""
 
 import os
 

@@ -1,4 +1,7 @@
-"""Odd and broken lines: which reports read them, and how."""
+"""Odd and broken lines: which reports read them, and how.
+
+Every line here is made up for the tests; many are deliberately broken.
+"""
 
 import pytest
 from pyspark.errors import AnalysisException

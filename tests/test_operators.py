@@ -1,4 +1,7 @@
-"""Smaller operators: spreading, concurrent outputs, zone-free hours, pruned checks."""
+"""Smaller operators: spreading, concurrent outputs, zone-free hours, pruned checks.
+
+Rows are made up for the tests.
+"""
 
 from datetime import datetime
 

@@ -1,4 +1,4 @@
-"""Quality reports on small hand-made rows."""
+"""Quality reports on small hand-made rows (made up for the tests, some deliberately broken)."""
 
 from datetime import datetime
 

@@ -1,4 +1,4 @@
-"""Reading folders of plain and compressed text files."""
+"""Reading folders of plain and compressed text files (contents made up for the tests)."""
 
 import gzip
 
