@@ -144,7 +144,10 @@ def land_lines(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFr
     Returns the landed table.
     """
     refuse_existing(spark, [output_dir])
-    landing_entries(lines).write.mode("errorifexists").partitionBy(STATUS).parquet(output_dir)
+    # Sorted by key inside each file, so Parquet statistics let lookups by
+    # file skip row groups; the partitioned write sorts by status anyway.
+    entries = landing_entries(lines).sortWithinPartitions(STATUS, "file_name", "line_no")
+    entries.write.mode("errorifexists").partitionBy(STATUS).parquet(output_dir)
     return landed_table(spark, output_dir)
 
 
