@@ -19,3 +19,15 @@ def test_cli_total_by_hour_from_text(spark, tmp_path):
     assert open(os.path.join(out, part[0])).read().splitlines() == ["(08,12)"]
     q = spark.read.parquet(out + "_quarantine").collect()
     assert [r.line for r in q] == ["2015-01-04 09:00:00,x"]
+
+
+def test_cli_ignores_extra_arguments_and_needs_two(spark, tmp_path):
+    import pytest
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("2015-01-04 08:00:00,5,1,1,1,1,1,0.0,1.0,3.0\n")
+    main(["avg_by_month_weekend", str(tmp_path / "in"), str(tmp_path / "out"), "extra", "more"])
+    part = [f for f in os.listdir(tmp_path / "out") if f.startswith("part-")]
+    assert open(os.path.join(tmp_path / "out", part[0])).read().splitlines() == ["((01,1.0),5.0)"]
+    with pytest.raises(SystemExit):
+        main(["avg_by_month_weekend", str(tmp_path / "in")])

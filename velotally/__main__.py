@@ -7,8 +7,9 @@
 REPORT is one of the six report names, ``all_reports`` (one sub-folder per
 report under OUTPUT) or ``land_lines`` (a typed Parquet table under
 OUTPUT/status=landed and its quarantine under OUTPUT/status=quarantined).
-INPUT is a file, folder or glob of text files, gzip and other codecs decoded
-by suffix; with ``--table`` it is a Parquet line table instead.  The master
+Arguments after OUTPUT are ignored.  INPUT is a file, folder or glob of
+text files, gzip and other codecs decoded by suffix; with ``--table`` it is
+a Parquet line table instead.  The master
 and resources come from spark-submit; nothing is fixed here.
 """
 
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("report", choices=[*specs.REPORTS_BY_NAME, "all_reports", "land_lines"])
     parser.add_argument("input")
     parser.add_argument("output")
+    parser.add_argument("ignored", nargs="*", help="further arguments are accepted and ignored")
     parser.add_argument("--quarantine", help="quarantine folder (default: OUTPUT_quarantine)")
     parser.add_argument("--fail-on-reject", action="store_true", help="fail on the first rejected line")
     parser.add_argument("--table", action="store_true", help="INPUT is a Parquet line table")
