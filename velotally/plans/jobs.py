@@ -61,9 +61,10 @@ def run_report_job(
     refuse_existing(spark, [output_dir, quarantine_dir])
     stage = report_stage(lines, [spec], fail_on_reject).checkpoint(eager=True)
     report = stage_report(stage, spec)
+    unordered = stage_report(stage, spec, ordered=False)
     run_concurrently(
         [
-            lambda: write_tuple_text(report, spec.keys, spec.value_column, output_dir),
+            lambda: write_tuple_text(unordered, spec.keys, spec.value_column, output_dir),
             lambda: stage_quarantine(stage).write.mode("errorifexists").parquet(quarantine_dir),
         ]
     )
@@ -88,7 +89,8 @@ def run_all_reports_job(
     stage = report_stage(lines, report_specs).checkpoint(eager=True)
 
     def write_report(spec: specs.ReportSpec):
-        return lambda: write_tuple_text(stage_report(stage, spec), spec.keys, spec.value_column, output_dirs[spec.name])
+        rows = stage_report(stage, spec, ordered=False)
+        return lambda: write_tuple_text(rows, spec.keys, spec.value_column, output_dirs[spec.name])
 
     run_concurrently(
         [write_report(spec) for spec in report_specs]

@@ -105,9 +105,9 @@ def report_stage(lines: DataFrame, report_specs: Sequence[specs.ReportSpec], fai
     return fine_grain_sums(parsed, report_specs, with_quarantine=True)
 
 
-def stage_report(stage: DataFrame, spec: specs.ReportSpec) -> DataFrame:
+def stage_report(stage: DataFrame, spec: specs.ReportSpec, ordered: bool = True) -> DataFrame:
     """One report rolled up from a stage, under the report's own column names."""
-    return report_rows(stage, spec, null_keys_reject=True)
+    return report_rows(stage, spec, null_keys_reject=True, ordered=ordered)
 
 
 def stage_union(stage: DataFrame, report_specs: Sequence[specs.ReportSpec]) -> DataFrame:

@@ -44,11 +44,16 @@ def rollup(fine: DataFrame, spec: specs.ReportSpec, null_keys_reject: bool) -> D
     return counted.groupBy(*spec.keys).agg(F.sum("total_cnt").alias("total_cnt"), F.sum("rows").alias("rows"))
 
 
-def report_rows(fine: DataFrame, spec: specs.ReportSpec, null_keys_reject: bool) -> DataFrame:
-    """One report from a fine-grain table, under the report's own column names."""
+def report_rows(fine: DataFrame, spec: specs.ReportSpec, null_keys_reject: bool, ordered: bool = True) -> DataFrame:
+    """One report from a fine-grain table, under the report's own column names.
+
+    A total report is ascending by its key unless ``ordered`` is false (a
+    writer that sorts by itself needs no global sort first).
+    """
     rolled = rollup(fine, spec, null_keys_reject)
     if spec.measure == "sum":
-        return rolled.select(*spec.keys, F.col("total_cnt").cast("bigint").alias("total_cnt")).orderBy(*spec.keys)
+        rows = rolled.select(*spec.keys, F.col("total_cnt").cast("bigint").alias("total_cnt"))
+        return rows.orderBy(*spec.keys) if ordered else rows
     return rolled.select(*spec.keys, mean_from(F.col("total_cnt"), F.col("rows")).alias("avg_cnt"))
 
 

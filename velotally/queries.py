@@ -264,7 +264,7 @@ def line_total_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 def sink_tuple_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write total_by_hour as one tuple-text file and read it back with line numbers."""
     path = f"{new_run_folder(spark, 'sink_tuple_text')}/total_by_hour"
-    report = observations.total_by_hour(tables.hour_obs(spark, folder))
+    report = grouped_sum(observations.report_dimensions(tables.hour_obs(spark, folder)), ["hour"])
     write_tuple_text(report, ["hour"], "total_cnt", path)
     return read_numbered_lines(spark, path)
 
