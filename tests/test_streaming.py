@@ -119,3 +119,16 @@ def test_stream_schema_matches_batch(spark, tmp_path, n):
         lambda s: start_line_reports(s, [specs.AVG_BY_HOUR_WIND], result, quarantine, checkpoint, TRIGGER),
     )
     assert read_result(spark, result).columns == ["hour", "wind_band", "avg_cnt"]
+
+
+def test_read_result_takes_the_latest_batch_once(spark, tmp_path):
+    from velotally.streaming.reports import append_result
+
+    publish = append_result(str(tmp_path / "r"))
+    schema = "hour string, total_cnt bigint"
+    publish(spark.createDataFrame([("08", 5)], schema), 0)
+    latest = spark.createDataFrame([("08", 9), ("09", 1)], schema)
+    publish(latest, 1)
+    publish(latest, 1)  # the same batch replayed after a restart
+    rows = sorted(tuple(r) for r in read_result(spark, str(tmp_path / "r")).collect())
+    assert rows == [("08", 9), ("09", 1)]

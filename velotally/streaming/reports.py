@@ -34,7 +34,9 @@ def _trigger_options(writer, trigger: dict | None):
 BATCH_COLUMN = "batch_id"
 
 
-def _append_result(result_dir: str):
+def append_result(result_dir: str):
+    """A foreachBatch function appending each batch's rows under its batch id."""
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("append").partitionBy(BATCH_COLUMN).parquet(
             result_dir
@@ -88,7 +90,7 @@ def start_line_reports(
         def shape(batch: DataFrame) -> DataFrame:
             return stage_union(batch, report_specs)
 
-    publish = _append_result(result_dir)
+    publish = append_result(result_dir)
     reports = _trigger_options(
         sums.writeStream.outputMode("complete")
         .foreachBatch(lambda batch, batch_id: publish(shape(batch), batch_id))
@@ -128,7 +130,7 @@ def start_observation_report(
         value = F.col("total_cnt")
     else:
         value = mean_from(F.col("total_cnt"), F.col("rows")).alias("avg_cnt")
-    publish = _append_result(result_dir)
+    publish = append_result(result_dir)
     return _trigger_options(
         sums.writeStream.outputMode("complete")
         .foreachBatch(lambda batch, batch_id: publish(batch.select(*spec.keys, value), batch_id))
