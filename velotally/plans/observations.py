@@ -95,7 +95,7 @@ def all_reports(obs: DataFrame) -> DataFrame:
     Columns ``report, key1, key2, total_cnt, avg_cnt``: ``key2`` is the second
     key as text (flags written ``0.0``/``1.0``), null for the total report and
     where the report's own key is null.  One aggregate by all report keys
-    together (partial in the map tasks, a few thousand rows per task at most)
+    together (partial in the map tasks, bounded by the key domain per task)
     feeds one grouping-sets roll-up with a set per report.
     """
     dims = report_dimensions(obs)
