@@ -78,3 +78,17 @@ def test_city_join_aggregates_before_joining(spark, sf001):
     text = formatted(q.total_by_city_hour(spark, sf001))
     assert "BroadcastHashJoin" in text or "SortMergeJoin" in text, text
     assert text.count("partial_sum") == 2, text
+
+
+
+def test_each_line_is_split_once(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from velotally.operators.lines import drop_header_lines, read_fields, rows_where
+    from velotally.sources import hour_lines
+
+    parsed = read_fields(drop_header_lines(hour_lines(spark, sf001)))
+    readable = rows_where(parsed, F.col("hour").isNotNull() & F.col("cnt").isNotNull(), ["hour", "cnt"])
+    for df in (readable, q.quarantine(spark, sf001)):
+        text = df._jdf.queryExecution().executedPlan().toString()
+        assert text.count("split(rtrim(line") == 1, text
