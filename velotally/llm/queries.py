@@ -5,10 +5,12 @@ Tables are Parquet datasets named `<folder>/<table>.parquet`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotally.llm import line_quality, quality_rules, secrets, toxicity
+from velotally.llm import contamination, language_model, line_quality, quality_rules, secrets, sentence_pieces, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +66,32 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter(spans, lambda s: s["kind"].isin(*secrets.STRONG))), 256).alias("base_sha256"),
         listed(spans).alias("spans"),
     )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document are benchmark passages, and of which items."""
+    found = contamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), contamination.is_contaminated().alias("contaminated"),
+    )
+
+
+def piece_model(path: str | None = None) -> bytes:
+    """The SentencePiece model at `path`, by default piece_bpe_32k.model in $TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's piece ids, and whether they decode to its text."""
+    return sentence_pieces.encode(_table(spark, folder, "documents"), piece_model())
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by word counts and by the language model, learnt without the held-out seventh."""
+    held = fold(7) == 2
+    scored, tokens = language_model.score_documents(_table(spark, folder, "documents"), ~held)
+    return scored.select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )

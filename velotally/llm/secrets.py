@@ -88,8 +88,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     for kind, (*_, near) in WEAK.items():
         partners = F.concat(*[by[k] for k in near])
 
-        def close(weak: Column, partners: Column = partners) -> Column:
-            return F.exists(partners, lambda p: (p["start"] - weak["end"] <= SCOPE) & (weak["start"] - p["end"] <= SCOPE))
+        def close(weak: Column, others: Column = partners) -> Column:
+            return F.exists(others, lambda p: (p["start"] - weak["end"] <= SCOPE) & (weak["start"] - p["end"] <= SCOPE))
 
         cells = _cells(partners, 1)
         linked.append(
