@@ -17,6 +17,7 @@ from operator import eq
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from velotally.llm.labelled import labelled_sample
 
@@ -178,18 +179,22 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", usable: Co
     return fit_field(lines, np.concatenate(sizes).astype(float), np.array([len(s) for s in sizes]), rows["label"].to_numpy(float))
 
 
-def score(docs: DataFrame, field: LineField, batch_rows: int = 500) -> DataFrame:
-    """(doc_id, score) for every row of `docs`: the probability of label 1.
+def quality(text: Column, field: LineField, batch_rows: int = 500) -> Column:
+    """The probability of label 1 for a text column; null and empty texts are scored as one empty line.
 
-    Null and empty texts are scored as one empty line. Repeated rows are scored
-    each; other columns are neither read nor returned. `batch_rows` documents are
-    walked together.
+    `batch_rows` documents are walked together.
     """
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for i in range(0, len(b), batch_rows):
-                part = b.iloc[i : i + batch_rows]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "score": field.quality(*_stacked(part["text"]))})
+    def apply(texts: pd.Series) -> pd.Series:
+        parts = [field.quality(*_stacked(texts.iloc[i : i + batch_rows])) for i in range(0, len(texts), batch_rows)]
+        return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
+
+    return F.pandas_udf(apply, "double")(text)
+
 
-    return docs.select("doc_id", "text").mapInPandas(apply, "doc_id long, score double")
+def score(docs: DataFrame, field: LineField) -> DataFrame:
+    """(doc_id, score) for every row of `docs`.
+
+    Repeated rows are scored each; other columns are neither read nor returned.
+    """
+    return docs.select("doc_id", quality(F.col("text"), field).alias("score"))
