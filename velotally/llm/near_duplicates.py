@@ -18,7 +18,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -29,6 +31,7 @@ from pyspark.sql.window import Window
 from velotally.llm.components import connected_components
 from velotally.workspace import new_run_folder
 
+BITS = 192
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -128,11 +131,21 @@ def _read_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return texts.mapInPandas(read, "id long, elements binary")
 
 
+def bitmap(elements: np.ndarray) -> list[int]:
+    """BITS bits, each set if an element falls on it, as signed 64-bit numbers.
+
+    Two sets differ in at least as many elements as their bitmaps do in bits.
+    """
+    bits = np.zeros(BITS, np.uint8)
+    bits[elements.view(np.uint64) % np.uint64(BITS)] = 1
+    return np.packbits(bits).view(np.int64).tolist()
+
+
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(x, y, linked, n_x, n_y, added, removed) for `pairs` (x, y, deviations).
+    """(x, y, linked, n_x, n_y, added, removed, bits) for `pairs` (x, y, deviations).
 
     `added` are the elements of y that x lacks, `removed` those of x that y
-    lacks; both are null where `deviations` is false.
+    lacks, `bits` the bitmaps of both. They are null where `deviations` is false.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,16 +156,20 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 where = np.searchsorted(p.view(np.uint64), q.view(np.uint64))
                 shared = (where < len(p)) & (p[np.minimum(where, len(p) - 1)] == q)
                 common = int(shared.sum())
-                lost = np.ones(len(p), bool)
-                lost[where[shared]] = False
-                rows.append((r.x, r.y, 100 * common >= percent * (len(p) + len(q) - common), len(p), len(q), q[~shared] if r.deviations else None, p[lost] if r.deviations else None))
-            yield pd.DataFrame(rows, columns=["x", "y", "linked", "n_x", "n_y", "added", "removed"])
+                added = removed = bits = None
+                if r.deviations:
+                    lost = np.ones(len(p), bool)
+                    lost[where[shared]] = False
+                    added, removed = q[~shared], p[lost]
+                    bits = bitmap(added) + bitmap(removed)
+                rows.append((r.x, r.y, 100 * common >= percent * (len(p) + len(q) - common), len(p), len(q), added, removed, bits))
+            yield pd.DataFrame(rows, columns=["x", "y", "linked", "n_x", "n_y", "added", "removed", "bits"])
 
     full = pairs.join(sets.select(F.col("id").alias("y"), F.col("elements").alias("q")), "y").join(
         sets.select(F.col("id").alias("x"), F.col("elements").alias("p")), "x"
     )
     return full.select("x", "y", "deviations", "p", "q").mapInPandas(
-        compare, "x long, y long, linked boolean, n_x long, n_y long, added array<bigint>, removed array<bigint>"
+        compare, "x long, y long, linked boolean, n_x long, n_y long, added array<bigint>, removed array<bigint>, bits array<bigint>"
     )
 
 
@@ -162,34 +179,39 @@ def _missed_by_hubs(stars: DataFrame, percent: int) -> DataFrame:
     Linked sets x and y deviate from their hub in common elements, as otherwise
     their differences would add up to more than linked sets can have. Elements
     that the hub lacks come first in the order, then the rarest. Beyond the first
-    k + 1 of its deviations, a set has too few left to be linked through them. If
-    the first common element is one of the hub's own, the sets share no added
-    element, which bounds their distance by their numbers of deviations alone.
+    k + 1 of its deviations, a set has too few left to be linked through them; for
+    a pair, the places of the first common element bound how many more can follow.
+    If that element is one of the hub's own, the sets share no added element, which
+    bounds their distance by their numbers of deviations alone. Bitmaps of the
+    deviations rule out most of what is left.
     """
     most = lambda a, b: F.floor((100 - percent) * (a + b) / (100 + percent))
     unlinked = stars.where("not linked").select("x").distinct()
     sized = stars.where("added is not null").join(unlinked, "x", "left_semi").select(
-        F.col("x").alias("hub"), "y", "linked", F.col("n_y").alias("n"), F.size("added").alias("plus"), F.size("removed").alias("minus"), "added", "removed"
+        F.col("x").alias("hub"), "y", "linked", F.col("n_y").alias("n"), F.size("added").alias("plus"), F.size("removed").alias("minus"), "added", "removed", "bits"
     )
     deviations = sized.select(
-        "hub", "y", "linked", "n", "plus", "minus",
+        "hub", "y", "linked", "n", "plus", "minus", "bits",
         F.explode(F.concat(
             F.transform("added", lambda e: F.struct(F.lit(0).alias("own"), e.alias("element"))),
             F.transform("removed", lambda e: F.struct(F.lit(1).alias("own"), e.alias("element"))),
         )).alias("e"),
-    ).select("hub", "y", "linked", "n", "plus", "minus", "e.own", "e.element")
+    ).select("hub", "y", "linked", "n", "plus", "minus", "bits", "e.own", "e.element")
     rarity = deviations.groupBy("hub", "element").agg(F.count("*").alias("times"))
     ranked = deviations.join(rarity, ["hub", "element"]).withColumn(
         "rank", F.row_number().over(Window.partitionBy("hub", "y").orderBy("own", "times", "element"))
     )
     prefix = ranked.where((F.col("rank") <= most(F.col("n"), F.floor(F.col("n") * 100 / percent)) + 1) & (F.col("times") > 1))
-    columns = ["y", "linked", "n", "plus", "minus"]
+    columns = ["y", "linked", "n", "plus", "minus", "rank", "bits"]
     left = prefix.select("hub", "element", "own", *[F.col(c).alias(f"{c}1") for c in columns])
     right = prefix.select("hub", "element", *[F.col(c).alias(f"{c}2") for c in columns])
     c = F.col
     near = (c("own") == 0) | (c("plus1") + c("plus2") + F.abs(c("minus1") - c("minus2")) <= most(c("n1"), c("n2")))
+    total1, total2 = c("plus1") + c("minus1"), c("plus2") + c("minus2")
+    follow = 2 * (F.least(total1 - c("rank1"), total2 - c("rank2")) + 1) >= total1 + total2 - most(c("n1"), c("n2"))
+    apart = reduce(add, [F.bit_count(c("bits1")[i].bitwiseXOR(c("bits2")[i])) for i in range(2 * BITS // 64)])
     sizes = (100 * c("n1") >= percent * c("n2")) & (100 * c("n2") >= percent * c("n1"))
-    return left.join(right, ["hub", "element"]).where((c("y1") < c("y2")) & ~(c("linked1") & c("linked2")) & sizes & near).select(
+    return left.join(right, ["hub", "element"]).where((c("y1") < c("y2")) & ~(c("linked1") & c("linked2")) & sizes & near & follow & (apart <= most(c("n1"), c("n2")))).select(
         c("y1").alias("x"), c("y2").alias("y")
     ).distinct()
 
