@@ -63,7 +63,7 @@ def test_similar_sets_share_a_signature(percent):
             cut = int(rng.integers(0, spare + 1))
             one, other = np.unique(np.append(common, extra[:cut])), np.unique(np.append(common, extra[cut:]))
             if spare:  # else only equal sets are similar
-                assert np.intersect1d(scheme.signatures(one), scheme.signatures(other)).size
+                assert np.intersect1d(scheme.signatures(one)[0], scheme.signatures(other)[0]).size > min(scheme.signatures(one)[1], scheme.signatures(other)[1])
 
 
 def test_components_of_chains_stars_and_rings(spark):

@@ -7,7 +7,7 @@ holds at most one difference, and leaving out the part it falls in, the rest is
 equal in both sets. So each set enumerates its partitions' subsets without one
 part, and similar sets always share one such signature.
 
-No step emits all pairs of a group. Equal sets are one set from the start. The
+No step emits all pairs of a group. Equal sets are linked by their hashes. The
 sets that share a signature are compared with the first of them, their hub. Two
 sets that the hub does not join are compared only if they deviate from the hub in
 a common element, found by a prefix filter over those deviations. Every link is
@@ -31,7 +31,8 @@ from pyspark.sql.window import Window
 from velotally.llm.components import connected_components
 from velotally.workspace import new_run_folder
 
-BITS = 192
+#: Bits of a bitmap; sets of one task remembered to skip equal ones; group size from which sets may leave.
+BITS, IDENTITIES, FREQUENT = 192, 1_000_000, 8
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -73,19 +74,22 @@ class PartEnum:
         """The most elements in which linked sets of these sizes can differ."""
         return (100 - self.percent) * (a + b) // (100 + self.percent)
 
-    def signatures(self, elements: np.ndarray) -> np.ndarray:
-        """A set signs for its band, and for the one below as the larger of a pair."""
-        if not len(elements):
-            return np.zeros(0, np.int64)
+    def signatures(self, elements: np.ndarray) -> tuple[np.ndarray, int]:
+        """A set signs for its band, and for the one below as the larger of a pair.
+
+        The second value is how many of the signatures can be ignored: any set
+        that is similar still shares another one.
+        """
         band = int(np.searchsorted(self.edges, len(elements), side="right")) - 1
-        return np.concatenate([self._sign(elements, b) for b in (band - 1, band) if b >= 0]).view(np.int64)
+        signed = [self._sign(elements, b) for b in (band - 1, band) if b >= 0 and len(elements)]
+        return np.concatenate([np.zeros(0, np.uint64), *[s for s, _ in signed]]).view(np.int64), min([spare for _, spare in signed], default=0)
 
-    def _sign(self, elements: np.ndarray, band: int) -> np.ndarray:
+    def _sign(self, elements: np.ndarray, band: int) -> tuple[np.ndarray, int]:
         small = int(self.edges[band + 1]) - 1
         k = self.differences(small, small * 100 // self.percent)
         if k == 0:  # only equal sets link
-            return np.zeros(0, np.uint64)
-        partitions, parts = k // 2 + 1 + k // 50, 3 if k < 24 else 2
+            return np.zeros(0, np.uint64), 0
+        partitions, parts = k // 2 + 1 + k // 8, 3 if k < 24 else 2
         spread = mix(elements, band + 1)
         slot = (spread % np.uint64(partitions * parts)).astype(np.int64)
         sums = np.zeros(partitions * parts, np.uint64)
@@ -93,29 +97,51 @@ class PartEnum:
         held = np.bincount(slot, minlength=len(sums)).reshape(partitions, parts)
         sums = sums.reshape(partitions, parts)
         rest, filled = sums.sum(axis=1, keepdims=True, dtype=np.uint64) - sums, held.sum(axis=1, keepdims=True) - held > 0
-        # Empty subsets say nothing and are left out while enough partitions have none.
-        if filled.all(axis=1).sum() <= k // 2:
+        # At most k // 2 partitions hold two differences or more. Empty subsets say
+        # nothing and are left out while more partitions than that have none.
+        spare = int(filled.all(axis=1).sum()) - k // 2 - 1
+        if spare < 0:
             filled[:] = True
         name = np.arange(sums.size, dtype=np.uint64).reshape(sums.shape) + np.uint64(band << 40)
-        return mix(rest + mix(name))[filled]
+        return mix(rest + mix(name))[filled], max(spare, 0)
 
 
 def _sign_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n, a, b, signatures): set size, 128 bits that identify the set, and its signatures."""
+    """(doc_id, n, a, b, spare, signatures): set size, 128 bits that identify the set, and its signatures.
+
+    Of equal sets that one task reads, the first alone signs.
+    """
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scheme = PartEnum(percent)
+        scheme, seen = PartEnum(percent), set()
         for batch in batches:
             for i in range(0, len(batch), 1000):
-                part = batch.iloc[i : i + 1000]
-                sets = shingle_sets(list(part["text"]), width)
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"].to_numpy(), "n": [len(s) for s in sets],
-                    "a": [int(mix(s, 7).sum(dtype=np.uint64).view(np.int64)) for s in sets], "b": [int(mix(s, 11).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                    "signatures": [scheme.signatures(s) for s in sets],
-                })
+                part, rows = batch.iloc[i : i + 1000], []
+                for doc, own in zip(part["doc_id"], shingle_sets(list(part["text"]), width), strict=True):
+                    name = tuple(int(mix(own, seed).sum(dtype=np.uint64).view(np.int64)) for seed in (7, 11))
+                    rows.append((doc, len(own), *name, *(([], 0) if name in seen else scheme.signatures(own))))
+                    if len(seen) >= IDENTITIES:
+                        seen.clear()
+                    seen.add(name)
+                yield pd.DataFrame(rows, columns=["doc_id", "n", "a", "b", "signatures", "spare"])
+
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
+        sign, "doc_id long, n long, a long, b long, signatures array<bigint>, spare int"
+    )
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(sign, "doc_id long, n long, a long, b long, signatures array<bigint>")
+
+def _share_signatures(signed: DataFrame) -> DataFrame:
+    """(signature, doc_id) where several sets share the signature.
+
+    Common passages put unrelated sets together. A set leaves the groups of more
+    than FREQUENT sets if they are no more than it can spare; sets that truly have
+    many copies cannot spare theirs and stay.
+    """
+    rows = signed.select("doc_id", F.explode("signatures").alias("signature"))
+    shared = rows.withColumn("size", F.count("*").over(Window.partitionBy("signature"))).where("size > 1").checkpoint()
+    crowded = shared.where(F.col("size") > FREQUENT).groupBy("doc_id").agg(F.count("*").alias("crowds"))
+    leaving = crowded.join(signed.select("doc_id", "spare"), "doc_id").where("crowds <= spare").select("doc_id", F.lit(True).alias("leaves"))
+    return shared.join(leaving, "doc_id", "left").where(F.col("leaves").isNull() | (F.col("size") <= FREQUENT)).select("signature", "doc_id")
 
 
 def _read_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -225,7 +251,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     nothing. doc_id must be unique. Needs a shared checkpoint folder.
     """
     spark = docs.sparkSession
-    run = new_run_folder(spark, "near-duplicates")
+    run = new_run_folder(spark, "near-duplicates")  # also sets the session's checkpoint folder
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{run}/{name}")
@@ -234,15 +260,15 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     signed = stored(_sign_documents(docs, width, percent), "signed")
     equal = ["n", "a", "b"]
     first = signed.where("n > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
-    alone = signed.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    groups = alone.select("doc_id", F.explode("signatures").alias("signature")).withColumn("x", F.min("doc_id").over(Window.partitionBy("signature")))
+    groups = _share_signatures(signed).withColumn("x", F.min("doc_id").over(Window.partitionBy("signature")))
     pairs = stored(groups.where("x != doc_id").select("x", F.col("doc_id").alias("y")).distinct(), "pairs")
     several = pairs.groupBy("x").agg((F.count("*") > 1).alias("deviations"))
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
     sets = stored(_read_sets(docs, wanted, width), "sets")
     stars = stored(_compare(pairs.join(several, "x"), sets, percent), "stars")
     rest = _compare(_missed_by_hubs(stars, percent).withColumn("deviations", F.lit(False)), sets, percent)
-    links = stars.where("linked").select("x", "y").unionByName(rest.where("linked").select("x", "y"))
+    equals = signed.where(F.size("signatures") > 0).join(first, equal).where("first != doc_id").select(F.col("first").alias("x"), F.col("doc_id").alias("y"))
+    links = reduce(DataFrame.unionByName, [equals, *[f.where("linked").select("x", "y") for f in (stars, rest)]])
     found = connected_components(links.toDF("a", "b"))
     classes = first.join(found, first["first"] == found["node"], "left").select(*equal, F.coalesce("component", "first").alias("component_id"))
     return signed.select("doc_id", *equal).join(classes, equal, "left").select(
