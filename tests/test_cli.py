@@ -31,3 +31,31 @@ def test_cli_ignores_extra_arguments_and_needs_two(spark, tmp_path):
     assert open(os.path.join(tmp_path / "out", part[0])).read().splitlines() == ["((01,1.0),5.0)"]
     with pytest.raises(SystemExit):
         main(["avg_by_month_weekend", str(tmp_path / "in")])
+
+
+def test_equal_lines_of_text_files_all_count(spark, tmp_path):
+    from velotally.plans.jobs import landed_table, landing_quarantine
+
+    (tmp_path / "a.csv").write_text("2015-01-04 08:00:00,5\n" * 3 + "x\n" * 4 + "\n" * 3)
+    main(["land_lines", str(tmp_path / "a.csv"), str(tmp_path / "land")])
+    assert landed_table(spark, str(tmp_path / "land")).count() == 3
+    assert landing_quarantine(spark, str(tmp_path / "land")).count() == 7
+    main(["total_by_hour", str(tmp_path / "a.csv"), str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out_quarantine")).count() == 7
+
+
+def test_inputs_joined_by_commas(spark, tmp_path):
+    for name in "abc":
+        (tmp_path / f"{name}.csv").write_text("2015-01-04 08:00:00,5\n")
+    main(["total_by_hour", f"{tmp_path}/{{a,b}}.csv,{tmp_path}/c.csv", str(tmp_path / "out")])
+    assert [r.value for r in spark.read.text(str(tmp_path / "out")).collect()] == ["(08,15)"]
+
+
+def test_fail_on_reject_holds_for_all_reports_and_is_refused_for_landing(spark, tmp_path):
+    import pytest
+
+    (tmp_path / "a.csv").write_text("2015-01-04 08:00:00,x\n")
+    with pytest.raises(Exception, match="rejected line"):
+        main(["all_reports", str(tmp_path / "a.csv"), str(tmp_path / "out"), "--fail-on-reject"])
+    with pytest.raises(SystemExit):
+        main(["land_lines", str(tmp_path / "a.csv"), str(tmp_path / "land"), "--fail-on-reject"])

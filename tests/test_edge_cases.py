@@ -90,6 +90,17 @@ def test_impossible_date_rolls_forward(spark):
     assert (row.weekday, row.month) == ("Wednesday", "02")
 
 
+@pytest.mark.parametrize(
+    ("date", "weekday"),
+    [
+        ("9999-12-31", "Friday"), ("0000-01-01", "Saturday"), ("2022-02-30", "Wednesday"), ("2022-13-01", "Sunday"), ("2022-00-01", "Wednesday"),
+        ("2022-03-00", "Monday"), ("12021-01-01", "Friday"), ("2022-01-4000", "Monday"),
+    ],
+)
+def test_weekday_of_any_date(spark, date, weekday):
+    assert fields_of(spark, f"{date} 08:00:00,1").weekday == weekday
+
+
 def test_weekday_ignores_text_after_the_day(spark):
     assert fields_of(spark, "2022-05-28T01:00:00,1").weekday == "Saturday"
     assert fields_of(spark, "Timestamp,1").weekday is None
@@ -201,6 +212,17 @@ def test_land_lines_keeps_one_row_per_line_and_quarantines(spark, tmp_path):
     assert [r for r in landed if r.line_no == 4][0].t1 is None
     q = landing_quarantine(spark, str(tmp_path / "land")).collect()
     assert [(r.line_no, r.line) for r in q] == [(3, "2015-01-04 08:00:00,x")]
-    with pytest.raises(FileExistsError):
-        land_lines(spark, twice, str(tmp_path / "land"))
-    assert land_lines(spark, twice, str(tmp_path / "again")).count() == 2
+    # A rerun adds nothing, a new file its own lines only.
+    more = lines.unionByName(make_lines(spark, [GOOD], "test/other.csv"))
+    assert land_lines(spark, more, str(tmp_path / "land")).count() == 3
+    assert landing_quarantine(spark, str(tmp_path / "land")).count() == 1
+
+
+def test_landing_completes_after_a_stopped_run_and_may_land_nothing(spark, tmp_path):
+    from velotally.plans.jobs import land_lines, landing_quarantine
+
+    (tmp_path / "land" / "_temporary" / "0").mkdir(parents=True)
+    assert land_lines(spark, make_lines(spark, ["timestamp,cnt", "x"]), str(tmp_path / "land")).collect() == []
+    assert landing_quarantine(spark, str(tmp_path / "land")).count() == 1
+    assert land_lines(spark, make_lines(spark, [GOOD]), str(tmp_path / "good")).count() == 1
+    assert landing_quarantine(spark, str(tmp_path / "good")).collect() == []

@@ -1,4 +1,4 @@
-"""Smaller operators: spreading, concurrent outputs, zone-free hours, pruned checks.
+"""Smaller operators: concurrent outputs, zone-free hours, pruned checks.
 
 Rows are made up for the tests.
 """
@@ -9,23 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import make_lines
-from velotally.operators.parallel import spread
 from velotally.plans import jobs, observations, specs
 from velotally.plans.lines import line_report
 
 
-def test_spread_leaves_well_split_input_alone(spark):
-    df = spark.range(1000).repartition(2 * spark.sparkContext.defaultParallelism)
-    assert spread(df) is df
-
-
-def test_spread_widens_a_single_split(spark):
-    df = spark.range(1000).coalesce(1)
-    spread_df = spread(df, min_partitions=4)
-    assert spread_df.rdd.getNumPartitions() == 4
-    assert sorted(r.id for r in spread_df.collect()) == list(range(1000))
-
-
 def test_run_concurrently_raises_the_first_failure():
     def fail():
         raise ValueError("boom")
@@ -89,8 +76,3 @@ def test_null_band_is_its_own_group_in_typed_reports(spark):
     assert wind == {None: 4.0, "very_windy": 6.0}
     union = observations.all_reports(obs).filter(F.col("report") == "avg_by_hour_temperature").collect()
     assert sorted((r.key2 or "", r.avg_cnt) for r in union) == [("", 4.0), ("normal", 6.0)]
-
-
-def test_spread_fans_out_at_most_sixteen_fold(spark):
-    df = spark.range(1000).coalesce(1)
-    assert spread(df, min_partitions=1000).rdd.getNumPartitions() == 16

@@ -14,7 +14,7 @@ def test_reexport_conflicts_flags_only_disagreeing_hours(spark):
         spark,
         [
             (100, "agg/export-000001.csv", 2, "2021-01-01 08:00:00,50"),
-            (100, "agg/export-000002.csv", 7, "2021-01-01 08:00:00,52"),
+            (100, "agg/export-000002.csv", 7, "2021-01-01 8:00:00,52"),
             (100, "agg/export-000001.csv", 3, "2021-01-01 09:00:00,40"),
             (100, "agg/export-000002.csv", 8, "2021-01-01 09:00:00,40"),
             (100, "agg/export-000002.csv", 8, "2021-01-01 09:00:00,40"),

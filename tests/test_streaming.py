@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import make_lines
 from velotally.plans import observations, specs
 from velotally.plans.lines import line_report
-from velotally.streaming.reports import read_result, start_line_reports, start_observation_report
+from velotally.streaming.reports import read_quarantine, read_result, start_line_reports, start_observation_report
 from velotally.streaming.upsert import read_target, start_upsert
 
 TRIGGER = {"availableNow": True}
@@ -58,8 +58,8 @@ def test_stream_all_reports_matches_batch(spark, tmp_path):
     for spec in specs.ALL_REPORTS:
         single = line_report(both, spec).collect()
         mine = [r for r in got.collect() if r.report == spec.name]
-        assert sorted(tuple(r)[:-1] for r in single) == sorted(
-            (r.key1,) + ((r.key2,) if len(spec.keys) > 1 else ()) for r in mine
+        assert sorted(tuple(r) for r in single) == sorted(
+            (r.key1, *([r.key2] if len(spec.keys) > 1 else []), r.total_cnt if spec.measure == "sum" else r.avg_cnt) for r in mine
         )
 
 
@@ -94,20 +94,32 @@ def test_upsert_keeps_latest_even_when_older_load_arrives_late(spark, tmp_path):
     assert rows == {(1, 8): 99, (2, 8): 1, (3, 9): 7}
 
 
-def test_upsert_replayed_batch_changes_nothing(spark, tmp_path):
-    from velotally.streaming.upsert import merge_batch
+def test_upsert_survives_replays_and_a_new_checkpoint(spark, tmp_path):
+    from velotally.streaming.upsert import append_batch, compact
 
     batch = spark.createDataFrame([obs_row(1, 8, 10, 5.0, 1), obs_row(1, 8, 12, 5.0, 2)], OBS_SCHEMA)
     target = str(tmp_path / "target")
-    merge_batch(spark, batch, target, buckets=4, version=0)
-    merge_batch(spark, batch, target, buckets=4, version=0)
-    rows = read_target(spark, target).collect()
-    assert [(r.feed_id, r.cnt) for r in rows] == [(1, 12)]
-    older = spark.createDataFrame([obs_row(1, 8, 3, 5.0, 1), obs_row(2, 9, 4, 5.0, 1)], OBS_SCHEMA)
-    merge_batch(spark, older, target, buckets=4, version=1)
-    merge_batch(spark, older, target, buckets=4, version=1)
-    rows = sorted((r.feed_id, r.ts.hour, r.cnt) for r in read_target(spark, target).collect())
-    assert rows == [(1, 8, 12), (2, 9, 4)]
+    for _ in range(2):
+        append_batch(batch, target)
+    later = spark.createDataFrame([obs_row(1, 8, 3, 5.0, 1), obs_row(2, 9, 4, 5.0, 1), obs_row(1, 8, 20, 5.0, 9)], OBS_SCHEMA)
+    run_twice(spark, tmp_path, [later], later.schema, lambda s: start_upsert(s, target, str(tmp_path / "new"), trigger=TRIGGER))
+    compact(spark, target, str(tmp_path / "compacted"))
+    for folder in (target, str(tmp_path / "compacted")):
+        assert sorted((r.feed_id, r.ts.hour, r.cnt) for r in read_target(spark, folder).collect()) == [(1, 8, 20), (2, 9, 4)]
+
+
+def test_report_folder_belongs_to_one_checkpoint_and_may_be_empty(spark, tmp_path):
+    a = make_lines(spark, ["timestamp,cnt", "x", "x"]).unionByName(make_lines(spark, ["timestamp,cnt", "x", "x"]))
+    result, quarantine = str(tmp_path / "r"), str(tmp_path / "q")
+
+    def start(checkpoint):
+        return lambda s: start_line_reports(s, [specs.TOTAL_BY_HOUR], result, quarantine, str(tmp_path / checkpoint), TRIGGER)
+
+    run_twice(spark, tmp_path, [a], a.schema, start("c"))
+    assert read_result(spark, result).collect() == []
+    assert sorted(r.line_no for r in read_quarantine(spark, quarantine).collect()) == [2, 3]
+    with pytest.raises(ValueError, match="belongs to"):
+        run_twice(spark, tmp_path, [a], a.schema, start("other"))
 
 
 @pytest.mark.parametrize("n", [1])

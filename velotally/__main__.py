@@ -8,7 +8,7 @@ REPORT is one of the six report names, ``all_reports`` (one sub-folder per
 report under OUTPUT) or ``land_lines`` (a typed Parquet table under
 OUTPUT/status=landed and its quarantine under OUTPUT/status=quarantined).
 Arguments after OUTPUT are ignored.  INPUT is a file, folder or glob of
-text files, gzip and other codecs decoded by suffix; with ``--table`` it is
+text files, or several joined by commas, gzip and other codecs decoded by suffix; with ``--table`` it is
 a Parquet line table instead.  The master
 and resources come from spark-submit; nothing is fixed here.
 """
@@ -19,9 +19,8 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from velotally.operators.parallel import spread
 from velotally.plans import jobs, specs
-from velotally.sources import lines_from_text_files
+from velotally.sources import lines_from_text_files, split_paths
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -34,17 +33,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--fail-on-reject", action="store_true", help="fail on the first rejected line")
     parser.add_argument("--table", action="store_true", help="INPUT is a Parquet line table")
     args = parser.parse_args(argv)
+    if args.fail_on_reject and args.report == "land_lines":
+        parser.error("land_lines always quarantines; --fail-on-reject is for reports")
 
     spark = SparkSession.builder.appName(f"velotally-{args.report}").getOrCreate()
     if args.table:
         lines = spark.read.parquet(args.input)
     else:
-        lines = lines_from_text_files(spark, args.input)
-    lines = spread(lines)
+        lines = lines_from_text_files(spark, split_paths(args.input))
     quarantine = args.quarantine or f"{args.output.rstrip('/')}_quarantine"
     if args.report == "all_reports":
         outputs = {s.name: f"{args.output.rstrip('/')}/{s.name}" for s in specs.ALL_REPORTS}
-        jobs.run_all_reports_job(spark, lines, outputs, quarantine)
+        jobs.run_all_reports_job(spark, lines, outputs, quarantine, fail_on_reject=args.fail_on_reject)
     elif args.report == "land_lines":
         jobs.land_lines(spark, lines, args.output)
     else:

@@ -6,7 +6,6 @@ from velotally.functions.calendar import (
     hour_of,
     month_label,
     month_of,
-    weekday_label,
     weekday_of,
 )
 from velotally.functions.fields import field, split_fields
@@ -23,7 +22,6 @@ __all__ = [
     "season_name",
     "split_fields",
     "temperature_band",
-    "weekday_label",
     "weekday_of",
     "wind_band",
 ]

@@ -13,16 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading year-month-day numbers of a timestamp text; the rest is ignored.
-DATE_PREFIX = r"^([0-9]+)-([0-9]+)-([0-9]+)"
-
-# The same prefix, capturing only the day: one match checks the whole prefix.
+# Leading year-month-day numbers of a timestamp text, capturing only the day:
+# one match checks the whole prefix; the rest is ignored.
 DATE_PREFIX_DAY = r"^[0-9]+-[0-9]+-([0-9]+)"
 
-# Bounds that keep lenient date arithmetic inside Spark's date range.
-_MAX_YEAR = 9999
-_MAX_MONTHS = 12 * 9999
-_MAX_DAYS = 366 * 9999
+# Weekdays repeat every 400 years.
+_CYCLE = 400
 
 
 def _blank_to_null(text: Column) -> Column:
@@ -67,36 +63,22 @@ def date_parts(ts_text: Column) -> tuple[Column, Column, Column]:
     year_text = F.substring_index(ts_text, "-", 1)
     month_text = F.substring_index(F.substring_index(ts_text, "-", 2), "-", -1)
     return (
-        F.when(valid, year_text.try_cast("int")),
-        F.when(valid, month_text.try_cast("int")),
-        day_text.try_cast("int"),
+        F.when(valid, year_text.try_cast("bigint")),
+        F.when(valid, month_text.try_cast("bigint")),
+        day_text.try_cast("bigint"),
     )
 
 
-def date_from_parts(year: Column, month: Column, day: Column) -> Column:
-    """Date of year, month and day numbers where days and months past their range roll forward.
+def weekday_from_parts(year: Column, month: Column, day: Column) -> Column:
+    """English weekday of year, month and day numbers; days and months past their range roll forward.
 
-    ``2022-02-30`` is 2 March 2022 and day 0 is the last day of the month
-    before, in the proleptic Gregorian calendar.  Null when a part is null
-    or the numbers leave Spark's date range.
+    ``2022-02-30`` counts as 2 March 2022 and day 0 as the last day of the
+    month before, in the proleptic Gregorian calendar.  Any year works: the
+    date is moved to the same place of a 400-year cycle.  Null when a part is.
     """
-    in_range = (
-        year.between(1, _MAX_YEAR - 1)
-        & month.between(0, _MAX_MONTHS)
-        & day.between(0, _MAX_DAYS)
-    )
-    first_of_year = F.make_date(year, F.lit(1), F.lit(1))
-    return F.when(in_range, F.date_add(F.add_months(first_of_year, month - 1), day - 1))
-
-
-def lenient_date(ts_text: Column) -> Column:
-    """Date of the leading ``year-month-day`` numbers of ``ts_text``, rolled forward leniently."""
-    return date_from_parts(*date_parts(ts_text))
-
-
-def weekday_label(ts_text: Column) -> Column:
-    """English weekday name of the lenient leading date of ``ts_text``, else null."""
-    return day_name(lenient_date(ts_text))
+    months = F.pmod(F.pmod(year, F.lit(_CYCLE)) * 12 + month - 1, F.lit(12 * _CYCLE)).cast("int")
+    first = F.make_date(F.lit(2000) + F.floor(months / 12).cast("int"), months % 12 + 1, F.lit(1))
+    return day_name(F.date_add(first, F.pmod(day - 1, F.lit(7)).cast("int")))
 
 
 def hour_of(ts: Column) -> Column:

@@ -23,14 +23,12 @@ from velotally.functions import (
     temperature_band,
     wind_band,
 )
-from velotally.functions.calendar import date_from_parts, date_parts, day_name
+from velotally.functions.calendar import date_parts, weekday_from_parts
 from velotally.functions import fields as pos
 
 # Every header line starts with this text; the test is case-sensitive.
 HEADER_PREFIX = "timestamp"
 
-LINE_KEY_COLUMNS = ("feed_id", "file_name", "line_no")
-
 
 def drop_header_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """Keep every row whose ``column`` does not start with ``timestamp``.
@@ -98,7 +96,7 @@ def read_fields(lines: DataFrame, column: str = "line") -> DataFrame:
     )
     labels = values.select(
         "*",
-        day_name(date_from_parts(F.col("_year"), F.col("_month"), F.col("_day"))).alias("weekday"),
+        weekday_from_parts(F.col("_year"), F.col("_month"), F.col("_day")).alias("weekday"),
         temperature_band(F.col("temperature")).alias("temperature_band"),
         wind_band(F.col("wind_speed")).alias("wind_band"),
         season_name(F.col("season_code")).alias("season"),
@@ -123,3 +121,13 @@ def all_not_null(*columns: str) -> Column:
     for name in columns:
         condition = condition & F.col(name).isNotNull()
     return condition
+
+
+def repeat_unnumbered(lines: DataFrame, times: str) -> DataFrame:
+    """Undo the grouping of equal lines that carry no line number.
+
+    ``times`` counts the equal rows behind each row.  With a ``line_no`` they
+    are copies of one line and stay one row; without, each was a line.
+    """
+    copies = F.when(F.col("line_no").isNull(), F.col(times)).otherwise(1).cast("int")
+    return lines.select("*", F.explode(F.sequence(F.lit(1), copies)).alias("_copy")).drop("_copy", times)

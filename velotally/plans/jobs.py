@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotally.operators.lines import drop_header_lines, read_fields
+from velotally.operators.lines import drop_header_lines, read_fields, repeat_unnumbered
 from velotally.plans import specs
 from velotally.plans.lines import (
     report_stage,
@@ -23,7 +23,7 @@ from velotally.plans.lines import (
     stage_union,
 )
 from velotally.sinks.tuple_text import write_tuple_text
-from velotally.workspace import checkpoint_root, refuse_existing
+from velotally.workspace import checkpoint_root, path_exists, refuse_existing
 
 LANDED_COLUMNS = (
     "feed_id",
@@ -77,6 +77,7 @@ def run_all_reports_job(
     output_dirs: dict[str, str],
     quarantine_dir: str,
     report_specs: Sequence[specs.ReportSpec] = specs.ALL_REPORTS,
+    fail_on_reject: bool = False,
 ) -> DataFrame:
     """All reports from one reading of ``lines``: one folder each, one shared quarantine.
 
@@ -86,7 +87,7 @@ def run_all_reports_job(
     """
     checkpoint_root(spark)
     refuse_existing(spark, [output_dirs[s.name] for s in report_specs] + [quarantine_dir])
-    stage = report_stage(lines, report_specs).checkpoint(eager=True)
+    stage = report_stage(lines, report_specs, fail_on_reject).checkpoint(eager=True)
 
     def write_report(spec: specs.ReportSpec):
         rows = stage_report(stage, spec, ordered=False)
@@ -116,48 +117,64 @@ QUARANTINED = "quarantined"
 STATUS = "status"
 
 
+ENTRY_SCHEMA = (
+    "feed_id bigint, file_name string, line_no int, ts string, hour string, cnt int, t1 double, t2 double, hum double, "
+    "wind_speed double, weather_code double, is_holiday string, is_weekend string, season_code double, line string, status string"
+)
+
+
 def landing_entries(lines: DataFrame) -> DataFrame:
-    """Landed and quarantined rows of a line table from one parse, one row per (file_name, line_no).
+    """Landed and quarantined rows of a line table, one per line.
 
-    A line lands when the hour report can read it (hour and count); its
-    unreadable measurements are null.  Other data lines are quarantined with
-    their text.  Column ``status`` tells the two apart.
+    Copies of a line (equal file and line number) are removed before anything
+    is parsed, which also spreads the work.  A line lands when the hour report
+    can read it (hour and count); its unreadable measurements are null.  Other
+    data lines are quarantined with their text.  Column ``status`` tells the
+    two apart.
     """
-    parsed = read_fields(drop_header_lines(lines)).withColumnRenamed("temperature", "t1")
+    columns = ("feed_id", "file_name", "line_no", "line")
+    once = repeat_unnumbered(drop_header_lines(lines).groupBy(*columns).agg(F.count("*").alias("_times")), "_times")
+    parsed = read_fields(once).withColumnRenamed("temperature", "t1")
     readable = F.col("hour").isNotNull() & F.col("cnt").isNotNull()
     landed = F.struct(
         *[F.col(c) for c in LANDED_COLUMNS], F.lit(None).cast("string").alias("line"), F.lit(LANDED).alias(STATUS)
     )
-    kept_text = [F.col(c) if c in ("feed_id", "file_name", "line_no") else F.lit(None).cast(parsed.schema[c].dataType).alias(c) for c in LANDED_COLUMNS]
+    kept_text = [F.col(c) if c in columns else F.lit(None).cast(parsed.schema[c].dataType).alias(c) for c in LANDED_COLUMNS]
     quarantined = F.struct(*kept_text, F.col("line"), F.lit(QUARANTINED).alias(STATUS))
     entry = F.when(readable, landed).otherwise(quarantined)
-    return parsed.select(F.explode(F.array(entry)).alias("_entry")).select("_entry.*").distinct()
+    return parsed.select(F.explode(F.array(entry)).alias("_entry")).select("_entry.*")
+
+
+def _entries(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.schema(ENTRY_SCHEMA).parquet(output_dir)
 
 
 def land_lines(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
     """Parse lines into a typed table keyed by ``(file_name, line_no)`` plus a quarantine.
 
-    One scan, one parse and one shuffle (the de-duplication) write both
-    parts under ``output_dir``, as ``status=landed`` and
-    ``status=quarantined``.  Each (file_name, line_no) is written once.  An
-    existing ``output_dir`` is refused and nothing is ever deleted, so a
-    rerun cannot add a row twice; Spark commits the folder only when the
-    whole write succeeds, so a run stopped half-way leaves no visible rows.
-    Returns the landed table.
+    Both parts lie under ``output_dir``, as ``status=landed`` and
+    ``status=quarantined``.  Lines that are there already are left out before
+    parsing, so a rerun adds nothing, a new file adds its own lines, and a run
+    after a stopped one completes it.  Lines without numbers are known by their
+    file: a file of which any line has landed is not read again.  Returns the
+    landed table, empty when no line is readable.
     """
-    refuse_existing(spark, [output_dir])
+    if path_exists(spark, output_dir):
+        known = _entries(spark, output_dir).select("file_name", "line_no").distinct()
+        same = lines["file_name"].eqNullSafe(known["file_name"]) & lines["line_no"].eqNullSafe(known["line_no"])
+        lines = lines.join(known, same, "left_anti")
     # Sorted by key inside each file, so Parquet statistics let lookups by
     # file skip row groups; the partitioned write sorts by status anyway.
     entries = landing_entries(lines).sortWithinPartitions(STATUS, "file_name", "line_no")
-    entries.write.mode("errorifexists").partitionBy(STATUS).parquet(output_dir)
+    entries.write.mode("append").partitionBy(STATUS).parquet(output_dir)
     return landed_table(spark, output_dir)
 
 
 def landed_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """The landed observations written by ``land_lines``."""
-    return spark.read.parquet(f"{output_dir}/{STATUS}={LANDED}").select(*LANDED_COLUMNS)
+    return _entries(spark, output_dir).where(F.col(STATUS) == LANDED).select(*LANDED_COLUMNS)
 
 
 def landing_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """The lines ``land_lines`` could not land, with file, line number and text."""
-    return spark.read.parquet(f"{output_dir}/{STATUS}={QUARANTINED}").select("feed_id", "file_name", "line_no", "line")
+    return _entries(spark, output_dir).where(F.col(STATUS) == QUARANTINED).select("feed_id", "file_name", "line_no", "line")

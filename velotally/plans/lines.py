@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotally.operators.lines import all_not_null, drop_header_lines, read_fields, rows_where
+from velotally.operators.lines import all_not_null, drop_header_lines, read_fields, repeat_unnumbered, rows_where
 from velotally.plans import specs
 from velotally.plans.rollup import fine_grain, report_keys, report_rows, union_rows
 
@@ -92,7 +92,7 @@ def fine_grain_sums(parsed: DataFrame, report_specs: Sequence[specs.ReportSpec],
         return fine_grain(parsed, keys)
     rejected = F.col("reports").isNotNull()
     line_columns = [F.when(rejected, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS]
-    return fine_grain(parsed.select(*keys, *line_columns, "cnt"), keys + list(QUARANTINE_COLUMNS))
+    return fine_grain(parsed.select(*keys, *line_columns, "cnt"), keys + list(QUARANTINE_COLUMNS), lines="n_lines")
 
 
 def report_stage(lines: DataFrame, report_specs: Sequence[specs.ReportSpec], fail_on_reject: bool = False) -> DataFrame:
@@ -116,8 +116,11 @@ def stage_union(stage: DataFrame, report_specs: Sequence[specs.ReportSpec]) -> D
 
 
 def stage_quarantine(stage: DataFrame) -> DataFrame:
-    """The quarantine entries of a stage: one row per rejected (file_name, line_no)."""
-    return stage.filter(F.col("reports").isNotNull()).select(*QUARANTINE_COLUMNS)
+    """The quarantine entries of a stage: one row per rejected (file_name, line_no).
+
+    Lines without a number are different lines even when equal, and are listed each.
+    """
+    return repeat_unnumbered(stage.filter(F.col("reports").isNotNull()), "n_lines").select(*QUARANTINE_COLUMNS)
 
 
 def line_report(lines: DataFrame, spec: specs.ReportSpec) -> DataFrame:

@@ -31,7 +31,7 @@ def readable_lines(lines: DataFrame) -> DataFrame:
 
 
 def reexport_conflicts(lines: DataFrame) -> DataFrame:
-    """Feed hours (by verbatim timestamp text) whose readable lines carry different counts.
+    """Feed hours whose readable lines carry different counts; ``7:00`` and ``07:00`` are one hour.
 
     ``n_lines`` lines deliver the hour; ``min_cnt`` and ``max_cnt`` bound the
     disagreement.  One hash aggregate keyed by (feed, hour), with fixed-width
@@ -39,7 +39,8 @@ def reexport_conflicts(lines: DataFrame) -> DataFrame:
     the single shuffle.
     """
     readable = readable_lines(lines)
-    per_hour = readable.groupBy("feed_id", "ts").agg(
+    padded = F.regexp_replace("ts", r"^(\S+) (\d:)", "$1 0$2")
+    per_hour = readable.groupBy("feed_id", padded.alias("ts")).agg(
         F.count("*").alias("n_lines"),
         F.min("cnt").alias("min_cnt"),
         F.max("cnt").alias("max_cnt"),

@@ -24,11 +24,16 @@ def report_keys(report_specs: Sequence[specs.ReportSpec]) -> list[str]:
     return list(dict.fromkeys(k for spec in report_specs for k in spec.keys))
 
 
-def fine_grain(df: DataFrame, keys: Sequence[str], measure: str = "cnt") -> DataFrame:
-    """``total_cnt`` (64-bit) and ``rows`` (counted rows) per combination of ``keys``."""
+def fine_grain(df: DataFrame, keys: Sequence[str], measure: str = "cnt", lines: str | None = None) -> DataFrame:
+    """``total_cnt`` (64-bit) and ``rows`` (counted rows) per combination of ``keys``.
+
+    ``lines`` names a further column for the number of all rows, uncounted ones included.
+    """
+    every = [F.count("*").alias(lines)] if lines else []
     return df.groupBy(*keys).agg(
         F.sum(F.col(measure).cast("bigint")).alias("total_cnt"),
         F.count(measure).alias("rows"),
+        *every,
     )
 
 

@@ -14,7 +14,6 @@ from velotally.functions import hour_of, temperature_band, weekday_of, wind_band
 from velotally.operators.aggregate import grouped_sum, mean_from
 from velotally.operators.latest import distinct_lines, latest_rows, latest_values
 from velotally.operators.lines import drop_header_lines, positional_fields, read_fields, rows_where
-from velotally.operators.parallel import spread
 from velotally.plans import jobs, observations, quality, specs
 from velotally.plans.lines import line_report, quarantine_bad_lines
 from velotally.plans.rollup import fine_grain
@@ -26,8 +25,7 @@ LINE_ID = ("feed_id", "file_name", "line_no")
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw line table, spread over the cluster when it lands in too few splits."""
-    return spread(tables.hour_lines(spark, folder))
+    return tables.hour_lines(spark, folder)
 
 
 # --- column-level building blocks over the raw lines ---------------------------------

@@ -8,12 +8,18 @@ parsed or dropped.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def split_paths(paths: str) -> list[str]:
+    """The inputs of a comma-separated argument; commas inside braces belong to a pattern."""
+    return [p for p in re.split(r",(?![^{}]*\})", paths) if p]
+
+
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str], recursive: bool = True) -> DataFrame:
     """One row per line (column ``line``) of every file under ``paths``, subfolders included."""
     reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read

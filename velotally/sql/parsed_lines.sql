@@ -5,8 +5,8 @@ SELECT
   feed_id, file_name, line_no, line, ts, cnt_text, season_text,
   nullif(split_part(split_part(ts, ' ', 2), ':', 1), '') AS hour,
   nullif(split_part(ts, '-', 2), '') AS month,
-  CASE WHEN y BETWEEN 1 AND 9998 AND mo BETWEEN 0 AND 119988 AND d BETWEEN 0 AND 3659634
-       THEN dayname(make_date(y, 1, 1) + to_months(mo - 1) + to_days(d - 1)) END AS weekday,
+  dayname(DATE '2000-01-01' + to_months((((y % 400) * 12 + mo + 4799) % 4800)::INTEGER)
+          + to_days(((d + 6) % 7)::INTEGER)) AS weekday,
   CASE WHEN regexp_matches(cnt_text, '^[+-]?[0-9]+$') THEN TRY_CAST(cnt_text AS INTEGER) END AS cnt,
   CASE WHEN regexp_matches(f3, '^\s*[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$')
        THEN TRY_CAST(regexp_replace(f3, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS temperature,
@@ -24,9 +24,9 @@ SELECT
        THEN TRY_CAST(regexp_replace(season_text, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS season_code
 FROM (
   SELECT *,
-    TRY_CAST(regexp_extract(ts, '^([0-9]+)-([0-9]+)-([0-9]+)', 1) AS INTEGER) AS y,
-    TRY_CAST(regexp_extract(ts, '^([0-9]+)-([0-9]+)-([0-9]+)', 2) AS INTEGER) AS mo,
-    TRY_CAST(regexp_extract(ts, '^([0-9]+)-([0-9]+)-([0-9]+)', 3) AS INTEGER) AS d
+    TRY_CAST(regexp_extract(ts, '^([0-9]+)-([0-9]+)-([0-9]+)', 1) AS BIGINT) AS y,
+    TRY_CAST(regexp_extract(ts, '^([0-9]+)-([0-9]+)-([0-9]+)', 2) AS BIGINT) AS mo,
+    TRY_CAST(regexp_extract(ts, '^([0-9]+)-([0-9]+)-([0-9]+)', 3) AS BIGINT) AS d
   FROM (
     SELECT feed_id, file_name, line_no, line,
       f[1] AS ts, f[2] AS cnt_text, f[3] AS f3, f[4] AS f4, f[5] AS f5, f[6] AS f6, f[7] AS f7,

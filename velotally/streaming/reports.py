@@ -9,13 +9,15 @@ quarantine through Spark's exactly-once file sink.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velotally.operators.aggregate import mean_from
+from velotally.operators.lines import repeat_unnumbered
 from velotally.plans import specs
 from velotally.plans.lines import (
     QUARANTINE_COLUMNS,
@@ -31,26 +33,53 @@ def _trigger_options(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
 
-BATCH_COLUMN = "batch_id"
+RESULT = "batch-"
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none when it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in fs.listStatus(folder)] if fs.exists(folder) else []
 
 
 def append_result(result_dir: str):
-    """A foreachBatch function appending each batch's rows under its batch id."""
+    """A foreachBatch function that writes each batch's rows to a folder of their own."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("append").partitionBy(BATCH_COLUMN).parquet(
-            result_dir
-        )
+        batch.write.parquet(f"{result_dir}/{RESULT}{batch_id:019d}-{uuid.uuid4().hex}")
 
     return publish
 
 
-def read_result(spark, result_dir: str) -> DataFrame:
-    """The current result of a report stream: the rows published by its latest batch."""
-    published = spark.read.parquet(result_dir)
-    latest = published.agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    # One row: the latest batch id.
-    return published.join(F.broadcast(latest), BATCH_COLUMN).drop(BATCH_COLUMN).distinct()
+def claim_result(spark: SparkSession, result_dir: str, checkpoint_dir: str) -> None:
+    """Tie a result folder to one checkpoint; batch numbers of another would mix with its own."""
+    owner = f"{result_dir}/owner"
+    if "owner" in _children(spark, result_dir):
+        found = spark.read.text(owner).first()[0]
+        if found != checkpoint_dir:
+            raise ValueError(f"{result_dir} belongs to the stream with checkpoint {found}")
+    elif _children(spark, result_dir):
+        raise ValueError(f"{result_dir} holds results of an unknown stream")
+    else:
+        spark.createDataFrame([(checkpoint_dir,)], "value string").coalesce(1).write.text(owner)
+
+
+def read_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The current result of a report stream: the rows of its latest finished batch.
+
+    Only that batch's folder is opened.  Without any accepted row it is empty.
+    """
+    for name in sorted((n for n in _children(spark, result_dir) if n.startswith(RESULT)), reverse=True):
+        if "_SUCCESS" in _children(spark, f"{result_dir}/{name}"):
+            return spark.read.parquet(f"{result_dir}/{name}")
+    raise FileNotFoundError(f"no finished batch under {result_dir}")
+
+
+def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Rejected lines, those landed twice listed once; lines without a number are all listed."""
+    rows = spark.read.parquet(quarantine_dir)
+    return repeat_unnumbered(rows.groupBy(*QUARANTINE_COLUMNS).agg(F.count("*").alias("_times")), "_times")
 
 
 def line_report_sums(lines_stream: DataFrame, report_specs: Sequence[specs.ReportSpec]) -> DataFrame:
@@ -77,8 +106,10 @@ def start_line_reports(
     read of the stream.  Its result folder holds the current rows: one
     report in the report's own columns, several as the
     ``report, key1, key2, total_cnt, avg_cnt`` union.  Rejected lines are
-    appended to ``quarantine_dir`` once each, with the rejecting reports.
+    appended to ``quarantine_dir`` with the rejecting reports; read them with
+    ``read_quarantine``.
     """
+    claim_result(lines_stream.sparkSession, result_dir, checkpoint_dir)
     sums = line_report_sums(lines_stream, report_specs)
     if len(report_specs) == 1:
         spec = report_specs[0]
@@ -125,6 +156,7 @@ def start_observation_report(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep one typed report up to date in ``result_dir`` while observations arrive."""
+    claim_result(obs_stream.sparkSession, result_dir, checkpoint_dir)
     sums = observation_report_sums(obs_stream, spec)
     if spec.measure == "sum":
         value = F.col("total_cnt")

@@ -1,121 +1,40 @@
-"""Upsert arriving observations into a table with one current row per feed and hour.
+"""Keep one current observation per feed and hour while observations arrive.
 
-The target is a copy-on-write table partitioned by the month of ``ts`` and a
-hash bucket of ``feed_id``.  Each micro-batch reads the current version of
-only the partitions it touches, merges its rows in (the latest
-``loaded_at`` per (feed_id, ts) wins) and writes the merged partitions as a
-new version in a fresh folder under ``v=<batch_id>``; a small manifest lists
-which partitions each version holds and where.  Readers take, for every
-partition, its latest version.
-
-Nothing is ever deleted or overwritten.  Keeping the latest row is
-idempotent and does not depend on arrival order, so a batch replayed after a
-restart, or an older load arriving late, leaves the same table.  Old
-versions stay until an operator removes them.
+Every micro-batch is appended; the current row of a (feed_id, ts), the one
+with the latest ``loaded_at``, is resolved when the table is read.  So no
+batch rewrites earlier data, and neither a replay, nor a new checkpoint, nor
+an older load that arrives late can change the result.  ``compact`` writes the
+current rows to a new folder when the appended ones have grown too many.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velotally.operators.latest import OBSERVATION_KEY, latest_rows
-from velotally.workspace import path_exists
-
-PARTITION_COLUMNS = ("ts_month", "feed_bucket")
-MANIFEST = "_manifest"
-
-
-def with_partition_columns(obs: DataFrame, buckets: int) -> DataFrame:
-    """Add the target's partition columns: ``yyyy-MM`` of ts and a feed hash bucket."""
-    month = F.concat(F.year("ts").cast("string"), F.lit("-"), F.lpad(F.month("ts").cast("string"), 2, "0"))
-    return obs.withColumn("ts_month", month).withColumn(
-        "feed_bucket", F.pmod(F.xxhash64("feed_id"), F.lit(buckets)).cast("int")
-    )
-
-
-def _manifest(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    manifest_dir = f"{target_dir}/{MANIFEST}"
-    return spark.read.parquet(manifest_dir) if path_exists(spark, manifest_dir) else None
 
 
-def current_versions(spark: SparkSession, target_dir: str) -> list[tuple[str, int, str]]:
-    """(ts_month, feed_bucket, folder) of every partition's latest version.
+def append_batch(batch: DataFrame, target_dir: str) -> None:
+    """Append the batch's current rows; a replayed batch adds copies, which reading resolves."""
+    latest_rows(batch, OBSERVATION_KEY).write.mode("append").parquet(target_dir)
 
-    At most one entry per partition, that is months x buckets, however many
-    versions exist.
-    """
-    manifest = _manifest(spark, target_dir)
-    if manifest is None:
-        return []
-    latest = manifest.groupBy(*PARTITION_COLUMNS).agg(F.max_by("folder", "version").alias("folder"))
-    return [(r.ts_month, r.feed_bucket, r.folder) for r in latest.collect()]
 
-
-def _read_partitions(spark: SparkSession, entries: list[tuple[str, int, str]]) -> DataFrame | None:
-    if not entries:
-        return None
-    return spark.read.parquet(*[f"{folder}/ts_month={m}/feed_bucket={b}" for m, b, folder in entries])
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, target_dir: str, buckets: int, version: int) -> None:
-    """Merge one batch of observations into the target as version ``version``.
-
-    A version already in the manifest was merged before (a replay) and is
-    skipped.  Otherwise the merged partitions go to a fresh folder, so a
-    half-written earlier attempt can never mix in, and the manifest lists
-    them only once the write has succeeded.
-    """
-    manifest = _manifest(spark, target_dir)
-    if manifest is not None and manifest.filter(F.col("version") == version).limit(1).count() > 0:
-        return
-    incoming = latest_rows(with_partition_columns(batch, buckets), OBSERVATION_KEY).persist()
-    try:
-        # At most months x buckets values: the partitions this batch touches.
-        touched = {(r.ts_month, r.feed_bucket) for r in incoming.select(*PARTITION_COLUMNS).distinct().collect()}
-        if not touched:
-            return
-        previous = [e for e in current_versions(spark, target_dir) if (e[0], e[1]) in touched]
-        current = _read_partitions(spark, previous)
-        merged = incoming
-        if current is not None:
-            merged = latest_rows(with_partition_columns(current, buckets).unionByName(incoming), OBSERVATION_KEY)
-        folder = f"{target_dir}/v={version}/attempt-{uuid.uuid4().hex}"
-        # Written as the window left it, hash-spread by (feed_id, ts): a hot
-        # feed's bucket is written by many tasks rather than one.
-        merged.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(folder)
-    finally:
-        incoming.unpersist()
-    entries = spark.createDataFrame(
-        [(m, b, version, folder) for m, b in sorted(touched)],
-        "ts_month string, feed_bucket int, version bigint, folder string",
+def start_upsert(obs_stream: DataFrame, target_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start merging an observation stream into ``target_dir``."""
+    writer = obs_stream.writeStream.foreachBatch(lambda batch, _: append_batch(batch, target_dir)).option(
+        "checkpointLocation", checkpoint_dir
     )
-    entries.coalesce(1).write.mode("append").parquet(f"{target_dir}/{MANIFEST}")
-
-
-def start_upsert(
-    obs_stream: DataFrame,
-    target_dir: str,
-    checkpoint_dir: str,
-    buckets: int = 16,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Start merging an observation stream into ``target_dir``; batch ids number the versions."""
-    spark = obs_stream.sparkSession
-    writer = obs_stream.writeStream.foreachBatch(
-        lambda batch, batch_id: merge_batch(spark, batch, target_dir, buckets, batch_id)
-    ).option("checkpointLocation", checkpoint_dir)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
 def read_target(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The target table: every partition's latest version, in the observation columns."""
-    current = _read_partitions(spark, current_versions(spark, target_dir))
-    if current is None:
-        raise FileNotFoundError(f"no merged observations under {target_dir}")
-    return current
+    """One row per feed and hour: the one loaded last."""
+    return latest_rows(spark.read.parquet(target_dir), OBSERVATION_KEY)
+
+
+def compact(spark: SparkSession, target_dir: str, compacted_dir: str) -> None:
+    """Write the current rows to the new folder ``compacted_dir``, from which a stream can go on."""
+    read_target(spark, target_dir).write.mode("errorifexists").parquet(compacted_dir)

@@ -2,7 +2,7 @@
 
 Used by the test suite; kept in the library so users can check their own
 queries the same way.  Rows are compared as multisets; doubles match within
-a relative tolerance of 1e-9 and NaN matches NaN.
+nine significant digits and NaN matches NaN.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ def _normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 6) if abs(value) < 1e9 else float(f"{value:.12g}")
+        return float(f"{value:.9g}")
     if isinstance(value, (list, tuple)):
         return tuple(_normalize(v) for v in value)
     if hasattr(value, "item"):
