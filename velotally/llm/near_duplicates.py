@@ -24,7 +24,7 @@ from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -168,34 +168,39 @@ def bitmap(elements: np.ndarray) -> list[int]:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(x, y, linked, n_x, n_y, added, removed, bits) for `pairs` (x, y, deviations).
+    """(x, y, linked, n, plus, minus, bits, prefix) for `pairs` (x, y, deviations).
 
-    `added` are the elements of y that x lacks, `removed` those of x that y
-    lacks, `bits` the bitmaps of both. They are null where `deviations` is false.
+    `n` is the size of y, `plus` how many elements it adds to x and `minus` how
+    many it lacks; `bits` are the bitmaps of both. `prefix` has the first k + 1 of
+    them, added ones first, each kind by value. `bits` and `prefix` are null where
+    `deviations` is false.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scheme = PartEnum(percent)
         for b in batches:
             rows = []
             for r in b.itertuples():
-                p, q = np.frombuffer(r.p, np.int64), np.frombuffer(r.q, np.int64)
-                where = np.searchsorted(p.view(np.uint64), q.view(np.uint64))
+                p, q = np.frombuffer(r.p, np.uint64), np.frombuffer(r.q, np.uint64)
+                where = np.searchsorted(p, q)
                 shared = (where < len(p)) & (p[np.minimum(where, len(p) - 1)] == q)
                 common = int(shared.sum())
-                added = removed = bits = None
+                bits = prefix = None
                 if r.deviations:
                     lost = np.ones(len(p), bool)
                     lost[where[shared]] = False
                     added, removed = q[~shared], p[lost]
                     bits = bitmap(added) + bitmap(removed)
-                rows.append((r.x, r.y, 100 * common >= percent * (len(p) + len(q) - common), len(p), len(q), added, removed, bits))
-            yield pd.DataFrame(rows, columns=["x", "y", "linked", "n_x", "n_y", "added", "removed", "bits"])
+                    prefix = np.concatenate([added, removed])[: scheme.differences(len(q), len(q) * 100 // percent) + 1].view(np.int64)
+                linked = 100 * common >= percent * (len(p) + len(q) - common)
+                rows.append((r.x, r.y, linked, len(q), len(q) - common, len(p) - common, bits, prefix))
+            yield pd.DataFrame(rows, columns=["x", "y", "linked", "n", "plus", "minus", "bits", "prefix"])
 
     full = pairs.join(sets.select(F.col("id").alias("y"), F.col("elements").alias("q")), "y").join(
         sets.select(F.col("id").alias("x"), F.col("elements").alias("p")), "x"
     )
     return full.select("x", "y", "deviations", "p", "q").mapInPandas(
-        compare, "x long, y long, linked boolean, n_x long, n_y long, added array<bigint>, removed array<bigint>, bits array<bigint>"
+        compare, "x long, y long, linked boolean, n long, plus long, minus long, bits array<bigint>, prefix array<bigint>"
     )
 
 
@@ -203,43 +208,35 @@ def _missed_by_hubs(stars: DataFrame, percent: int) -> DataFrame:
     """(x, y): pairs of one hub's sets, not both linked to it, that may be linked.
 
     Linked sets x and y deviate from their hub in common elements, as otherwise
-    their differences would add up to more than linked sets can have. Elements
-    that the hub lacks come first in the order, then the rarest. Beyond the first
-    k + 1 of its deviations, a set has too few left to be linked through them; for
-    a pair, the places of the first common element bound how many more can follow.
-    If that element is one of the hub's own, the sets share no added element, which
-    bounds their distance by their numbers of deviations alone. Bitmaps of the
-    deviations rule out most of what is left.
+    their differences would add up to more than linked sets can have. Beyond the
+    first k + 1 of its deviations, a set has too few left to be linked through
+    them; for a pair, the places of the first common element bound how many more
+    can follow. Elements that the hub lacks come first. If the first common one is
+    the hub's own, the sets share no added element, which bounds their distance by
+    their numbers of deviations alone. Bitmaps of the deviations rule out most of
+    what is left.
     """
+    c = F.col
     most = lambda a, b: F.floor((100 - percent) * (a + b) / (100 + percent))
     unlinked = stars.where("not linked").select("x").distinct()
-    sized = stars.where("added is not null").join(unlinked, "x", "left_semi").select(
-        F.col("x").alias("hub"), "y", "linked", F.col("n_y").alias("n"), F.size("added").alias("plus"), F.size("removed").alias("minus"), "added", "removed", "bits"
-    )
-    deviations = sized.select(
-        "hub", "y", "linked", "n", "plus", "minus", "bits",
-        F.explode(F.concat(
-            F.transform("added", lambda e: F.struct(F.lit(0).alias("own"), e.alias("element"))),
-            F.transform("removed", lambda e: F.struct(F.lit(1).alias("own"), e.alias("element"))),
-        )).alias("e"),
-    ).select("hub", "y", "linked", "n", "plus", "minus", "bits", "e.own", "e.element")
-    rarity = deviations.groupBy("hub", "element").agg(F.count("*").alias("times"))
-    ranked = deviations.join(rarity, ["hub", "element"]).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("hub", "y").orderBy("own", "times", "element"))
+    places = stars.where("prefix is not null").join(unlinked, "x", "left_semi").select(
+        c("x").alias("hub"), "y", "linked", "n", "plus", "minus", "bits", F.posexplode("prefix").alias("rank", "element")
     )
-    prefix = ranked.where((F.col("rank") <= most(F.col("n"), F.floor(F.col("n") * 100 / percent)) + 1) & (F.col("times") > 1))
     columns = ["y", "linked", "n", "plus", "minus", "rank", "bits"]
-    left = prefix.select("hub", "element", "own", *[F.col(c).alias(f"{c}1") for c in columns])
-    right = prefix.select("hub", "element", *[F.col(c).alias(f"{c}2") for c in columns])
-    c = F.col
-    near = (c("own") == 0) | (c("plus1") + c("plus2") + F.abs(c("minus1") - c("minus2")) <= most(c("n1"), c("n2")))
+    left, right = (places.select("hub", "element", *[c(name).alias(f"{name}{side}") for name in columns]) for side in (1, 2))
+    both_added = (c("rank1") < c("plus1")) & (c("rank2") < c("plus2"))
+    near = both_added | (c("plus1") + c("plus2") + F.abs(c("minus1") - c("minus2")) <= most(c("n1"), c("n2")))
     total1, total2 = c("plus1") + c("minus1"), c("plus2") + c("minus2")
-    follow = 2 * (F.least(total1 - c("rank1"), total2 - c("rank2")) + 1) >= total1 + total2 - most(c("n1"), c("n2"))
+    follow = 2 * F.least(total1 - c("rank1"), total2 - c("rank2")) >= total1 + total2 - most(c("n1"), c("n2"))
     apart = reduce(add, [F.bit_count(c("bits1")[i].bitwiseXOR(c("bits2")[i])) for i in range(2 * BITS // 64)])
     sizes = (100 * c("n1") >= percent * c("n2")) & (100 * c("n2") >= percent * c("n1"))
-    return left.join(right, ["hub", "element"]).where((c("y1") < c("y2")) & ~(c("linked1") & c("linked2")) & sizes & near & follow & (apart <= most(c("n1"), c("n2")))).select(
-        c("y1").alias("x"), c("y2").alias("y")
-    ).distinct()
+    possible = (c("y1") < c("y2")) & ~(c("linked1") & c("linked2")) & sizes & near & follow & (apart <= most(c("n1"), c("n2")))
+    return left.join(right, ["hub", "element"]).where(possible).select(c("y1").alias("x"), c("y2").alias("y")).distinct()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -259,15 +256,17 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     signed = stored(_sign_documents(docs, width, percent), "signed")
     equal = ["n", "a", "b"]
-    first = signed.where("n > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
     groups = _share_signatures(signed).withColumn("x", F.min("doc_id").over(Window.partitionBy("signature")))
     pairs = stored(groups.where("x != doc_id").select("x", F.col("doc_id").alias("y")).distinct(), "pairs")
+    signed = stored(signed.select("doc_id", *equal, (F.size("signatures") > 0).alias("signs")), "identities")
+    remove_folder(spark, f"{run}/signed")  # written above, and large
+    first = signed.where("n > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
     several = pairs.groupBy("x").agg((F.count("*") > 1).alias("deviations"))
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
     sets = stored(_read_sets(docs, wanted, width), "sets")
     stars = stored(_compare(pairs.join(several, "x"), sets, percent), "stars")
     rest = _compare(_missed_by_hubs(stars, percent).withColumn("deviations", F.lit(False)), sets, percent)
-    equals = signed.where(F.size("signatures") > 0).join(first, equal).where("first != doc_id").select(F.col("first").alias("x"), F.col("doc_id").alias("y"))
+    equals = signed.where("signs").join(first, equal).where("first != doc_id").select(F.col("first").alias("x"), F.col("doc_id").alias("y"))
     links = reduce(DataFrame.unionByName, [equals, *[f.where("linked").select("x", "y") for f in (stars, rest)]])
     found = connected_components(links.toDF("a", "b"))
     classes = first.join(found, first["first"] == found["node"], "left").select(*equal, F.coalesce("component", "first").alias("component_id"))
