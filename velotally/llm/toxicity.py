@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,7 +46,7 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + float(self.weights[found].sum()) + pairs, -30, 30))))
 
 
-def select_terms(texts: list[set[int]], y: np.ndarray, most: int, least_z: float) -> dict[int, int]:
+def select_terms(texts: list[Collection[int]], y: np.ndarray, most: int, least_z: float) -> dict[int, int]:
     """The terms whose share of texts differs most between the classes, by z-score."""
     ids = np.concatenate([np.fromiter(t, np.int64, len(t)) for t in texts]) if texts else np.zeros(0, np.int64)
     of = np.repeat(y, [len(t) for t in texts])
@@ -62,7 +62,7 @@ def select_terms(texts: list[set[int]], y: np.ndarray, most: int, least_z: float
 
 
 def fit_machine(
-    texts: list[set[int]], y: np.ndarray, rank: int = 4, most: int = 256, least_z: float = 6.0, steps: int = 400, decay: float = 1e-4
+    texts: list[Collection[int]], y: np.ndarray, rank: int = 4, most: int = 256, least_z: float = 6.0, steps: int = 400, decay: float = 1e-4
 ) -> FactorizationMachine:
     """Adam on the log loss over all given texts. With no texts, every score is 0.5."""
     y = np.asarray(y, np.float32)
@@ -93,7 +93,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", usable: Colu
             yield pd.DataFrame({"label": b["label"], "terms": [np.fromiter(t, np.int64, len(t)) for t in map(hashed_terms, b["text"])]})
 
     rows = labelled_sample(docs, labels, label, most, usable).mapInPandas(encode, "label int, terms array<bigint>").toPandas()
-    return fit_machine([set(t) for t in rows["terms"]], rows["label"].to_numpy(np.float32))
+    return fit_machine(list(rows["terms"]), rows["label"].to_numpy(np.float32))
 
 
 def score(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
