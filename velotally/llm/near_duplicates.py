@@ -17,7 +17,7 @@ either found or runs between sets that a hub already joins.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import count
 from operator import add
@@ -130,7 +130,7 @@ def _sign_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _share_signatures(signed: DataFrame) -> DataFrame:
+def _share_signatures(signed: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """(signature, doc_id) where several sets share the signature.
 
     Common passages put unrelated sets together. A set leaves the groups of more
@@ -141,6 +141,7 @@ def _share_signatures(signed: DataFrame) -> DataFrame:
     shared = rows.withColumn("size", F.count("*").over(Window.partitionBy("signature"))).where("size > 1").checkpoint()
     crowded = shared.where(F.col("size") > FREQUENT).groupBy("doc_id").agg(F.count("*").alias("crowds"))
     leaving = crowded.join(signed.select("doc_id", "spare"), "doc_id").where("crowds <= spare").select("doc_id", F.lit(True).alias("leaves"))
+    leaving = stored(leaving, "leaving")
     return shared.join(leaving, "doc_id", "left").where(F.col("leaves").isNull() | (F.col("size") <= FREQUENT)).select("signature", "doc_id")
 
 
@@ -196,9 +197,9 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 rows.append((r.x, r.y, linked, len(q), len(q) - common, len(p) - common, bits, prefix))
             yield pd.DataFrame(rows, columns=["x", "y", "linked", "n", "plus", "minus", "bits", "prefix"])
 
-    full = pairs.join(sets.select(F.col("id").alias("y"), F.col("elements").alias("q")), "y").join(
-        sets.select(F.col("id").alias("x"), F.col("elements").alias("p")), "x"
-    )
+    second = sets.select(F.col("id").alias("y"), F.col("elements").alias("q"))
+    first = sets.select(F.col("id").alias("x"), F.col("elements").alias("p")).join(pairs.select("x").distinct(), "x", "left_semi")
+    full = pairs.join(second, "y").join(first, "x")
     return full.select("x", "y", "deviations", "p", "q").mapInPandas(
         compare, "x long, y long, linked boolean, n long, plus long, minus long, bits array<bigint>, prefix array<bigint>"
     )
@@ -251,25 +252,27 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     run = new_run_folder(spark, "near-duplicates")  # also sets the session's checkpoint folder
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
+        """Written and read again: later joins know its size, and need not shuffle large sets to meet a small table."""
         frame.write.parquet(f"{run}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{run}/{name}")
 
     signed = stored(_sign_documents(docs, width, percent), "signed")
     equal = ["n", "a", "b"]
-    groups = _share_signatures(signed).withColumn("x", F.min("doc_id").over(Window.partitionBy("signature")))
-    pairs = stored(groups.where("x != doc_id").select("x", F.col("doc_id").alias("y")).distinct(), "pairs")
+    groups = _share_signatures(signed, stored).withColumn("x", F.min("doc_id").over(Window.partitionBy("signature")))
+    found = stored(groups.where("x != doc_id").select("x", F.col("doc_id").alias("y")).distinct(), "found")
     signed = stored(signed.select("doc_id", *equal, (F.size("signatures") > 0).alias("signs")), "identities")
     remove_folder(spark, f"{run}/signed")  # written above, and large
     first = signed.where("n > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
-    several = pairs.groupBy("x").agg((F.count("*") > 1).alias("deviations"))
+    pairs = stored(found.join(found.groupBy("x").agg((F.count("*") > 1).alias("deviations")), "x"), "pairs")
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
     sets = stored(_read_sets(docs, wanted, width), "sets")
-    stars = stored(_compare(pairs.join(several, "x"), sets, percent), "stars")
-    rest = _compare(_missed_by_hubs(stars, percent).withColumn("deviations", F.lit(False)), sets, percent)
+    stars = stored(_compare(pairs, sets, percent), "stars")
+    missed = stored(_missed_by_hubs(stars, percent).withColumn("deviations", F.lit(False)), "missed")
+    rest = _compare(missed, sets, percent)
     equals = signed.where("signs").join(first, equal).where("first != doc_id").select(F.col("first").alias("x"), F.col("doc_id").alias("y"))
     links = reduce(DataFrame.unionByName, [equals, *[f.where("linked").select("x", "y") for f in (stars, rest)]])
-    found = connected_components(links.toDF("a", "b"))
-    classes = first.join(found, first["first"] == found["node"], "left").select(*equal, F.coalesce("component", "first").alias("component_id"))
+    components = connected_components(links.toDF("a", "b"))
+    classes = first.join(components, first["first"] == components["node"], "left").select(*equal, F.coalesce("component", "first").alias("component_id"))
     return signed.select("doc_id", *equal).join(classes, equal, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
