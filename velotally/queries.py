@@ -14,7 +14,7 @@ from velotally.functions import hour_of, temperature_band, weekday_of, wind_band
 from velotally.operators.aggregate import grouped_sum, mean_from
 from velotally.operators.latest import distinct_lines, latest_rows, latest_values
 from velotally.operators.lines import drop_header_lines, positional_fields, read_fields, rows_where
-from velotally.plans import jobs, observations, quality, specs
+from velotally.plans import current, forecast, jobs, observations, quality, specs
 from velotally.plans.lines import line_report, quarantine_bad_lines
 from velotally.plans.rollup import fine_grain
 from velotally.sinks.tuple_text import read_numbered_lines, write_tuple_text
@@ -288,3 +288,41 @@ def peak_hour_by_city(spark: SparkSession, folder: str) -> DataFrame:
 def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Hours each feed reported, and hours missing inside its span, over the typed observations."""
     return quality.feed_coverage(tables.hour_obs(spark, folder))
+
+
+# --- current hours over both deliveries -----------------------------------------------
+
+
+def _sources(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return _lines(spark, folder), tables.exports(spark, folder), tables.hour_obs(spark, folder)
+
+
+def _stations(spark: SparkSession, folder: str) -> DataFrame:
+    return current.station_hours(current.current_hours(*_sources(spark, folder)))
+
+
+def resolved_citywide_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """One count per citywide hour, from the latest export that holds it."""
+    lines = _lines(spark, folder).where(F.col("feed_id") == current.CITYWIDE_FEED)
+    return current.exported_hours(lines, tables.exports(spark, folder)).select("ts", "cnt", "file_name", "exported_at")
+
+
+def current_hours_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the current count of every feed and hour as one table, and the lines that do not count."""
+    run = new_run_folder(spark, "current_hours")
+    return current.write_current_hours(spark, *_sources(spark, folder), f"{run}/hours", f"{run}/quarantine")
+
+
+def weekly_growth_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly rentals per city against the same stations' same hours a week before."""
+    return current.weekly_growth_by_city(_stations(spark, folder), tables.feeds(spark, folder))
+
+
+def forecast_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of the latest fifth of every station's hours; their squared errors are written beside them."""
+    run = new_run_folder(spark, "forecast")
+    current.split_latest_fifth(_stations(spark, folder)).write.parquet(f"{run}/hours")
+    forecast.forecast_hours(spark.read.parquet(f"{run}/hours")).write.parquet(f"{run}/forecast")
+    made = spark.read.parquet(f"{run}/forecast")
+    forecast.squared_errors(made).write.json(f"{run}/errors")
+    return made.drop("feed_mean")

@@ -2,6 +2,7 @@
 
 * ``hour_lines``: raw CSV export lines (``feed_id, file_name, line_no, line``).
 * ``hour_obs``: typed hourly observations of table-delivering feeds.
+* ``exports``: when each export file was made (``feed_id, file_name, exported_at``).
 * ``feeds``: one row per feed (``feed_id`` unique, ``city`` may be null).
 """
 
@@ -23,5 +24,9 @@ def hour_obs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "hour_obs")
 
 
+def exports(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "exports")
+
+
 def feeds(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feeds")

@@ -2,7 +2,7 @@
 
 Each ``<query>.sql`` states what one query returns in plain SQL over views
 named after the input tables.  Shared steps (``parsed_lines``,
-``banded_lines``, ``observation_dimensions``) live in their own files and are
+``banded_lines``, ``current_rows`` and others) live in their own files and are
 prepended as common table expressions when a query names them.  The test
 suite runs these statements in DuckDB and compares them with the Spark
 queries.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from importlib import resources
 
 # Shared steps in dependency order: a later one may read an earlier one.
-SHARED_STEPS = ("parsed_lines", "banded_lines", "observation_dimensions")
+SHARED_STEPS = ("parsed_lines", "banded_lines", "observation_dimensions", "exported_hours", "current_rows")
 
 
 def _text(name: str) -> str:
