@@ -98,3 +98,15 @@ def test_redaction_removes_findings_and_nothing_else(spark):
     out = secrets.redact(documents(spark, ["a password=hunter22 b", None, "plain", f"{KEY}!"]))
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert [r["text"] for r in out.orderBy("doc_id").collect()] == ["a [SECRET] b", None, "plain", "[SECRET]!"]
+
+
+def test_order_and_offset_do_not_matter_within_reach(spark):
+    weak = "aB3/" * 10
+    places = [(at, gap) for at in range(0, secrets.SCOPE, 5) for gap in (1, 175, secrets.SCOPE, secrets.SCOPE + 1)]
+    texts = [" " * at + a + " " * gap + b for at, gap in places for a, b in ((weak, KEY), (KEY, weak))]
+    # An endpoint over many cells, with the identifier in its middle.
+    texts.append("https://" + "a." * 400 + KEY + ".b" * 400)
+    got = {r["doc_id"]: [s["kind"] for s in r["secret_spans"]] for r in secrets.find_secrets(documents(spark, texts)).collect()}
+    for i, (_, gap) in enumerate(p for p in places for _ in range(2)):
+        assert ("key40" in got[i]) == (gap <= secrets.SCOPE), (i, gap)
+    assert "endpoint" in got[len(texts) - 1]

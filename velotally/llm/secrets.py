@@ -95,7 +95,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
         linked.append(
             F.when(
                 (F.size(by[kind]) > 0) & (F.size(partners) > 0),
-                F.filter(by[kind], lambda w: F.arrays_overlap(cells, F.array(F.floor(w["start"] / SCOPE).cast("int"))) & close(w)),
+                F.filter(by[kind], lambda w: F.arrays_overlap(cells, _cells(F.array(w), 0)) & close(w)),
             ).otherwise(F.array().cast(SPAN))
         )
     return found.withColumn("secret_spans", F.sort_array(F.concat(*linked)))
