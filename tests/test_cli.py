@@ -44,6 +44,20 @@ def test_equal_lines_of_text_files_all_count(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out_quarantine")).count() == 7
 
 
+def test_landing_again_adds_the_lines_a_text_file_has_gained(spark, tmp_path):
+    from velotally.plans.jobs import landed_table, landing_quarantine
+
+    file, land = tmp_path / "a.csv", str(tmp_path / "land")
+    for text, landed, quarantined in [
+        ("2015-01-04 08:00:00,5\n" * 2 + "x\n", 2, 1),
+        ("2015-01-04 08:00:00,5\n" * 3 + "2015-01-04 09:00:00,7\n" + "x\n" * 2 + "y\n", 4, 3),
+        ("2015-01-04 08:00:00,5\n" * 3 + "2015-01-04 09:00:00,7\n" + "x\n" * 2 + "y\n", 4, 3),
+    ]:
+        file.write_text(text)
+        main(["land_lines", str(file), land])
+        assert (landed_table(spark, land).count(), landing_quarantine(spark, land).count()) == (landed, quarantined)
+
+
 def test_inputs_joined_by_commas(spark, tmp_path):
     for name in "abc":
         (tmp_path / f"{name}.csv").write_text("2015-01-04 08:00:00,5\n")

@@ -149,23 +149,35 @@ def _entries(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(ENTRY_SCHEMA).parquet(output_dir)
 
 
+def missing_entries(entries: DataFrame, there: DataFrame) -> DataFrame:
+    """``entries`` without as many equal unnumbered rows as ``there`` has; numbered rows all stay."""
+    unnumbered = F.col("line_no").isNull()
+    counted = entries.where(unnumbered).withColumn("_more", F.lit(1)).unionByName(there.where(unnumbered).withColumn("_more", F.lit(-1)))
+    lacking = counted.groupBy(*entries.columns).agg(F.sum("_more").alias("_times")).where("_times > 0")
+    return entries.where(~unnumbered).unionByName(repeat_unnumbered(lacking, "_times"))
+
+
 def land_lines(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
     """Parse lines into a typed table keyed by ``(file_name, line_no)`` plus a quarantine.
 
     Both parts lie under ``output_dir``, as ``status=landed`` and
-    ``status=quarantined``.  Lines that are there already are left out before
-    parsing, so a rerun adds nothing, a new file adds its own lines, and a run
-    after a stopped one completes it.  Lines without numbers are known by their
-    file: a file of which any line has landed is not read again.  Returns the
-    landed table, empty when no line is readable.
+    ``status=quarantined``.  What is there already is left out, so a rerun adds
+    nothing, a new file adds its own lines, and a run after a stopped one
+    completes it.  Numbered lines are known by file and number, before parsing.
+    Lines without numbers are counted: of equal rows of a file, those that the
+    output lacks are added, so a file that has grown adds its new lines.
+    Returns the landed table, empty when no line is readable.
     """
     if path_exists(spark, output_dir):
-        known = _entries(spark, output_dir).select("file_name", "line_no").distinct()
-        same = lines["file_name"].eqNullSafe(known["file_name"]) & lines["line_no"].eqNullSafe(known["line_no"])
-        lines = lines.join(known, same, "left_anti")
+        there = _entries(spark, output_dir)
+        known = there.where("line_no is not null").select("file_name", "line_no").distinct()
+        same = lines["file_name"].eqNullSafe(known["file_name"]) & (lines["line_no"] == known["line_no"])
+        entries = missing_entries(landing_entries(lines.join(known, same, "left_anti")), there)
+    else:
+        entries = landing_entries(lines)
     # Sorted by key inside each file, so Parquet statistics let lookups by
     # file skip row groups; the partitioned write sorts by status anyway.
-    entries = landing_entries(lines).sortWithinPartitions(STATUS, "file_name", "line_no")
+    entries = entries.sortWithinPartitions(STATUS, "file_name", "line_no")
     entries.write.mode("append").partitionBy(STATUS).parquet(output_dir)
     return landed_table(spark, output_dir)
 
