@@ -73,3 +73,29 @@ def test_toxic_words_are_found_in_long_texts(spark):
     machine = toxicity.train(docs, labels, usable=labels["doc_id"] % 5 != 0)
     rows = toxicity.score(docs, machine).collect()
     assert np.mean([(r["score"] >= 0.5) == (r["doc_id"] % 3 == 0) for r in rows if r["doc_id"] % 5 == 0]) == 1
+
+
+def probabilities(machine, texts):
+    return np.array([machine.probability([machine.terms[t] for t in x & machine.terms.keys()]) for x in texts])
+
+
+def test_rare_toxic_words_count():
+    # Eighty invented insults, each in three of 4,000 texts.
+    texts = [toxicity.hashed_terms(prose(i, 20) + (f" snarf{chr(97 + i % 80 // 20)}{chr(97 + i % 20)}" if i < 240 else "")) for i in range(4000)]
+    y = np.arange(4000) < 240
+    held = np.arange(4000) % 240 < 40
+    machine = toxicity.fit_machine([t for t, h in zip(texts, held) if not h], y[~held])
+    p = probabilities(machine, [t for t, h in zip(texts, held) if h])
+    assert np.mean((p >= 0.5) == y[held]) > 0.98 and np.mean(p[y[held]] >= 0.5) > 0.9
+
+
+def test_a_rare_pair_of_nearly_neutral_words_counts():
+    # Invented words: toxic in one text of ten, and always where both occur.
+    rng = np.random.default_rng(1)
+    texts = [{*(10 + rng.zipf(1.3, 20) % 5000).tolist(), *([1] if i < 1000 else []), *([2] if 950 <= i < 1450 else [])} for i in range(10_000)]
+    both = np.array([{1, 2} <= t for t in texts])
+    machine = toxicity.fit_machine(texts, both | (rng.random(len(texts)) < 0.1))
+    plain = [{*(10 + rng.zipf(1.3, 20) % 5000).tolist()} for _ in range(1000)]
+    assert np.mean(probabilities(machine, [t | {1, 2} for t in plain]) >= 0.5) > 0.9
+    for alone in ({1}, {2}, set()):
+        assert np.mean(probabilities(machine, [t | alone for t in plain]) >= 0.5) < 0.1
