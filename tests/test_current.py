@@ -36,13 +36,13 @@ def test_growth_compares_only_hours_with_a_partner(spark):
 
 
 def test_forecast_learns_the_day_and_ignores_held_out_counts(spark):
-    columns = "feed_id bigint, ts timestamp_ntz, cnt int, t1 double, weather_code double, is_holiday double, is_weekend double"
+    columns = "feed_id bigint, ts timestamp_ntz, cnt int, t1 double, weather_code double, is_holiday double, is_weekend double, season double"
     start = datetime(2021, 1, 4)
 
     def made(held_out_count):
         rows = [
             (1, start + timedelta(hours=h), (100 if h % 24 == 8 else 10) if h < 192 else held_out_count or (100 if h % 24 == 8 else 10),
-             None, float("nan"), 0.0, 0.0)
+             None, float("nan"), 0.0, 0.0, None)
             for h in range(240)
         ]
         return forecast.forecast_hours(current.split_latest_fifth(spark.createDataFrame(rows, columns)))
@@ -50,3 +50,14 @@ def test_forecast_learns_the_day_and_ignores_held_out_counts(spark):
     errors = forecast.squared_errors(made(None)).first()
     assert errors.forecast_error < errors.mean_error / 2
     assert {r.ts: r.predicted_cnt for r in made(None).collect()} == {r.ts: r.predicted_cnt for r in made(7).collect()}
+
+
+def test_forecast_uses_the_season(spark):
+    columns = "feed_id bigint, ts timestamp_ntz, cnt int, t1 double, weather_code double, is_holiday double, is_weekend double, season double"
+    summer = lambda h: h % 2 == 0
+    rows = [
+        (feed, datetime(2021, 1, 4) + timedelta(days=h), 90 if summer(h) else 10, None, None, 0.0, 0.0, 1.0 if summer(h) else 3.0)
+        for feed in (1, 2) for h in range(300)
+    ]
+    errors = forecast.squared_errors(forecast.forecast_hours(current.split_latest_fifth(spark.createDataFrame(rows, columns)))).first()
+    assert errors.forecast_error < errors.mean_error / 100

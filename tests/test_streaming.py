@@ -1,6 +1,6 @@
 """Streams keep the batch results across micro-batches, stops and restarts."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -144,3 +144,46 @@ def test_read_result_takes_the_latest_batch_once(spark, tmp_path):
     publish(latest, 1)  # the same batch replayed after a restart
     rows = sorted(tuple(r) for r in read_result(spark, str(tmp_path / "r")).collect())
     assert rows == [("08", 9), ("09", 1)]
+
+
+LOADS = "feed_id bigint, ts timestamp_ntz, cnt int, loaded_at timestamp_ntz"
+
+
+def test_hours_are_final_once_and_late_rows_are_listed(spark, tmp_path):
+    from velotally.streaming.closing import read_final_hours, start_final_hours
+
+    eight, hour = datetime(2021, 3, 1, 8), timedelta(hours=1)
+    batches = [
+        [(1, eight, 5, eight + hour), (2, eight, 7, eight + hour)],
+        [(1, eight, 6, eight + 25 * hour)],  # exactly at the deadline, in two batches
+        [(2, eight, 8, eight + 25 * hour), (3, eight + hour, 1, eight + 25 * hour)],
+        [(2, eight, 9, eight + 25 * hour + timedelta(seconds=1))],
+        [(2, eight, 10, eight + 26 * hour)],
+    ]
+    totals, late, checkpoint = (str(tmp_path / n) for n in ("totals", "late", "checkpoint"))
+    published = []
+
+    def start(stream):
+        return start_final_hours(stream, totals, late, checkpoint, trigger=TRIGGER)
+
+    for batch in batches:
+        frame = spark.createDataFrame(batch, LOADS)
+        run_twice(spark, tmp_path, [frame], frame.schema, start)
+        published.append([tuple(r) for r in read_final_hours(spark, totals).collect()])
+    assert published == [[], [], [], [(eight, 2, 14)], [(eight, 2, 14)]]
+    assert sorted(r.cnt for r in spark.read.schema(LOADS).parquet(late).collect()) == [9, 10]
+
+
+def test_one_alert_per_silence_across_restarts(spark, tmp_path):
+    from velotally.streaming.closing import read_silences, start_silence_alerts
+
+    start_of, hour = datetime(2021, 3, 1), timedelta(hours=1)
+    load = lambda feed, hours, ts=0: (feed, start_of + ts * hour, 1, start_of + hours * hour)
+    batches = [[load(1, 0, -1), load(1, 0, -1), load(2, 0)], [load(2, 24)], [load(2, 25)], [load(2, 26), load(1, 50, -9)], [load(2, 75)]]
+    alerts, checkpoint = str(tmp_path / "alerts"), str(tmp_path / "checkpoint")
+    raised = []
+    for batch in batches:
+        frame = spark.createDataFrame(batch, LOADS)
+        run_twice(spark, tmp_path, [frame], frame.schema, lambda s: start_silence_alerts(s, alerts, checkpoint, trigger=TRIGGER))
+        raised.append(sorted(((r.feed_id, (r.last_loaded_at - start_of) // hour, (r.last_ts - start_of) // hour) for r in read_silences(spark, alerts).collect())))
+    assert raised == [[], [], [(1, 0, -1)], [(1, 0, -1)], [(1, 0, -1), (1, 50, -1), (2, 26, 0)]]

@@ -94,3 +94,9 @@ def month_of(ts: Column) -> Column:
 def weekday_of(ts: Column) -> Column:
     """English weekday name of the calendar date of a wall-clock timestamp."""
     return day_name(F.to_date(ts))
+
+
+def hours_between(first: str, last: str) -> Column:
+    """Whole hours from wall-clock timestamp ``first`` to ``last``; no hour is skipped or repeated for clock changes."""
+    span = F.col(last) - F.col(first)
+    return F.extract(F.lit("DAY"), span).cast("long") * 24 + F.extract(F.lit("HOUR"), span)

@@ -39,14 +39,19 @@ def _read_hours(lines: DataFrame) -> DataFrame:
     return parsed.withColumns(flags | {"season": F.col("season_code"), "at": F.when(F.col("cnt").isNotNull(), clock_hour(F.col("ts")))})
 
 
+def dated_hours(lines: DataFrame, exports: DataFrame) -> DataFrame:
+    """Every export line with a readable hour ``ts`` and count, and the time its file was exported."""
+    hours = rows_where(_read_hours(lines), F.col("at").isNotNull(), ["feed_id", "at", "cnt", *MEASURES, "file_name", "line_no"])
+    return hours.withColumnRenamed("at", "ts").join(exports.select("file_name", "exported_at").distinct(), "file_name", "left")
+
+
 def exported_hours(lines: DataFrame, exports: DataFrame) -> DataFrame:
     """One row per feed and hour of the export lines, from the latest export that holds it.
 
     Of files exported at the same time the greatest name wins, then the last line.
     """
-    hours = rows_where(_read_hours(lines), F.col("at").isNotNull(), ["feed_id", "at", "cnt", *MEASURES, "file_name", "line_no"])
-    dated = hours.withColumnRenamed("at", "ts").join(exports.select("file_name", "exported_at").distinct(), "file_name", "left")
-    return latest_rows(dated.withColumn("_version", F.struct("exported_at", "file_name", "line_no")), order_by="_version").drop("_version")
+    versions = dated_hours(lines, exports).withColumn("_version", F.struct("exported_at", "file_name", "line_no"))
+    return latest_rows(versions, order_by="_version").drop("_version")
 
 
 def uncounted_lines(lines: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def _factor(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(((F.sum("cnt") + prior) / (F.sum("expected") + prior)).alias(name))
 
 
-def _apply(rows: DataFrame, keys: list[str], learned_keys: list[str] | None = None) -> DataFrame:
+def _apply(rows: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` with ``expected`` multiplied by the factor that their training rows show for ``keys``."""
     factor = _factor(rows.where("not held_out and expected > 0"), keys, "_factor")
     same = F.lit(True)
@@ -53,8 +53,9 @@ def forecast_hours(split: DataFrame) -> DataFrame:
         F.coalesce("_mean", "_overall", F.lit(0.0)).alias("feed_mean"),
         F.hour("ts").alias("hour"), _finite(F.col("is_weekend")).alias("weekend"), _finite(F.col("is_holiday")).alias("holiday"),
         F.floor(_finite(F.col("t1")) / TEMPERATURE_STEP).alias("temperature"), _finite(F.col("weather_code")).alias("weather"),
+        _finite(F.col("season")).alias("season"),
     ).withColumn("expected", F.col("feed_mean"))
-    for keys in (["hour", "weekend", "holiday"], ["temperature"], ["weather"], ["feed_id", "hour", "weekend"]):
+    for keys in (["hour", "weekend", "holiday"], ["temperature"], ["weather"], ["season"], ["feed_id", "hour", "weekend"]):
         rows = _apply(rows, keys)
     return rows.where("held_out").select("feed_id", "ts", "cnt", F.greatest("expected", F.lit(0.0)).alias("predicted_cnt"), "feed_mean")
 

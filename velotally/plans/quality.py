@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velotally.functions.calendar import hours_between
 from velotally.operators.lines import drop_header_lines, read_fields, rows_where
 
 # The month of a monthly export file: ``<feed_code>/<yyyy-mm>.csv``.
@@ -99,7 +100,7 @@ def feed_coverage(obs: DataFrame) -> DataFrame:
         F.count("*").alias("n_hours"),
         F.sum("rows").alias("n_rows"),
     )
-    span = F.timestamp_diff("HOUR", F.col("first_ts"), F.col("last_ts")) + 1
+    span = hours_between("first_ts", "last_ts") + 1
     return per_feed.select(
         "feed_id", "first_ts", "last_ts", "n_hours", (span - F.col("n_hours")).alias("missing_hours"), "n_rows"
     )

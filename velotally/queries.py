@@ -14,7 +14,7 @@ from velotally.functions import hour_of, temperature_band, weekday_of, wind_band
 from velotally.operators.aggregate import grouped_sum, mean_from
 from velotally.operators.latest import distinct_lines, latest_rows, latest_values
 from velotally.operators.lines import drop_header_lines, positional_fields, read_fields, rows_where
-from velotally.plans import current, forecast, jobs, observations, quality, specs
+from velotally.plans import current, forecast, history, jobs, observations, profiles, quality, ranges, shifts, specs, spells, weather
 from velotally.plans.lines import line_report, quarantine_bad_lines
 from velotally.plans.rollup import fine_grain
 from velotally.sinks.tuple_text import read_numbered_lines, write_tuple_text
@@ -326,3 +326,54 @@ def forecast_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
     made = spark.read.parquet(f"{run}/forecast")
     forecast.squared_errors(made).write.json(f"{run}/errors")
     return made.drop("feed_mean")
+
+
+def _hours(spark: SparkSession, folder: str) -> DataFrame:
+    return current.current_hours(*_sources(spark, folder))
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    """``frame`` written and read again, for work that reads it several times."""
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def outage_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed's runs of missing hours and of zero counts."""
+    return spells.outage_spells(_hours(spark, folder))
+
+
+def monthly_totals_as_known_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history of every count, and each month's total as read at the start of every later month."""
+    run = new_run_folder(spark, "monthly_totals")
+    return history.write_monthly_totals(spark, *_sources(spark, folder), f"{run}/history", f"{run}/totals")
+
+
+def filled_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Current hours with missing weather taken from the same city's latest reading up to that hour."""
+    run = new_run_folder(spark, "filled_weather")
+    return weather.filled_weather(_stored(_hours(spark, folder), f"{run}/hours"), tables.feeds(spark, folder))
+
+
+def weather_effect_on_rentals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals per temperature and wind band against those of the same stations' like hours."""
+    return weather.weather_effect(_stations(spark, folder))
+
+
+def group_feeds_by_day_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations in four groups by when in the day they are used."""
+    run = new_run_folder(spark, "day_profiles")
+    return profiles.group_profiles(_stored(profiles.day_profiles(_stations(spark, folder)), f"{run}/profiles"))
+
+
+def typical_range_by_feed_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's usual range of rentals per hour of day, from summaries of its loads."""
+    store = f"{new_run_folder(spark, 'typical_ranges')}/summaries"
+    ranges.add_loads(tables.hour_obs(spark, folder), store)
+    return ranges.typical_ranges(spark, store)
+
+
+def demand_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The weeks in which a station's share of citywide demand changed for good."""
+    run = new_run_folder(spark, "demand_shifts")
+    return shifts.demand_shifts(_stored(_hours(spark, folder).select("feed_id", "ts", "cnt"), f"{run}/hours"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from importlib import resources
 
 # Shared steps in dependency order: a later one may read an earlier one.
-SHARED_STEPS = ("parsed_lines", "banded_lines", "observation_dimensions", "exported_hours", "current_rows")
+SHARED_STEPS = ("parsed_lines", "banded_lines", "observation_dimensions", "dated_lines", "exported_hours", "current_rows", "placed_readings")
 
 
 def _text(name: str) -> str:
