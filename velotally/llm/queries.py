@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotally.llm import contamination, language_model, line_quality, near_duplicates, quality_rules, secrets, sentence_pieces, toxicity
+from velotally.llm import contamination, language_model, lexical_search, line_quality, near_duplicates, quality_rules, secrets, sentence_pieces, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +100,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of texts that share nine tenths of their 3-word shingles."""
     return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that answer each benchmark item best by their words."""
+    return lexical_search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
