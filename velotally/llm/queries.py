@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotally.llm import contamination, language_model, lexical_search, line_quality, near_duplicates, quality_rules, secrets, sentence_pieces, toxicity
+from velotally.llm import contamination, language_model, lexical_search, line_quality, long_repeats, near_duplicates, quality_rules, secrets, sentence_pieces, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +105,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that answer each benchmark item best by their words."""
     return lexical_search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document are 200-byte strings that occur elsewhere too, and a digest of the rest."""
+    found = long_repeats.remove_repeats(_table(spark, folder, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
