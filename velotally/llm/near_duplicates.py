@@ -8,10 +8,13 @@ equal in both sets. So each set enumerates its partitions' subsets without one
 part, and similar sets always share one such signature.
 
 No step emits all pairs of a group. Equal sets are linked by their hashes. The
-sets that share a signature are compared with the first of them, their hub. Two
-sets that the hub does not join are compared only if they deviate from the hub in
-a common element, found by a prefix filter over those deviations. Every link is
-either found or runs between sets that a hub already joins.
+sets that share a signature are compared with the first of them, their hub. From
+the differences follows what most sets of the group hold, the consensus. Two sets
+that differ from it in no common element are linked only if both are close to it,
+and then the closest set of all is linked with both. Other pairs are compared if
+neither joins them already and a prefix filter over their deviations from the
+consensus finds a common one. Copies rarely share those, as their own edits are rare
+and what the hub alone has edited is no deviation of theirs.
 """
 
 from __future__ import annotations
@@ -169,16 +172,13 @@ def bitmap(elements: np.ndarray) -> list[int]:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(x, y, linked, n, plus, minus, bits, prefix) for `pairs` (x, y, deviations).
+    """(x, y, linked, size_x, n, added, removed) for `pairs` (x, y, deviations).
 
-    `n` is the size of y, `plus` how many elements it adds to x and `minus` how
-    many it lacks; `bits` are the bitmaps of both. `prefix` has the first k + 1 of
-    them, added ones first, each kind by value. `bits` and `prefix` are null where
-    `deviations` is false.
+    `n` is the size of y, `added` what it adds to x and `removed` what it lacks,
+    both sorted; they are null where `deviations` is false.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scheme = PartEnum(percent)
         for b in batches:
             rows = []
             for r in b.itertuples():
@@ -186,44 +186,89 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 where = np.searchsorted(p, q)
                 shared = (where < len(p)) & (p[np.minimum(where, len(p) - 1)] == q)
                 common = int(shared.sum())
-                bits = prefix = None
+                added = removed = None
                 if r.deviations:
                     lost = np.ones(len(p), bool)
                     lost[where[shared]] = False
-                    added, removed = q[~shared], p[lost]
-                    bits = bitmap(added) + bitmap(removed)
-                    prefix = np.concatenate([added, removed])[: scheme.differences(len(q), len(q) * 100 // percent) + 1].view(np.int64)
+                    added, removed = q[~shared].view(np.int64), p[lost].view(np.int64)
                 linked = 100 * common >= percent * (len(p) + len(q) - common)
-                rows.append((r.x, r.y, linked, len(q), len(q) - common, len(p) - common, bits, prefix))
-            yield pd.DataFrame(rows, columns=["x", "y", "linked", "n", "plus", "minus", "bits", "prefix"])
+                rows.append((r.x, r.y, linked, len(p), len(q), added, removed))
+            yield pd.DataFrame(rows, columns=["x", "y", "linked", "size_x", "n", "added", "removed"])
 
     second = sets.select(F.col("id").alias("y"), F.col("elements").alias("q"))
     first = sets.select(F.col("id").alias("x"), F.col("elements").alias("p")).join(pairs.select("x").distinct(), "x", "left_semi")
     full = pairs.join(second, "y").join(first, "x")
     return full.select("x", "y", "deviations", "p", "q").mapInPandas(
-        compare, "x long, y long, linked boolean, n long, plus long, minus long, bits array<bigint>, prefix array<bigint>"
+        compare, "x long, y long, linked boolean, size_x long, n long, added array<bigint>, removed array<bigint>"
     )
 
 
-def _missed_by_hubs(stars: DataFrame, percent: int) -> DataFrame:
-    """(x, y): pairs of one hub's sets, not both linked to it, that may be linked.
+def _place_around_consensus(stars: DataFrame, percent: int) -> DataFrame:
+    """(hub, y, linked, n, plus, minus, bits, prefix) of the sets, the hub included, of every hub that does not join all.
 
-    Linked sets x and y deviate from their hub in common elements, as otherwise
-    their differences would add up to more than linked sets can have. Beyond the
-    first k + 1 of its deviations, a set has too few left to be linked through
-    them; for a pair, the places of the first common element bound how many more
-    can follow. Elements that the hub lacks come first. If the first common one is
-    the hub's own, the sets share no added element, which bounds their distance by
-    their numbers of deviations alone. Bitmaps of the deviations rule out most of
-    what is left.
+    Deviations are from the consensus, the elements that more than half of the hub's
+    sets hold: `plus` elements that y adds and `minus` that it lacks. `bits` are the
+    bitmaps of both. `prefix` has the first k + 1 of them, added ones first, each
+    kind by value; k is the most in which y can differ from a linked set.
+    """
+    partial = stars.where("not linked").select("x").distinct()
+    members = stars.where("added is not null").join(partial, "x", "left_semi")
+    changes = members.select("x", F.explode("added").alias("element"), F.lit(True).alias("gained")).unionByName(
+        members.select("x", F.explode("removed").alias("element"), F.lit(False).alias("gained"))
+    )
+    hubs = members.groupBy("x").agg((F.count("*") + 1).alias("sets"), F.max("size_x").alias("size_x"))
+    usual = changes.groupBy("x", "element", "gained").agg(F.count("*").alias("times")).join(hubs, "x").where("2 * times > sets")
+    usual = usual.groupBy("x").agg(*[F.collect_list(F.when(F.col("gained") == kind, F.col("element"))).alias(name) for name, kind in (("gains", True), ("losses", False))])
+    nothing = F.array().cast("array<bigint>")
+    own = hubs.select("x", F.col("x").alias("y"), F.lit(True).alias("linked"), F.col("size_x").alias("n"), nothing.alias("added"), nothing.alias("removed"))
+    everyone = members.select(*own.columns).unionByName(own).join(usual, "x", "left")
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scheme, ids = PartEnum(percent), lambda values: np.asarray([] if values is None else values, np.int64)
+        for b in batches:
+            rows = []
+            for r in b.itertuples():
+                added, removed, gains, losses = ids(r.added), ids(r.removed), ids(r.gains), ids(r.losses)
+                plus = np.union1d(np.setdiff1d(added, gains), np.setdiff1d(losses, removed))
+                minus = np.union1d(np.setdiff1d(removed, losses), np.setdiff1d(gains, added))
+                prefix = np.concatenate([plus, minus])[: scheme.differences(r.n, r.n * 100 // percent) + 1]
+                rows.append((r.x, r.y, r.linked, r.n, len(plus), len(minus), bitmap(plus) + bitmap(minus), prefix))
+            yield pd.DataFrame(rows, columns=["hub", "y", "linked", "n", "plus", "minus", "bits", "prefix"])
+
+    return everyone.mapInPandas(
+        place, "hub long, y long, linked boolean, n long, plus long, minus long, bits array<bigint>, prefix array<bigint>"
+    )
+
+
+def _find_centres(placed: DataFrame, percent: int) -> DataFrame:
+    """`placed` with `centre`, the hub's set that is closest to the consensus for its size, and whether y is `near` it.
+
+    The distances of two sets from the consensus bound their own. Where that bound
+    links them, it links either with the centre, and both are near.
+    """
+    distance = (100 + percent) * (F.col("plus") + F.col("minus")) - (100 - percent) * F.col("n")
+    ranked = placed.withColumn("distance", distance)
+    centres = ranked.groupBy("hub").agg(F.min("distance").alias("least"), F.min_by("y", "distance").alias("centre"))
+    return ranked.join(centres, "hub").withColumn("near", F.col("distance") + F.col("least") <= 0).drop("distance", "least")
+
+
+def _missed_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """(x, y): pairs of one hub's sets that neither hub nor centre joins and that may be linked.
+
+    Such sets deviate from the consensus in common elements. Beyond the first k + 1
+    of its deviations, a set has too few left to be linked through them; for a pair,
+    the places of the first common element bound how many more can follow. Elements
+    that the consensus lacks come first. If the first common one is its own, the sets
+    share no added element, which bounds their distance by their numbers of
+    deviations alone. Bitmaps of the deviations rule out most of what is left.
     """
     c = F.col
     most = lambda a, b: F.floor((100 - percent) * (a + b) / (100 + percent))
-    unlinked = stars.where("not linked").select("x").distinct()
-    places = stars.where("prefix is not null").join(unlinked, "x", "left_semi").select(
-        c("x").alias("hub"), "y", "linked", "n", "plus", "minus", "bits", F.posexplode("prefix").alias("rank", "element")
-    )
-    columns = ["y", "linked", "n", "plus", "minus", "rank", "bits"]
+    places = placed.select("hub", "y", "linked", "near", "n", "plus", "minus", "bits", F.posexplode("prefix").alias("rank", "element"))
+    # An element that only one set deviates in, or only sets near the centre, finds no pair.
+    shared = places.groupBy("hub", "element").agg(F.count("*").alias("sets"), F.min("near").alias("all_near")).where("sets > 1 and not all_near")
+    places = places.join(shared.select("hub", "element"), ["hub", "element"], "left_semi")
+    columns = ["y", "linked", "near", "n", "plus", "minus", "rank", "bits"]
     left, right = (places.select("hub", "element", *[c(name).alias(f"{name}{side}") for name in columns]) for side in (1, 2))
     both_added = (c("rank1") < c("plus1")) & (c("rank2") < c("plus2"))
     near = both_added | (c("plus1") + c("plus2") + F.abs(c("minus1") - c("minus2")) <= most(c("n1"), c("n2")))
@@ -231,8 +276,10 @@ def _missed_by_hubs(stars: DataFrame, percent: int) -> DataFrame:
     follow = 2 * F.least(total1 - c("rank1"), total2 - c("rank2")) >= total1 + total2 - most(c("n1"), c("n2"))
     apart = reduce(add, [F.bit_count(c("bits1")[i].bitwiseXOR(c("bits2")[i])) for i in range(2 * BITS // 64)])
     sizes = (100 * c("n1") >= percent * c("n2")) & (100 * c("n2") >= percent * c("n1"))
-    possible = (c("y1") < c("y2")) & ~(c("linked1") & c("linked2")) & sizes & near & follow & (apart <= most(c("n1"), c("n2")))
-    return left.join(right, ["hub", "element"]).where(possible).select(c("y1").alias("x"), c("y2").alias("y")).distinct()
+    once = c("near2") | (c("y1") < c("y2"))
+    possible = once & ~(c("linked1") & c("linked2")) & sizes & near & follow & (apart <= most(c("n1"), c("n2")))
+    found = left.where("not near1").join(right, ["hub", "element"]).where(possible)
+    return found.select(F.least("y1", "y2").alias("x"), F.greatest("y1", "y2").alias("y")).distinct()
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
@@ -267,10 +314,12 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
     sets = stored(_read_sets(docs, wanted, width), "sets")
     stars = stored(_compare(pairs, sets, percent), "stars")
-    missed = stored(_missed_by_hubs(stars, percent).withColumn("deviations", F.lit(False)), "missed")
+    placed = stored(_find_centres(stored(_place_around_consensus(stars, percent), "placed"), percent), "centred")
+    centred = placed.where("near and y != centre").select(F.col("centre").alias("x"), "y")
+    missed = stored(_missed_pairs(placed, percent).withColumn("deviations", F.lit(False)), "missed")
     rest = _compare(missed, sets, percent)
     equals = signed.where("signs").join(first, equal).where("first != doc_id").select(F.col("first").alias("x"), F.col("doc_id").alias("y"))
-    links = reduce(DataFrame.unionByName, [equals, *[f.where("linked").select("x", "y") for f in (stars, rest)]])
+    links = reduce(DataFrame.unionByName, [equals, centred, *[f.where("linked").select("x", "y") for f in (stars, rest)]])
     components = connected_components(links.toDF("a", "b"))
     classes = first.join(components, first["first"] == components["node"], "left").select(*equal, F.coalesce("component", "first").alias("component_id"))
     return signed.select("doc_id", *equal).join(classes, equal, "left").select(
