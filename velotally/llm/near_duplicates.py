@@ -134,18 +134,21 @@ def _sign_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _share_signatures(signed: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """(signature, doc_id) where several sets share the signature.
+    """(x, y): every set y that shares a signature with others, and the first of these, its hub.
 
     Common passages put unrelated sets together. A set leaves the groups of more
     than FREQUENT sets if they are no more than it can spare; sets that truly have
-    many copies cannot spare theirs and stay.
+    many copies cannot spare theirs and stay. Small groups are done in one pass.
     """
+    group = Window.partitionBy("signature")
     rows = signed.select("doc_id", F.explode("signatures").alias("signature"))
-    shared = rows.withColumn("size", F.count("*").over(Window.partitionBy("signature"))).where("size > 1").checkpoint()
-    crowded = shared.where(F.col("size") > FREQUENT).groupBy("doc_id").agg(F.count("*").alias("crowds"))
-    leaving = crowded.join(signed.select("doc_id", "spare"), "doc_id").where("crowds <= spare").select("doc_id", F.lit(True).alias("leaves"))
-    leaving = stored(leaving, "leaving")
-    return shared.join(leaving, "doc_id", "left").where(F.col("leaves").isNull() | (F.col("size") <= FREQUENT)).select("signature", "doc_id")
+    shared = rows.withColumns({"size": F.count("*").over(group), "x": F.min("doc_id").over(group)}).where("size > 1").checkpoint()
+    crowded = shared.where(F.col("size") > FREQUENT)
+    crowds = crowded.groupBy("doc_id").agg(F.count("*").alias("crowds"))
+    leaving = stored(crowds.join(signed.select("doc_id", "spare"), "doc_id").where("crowds <= spare").select("doc_id"), "leaving")
+    staying = crowded.join(leaving, "doc_id", "left_anti").withColumn("x", F.min("doc_id").over(group))
+    pairs = shared.where(F.col("size") <= FREQUENT).unionByName(staying).where("x != doc_id")
+    return pairs.select("x", F.col("doc_id").alias("y")).distinct()
 
 
 def _read_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -305,8 +308,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     signed = stored(_sign_documents(docs, width, percent), "signed")
     equal = ["n", "a", "b"]
-    groups = _share_signatures(signed, stored).withColumn("x", F.min("doc_id").over(Window.partitionBy("signature")))
-    found = stored(groups.where("x != doc_id").select("x", F.col("doc_id").alias("y")).distinct(), "found")
+    found = stored(_share_signatures(signed, stored), "found")
     signed = stored(signed.select("doc_id", *equal, (F.size("signatures") > 0).alias("signs")), "identities")
     remove_folder(spark, f"{run}/signed")  # written above, and large
     first = signed.where("n > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
