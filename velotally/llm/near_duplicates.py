@@ -142,7 +142,7 @@ def _share_signatures(signed: DataFrame, stored: Callable[[DataFrame, str], Data
     """
     group = Window.partitionBy("signature")
     rows = signed.select("doc_id", F.explode("signatures").alias("signature"))
-    shared = rows.withColumns({"size": F.count("*").over(group), "x": F.min("doc_id").over(group)}).where("size > 1").checkpoint()
+    shared = stored(rows.withColumns({"size": F.count("*").over(group), "x": F.min("doc_id").over(group)}).where("size > 1"), "shared")
     crowded = shared.where(F.col("size") > FREQUENT)
     crowds = crowded.groupBy("doc_id").agg(F.count("*").alias("crowds"))
     leaving = stored(crowds.join(signed.select("doc_id", "spare"), "doc_id").where("crowds <= spare").select("doc_id"), "leaving")
@@ -255,7 +255,7 @@ def _find_centres(placed: DataFrame, percent: int) -> DataFrame:
     return ranked.join(centres, "hub").withColumn("near", F.col("distance") + F.col("least") <= 0).drop("distance", "least")
 
 
-def _missed_pairs(placed: DataFrame, percent: int) -> DataFrame:
+def _missed_pairs(placed: DataFrame, percent: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """(x, y): pairs of one hub's sets that neither hub nor centre joins and that may be linked.
 
     Such sets deviate from the consensus in common elements. Beyond the first k + 1
@@ -267,10 +267,13 @@ def _missed_pairs(placed: DataFrame, percent: int) -> DataFrame:
     """
     c = F.col
     most = lambda a, b: F.floor((100 - percent) * (a + b) / (100 + percent))
-    places = placed.select("hub", "y", "linked", "near", "n", "plus", "minus", "bits", F.posexplode("prefix").alias("rank", "element"))
     # An element that only one set deviates in, or only sets near the centre, finds no pair.
+    # These are most, so they go before anything but the elements themselves is shuffled.
+    places = placed.select("hub", "y", "near", F.posexplode("prefix").alias("rank", "element"))
     shared = places.groupBy("hub", "element").agg(F.count("*").alias("sets"), F.min("near").alias("all_near")).where("sets > 1 and not all_near")
-    places = places.join(shared.select("hub", "element"), ["hub", "element"], "left_semi")
+    shared = stored(shared.select("hub", "element"), "shared_deviations")
+    places = stored(places.drop("near").join(shared, ["hub", "element"], "left_semi"), "places")
+    places = places.join(placed.drop("prefix", "centre"), ["hub", "y"])
     columns = ["y", "linked", "near", "n", "plus", "minus", "rank", "bits"]
     left, right = (places.select("hub", "element", *[c(name).alias(f"{name}{side}") for name in columns]) for side in (1, 2))
     both_added = (c("rank1") < c("plus1")) & (c("rank2") < c("plus2"))
@@ -318,7 +321,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     stars = stored(_compare(pairs, sets, percent), "stars")
     placed = stored(_find_centres(stored(_place_around_consensus(stars, percent), "placed"), percent), "centred")
     centred = placed.where("near and y != centre").select(F.col("centre").alias("x"), "y")
-    missed = stored(_missed_pairs(placed, percent).withColumn("deviations", F.lit(False)), "missed")
+    missed = stored(_missed_pairs(placed, percent, stored).withColumn("deviations", F.lit(False)), "missed")
     rest = _compare(missed, sets, percent)
     equals = signed.where("signs").join(first, equal).where("first != doc_id").select(F.col("first").alias("x"), F.col("doc_id").alias("y"))
     links = reduce(DataFrame.unionByName, [equals, centred, *[f.where("linked").select("x", "y") for f in (stars, rest)]])
