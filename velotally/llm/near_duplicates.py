@@ -206,7 +206,7 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _place_around_consensus(stars: DataFrame, percent: int) -> DataFrame:
+def _place_around_consensus(stars: DataFrame, percent: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """(hub, y, linked, n, plus, minus, bits, prefix) of the sets, the hub included, of every hub that does not join all.
 
     Deviations are from the consensus, the elements that more than half of the hub's
@@ -214,14 +214,16 @@ def _place_around_consensus(stars: DataFrame, percent: int) -> DataFrame:
     bitmaps of both. `prefix` has the first k + 1 of them, added ones first, each
     kind by value; k is the most in which y can differ from a linked set.
     """
-    partial = stars.where("not linked").select("x").distinct()
-    members = stars.where("added is not null").join(partial, "x", "left_semi")
+    groups = stars.where("added is not null")
+    sizes = groups.groupBy("x").agg((F.count("*") + 1).alias("sets"), F.max("size_x").alias("size_x"), F.min("linked").alias("joins_all"))
+    hubs = stored(sizes.where("not joins_all").drop("joins_all"), "hubs")
+    members = groups.join(hubs.select("x"), "x", "left_semi")
     changes = members.select("x", F.explode("added").alias("element"), F.lit(True).alias("gained")).unionByName(
         members.select("x", F.explode("removed").alias("element"), F.lit(False).alias("gained"))
     )
-    hubs = members.groupBy("x").agg((F.count("*") + 1).alias("sets"), F.max("size_x").alias("size_x"))
     usual = changes.groupBy("x", "element", "gained").agg(F.count("*").alias("times")).join(hubs, "x").where("2 * times > sets")
     usual = usual.groupBy("x").agg(*[F.collect_list(F.when(F.col("gained") == kind, F.col("element"))).alias(name) for name, kind in (("gains", True), ("losses", False))])
+    usual = stored(usual, "usual")
     nothing = F.array().cast("array<bigint>")
     own = hubs.select("x", F.col("x").alias("y"), F.lit(True).alias("linked"), F.col("size_x").alias("n"), nothing.alias("added"), nothing.alias("removed"))
     everyone = members.select(*own.columns).unionByName(own).join(usual, "x", "left")
@@ -243,7 +245,7 @@ def _place_around_consensus(stars: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _find_centres(placed: DataFrame, percent: int) -> DataFrame:
+def _find_centres(placed: DataFrame, percent: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """`placed` with `centre`, the hub's set that is closest to the consensus for its size, and whether y is `near` it.
 
     The distances of two sets from the consensus bound their own. Where that bound
@@ -251,7 +253,7 @@ def _find_centres(placed: DataFrame, percent: int) -> DataFrame:
     """
     distance = (100 + percent) * (F.col("plus") + F.col("minus")) - (100 - percent) * F.col("n")
     ranked = placed.withColumn("distance", distance)
-    centres = ranked.groupBy("hub").agg(F.min("distance").alias("least"), F.min_by("y", "distance").alias("centre"))
+    centres = stored(ranked.groupBy("hub").agg(F.min("distance").alias("least"), F.min_by("y", "distance").alias("centre")), "centres")
     return ranked.join(centres, "hub").withColumn("near", F.col("distance") + F.col("least") <= 0).drop("distance", "least")
 
 
@@ -319,7 +321,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
     sets = stored(_read_sets(docs, wanted, width), "sets")
     stars = stored(_compare(pairs, sets, percent), "stars")
-    placed = stored(_find_centres(stored(_place_around_consensus(stars, percent), "placed"), percent), "centred")
+    placed = stored(_find_centres(stored(_place_around_consensus(stars, percent, stored), "placed"), percent, stored), "centred")
     centred = placed.where("near and y != centre").select(F.col("centre").alias("x"), "y")
     missed = stored(_missed_pairs(placed, percent, stored).withColumn("deviations", F.lit(False)), "missed")
     rest = _compare(missed, sets, percent)
