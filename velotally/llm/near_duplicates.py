@@ -36,6 +36,8 @@ from velotally.workspace import new_run_folder
 
 #: Bits of a bitmap; sets of one task remembered to skip equal ones; group size from which sets may leave.
 BITS, IDENTITIES, FREQUENT = 192, 1_000_000, 8
+#: Rows of 64 bits, at most, in the table of ids that is broadcast (a few megabytes).
+ID_ROWS = 1 << 18
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -151,6 +153,18 @@ def _share_signatures(signed: DataFrame, stored: Callable[[DataFrame, str], Data
     return pairs.select("x", F.col("doc_id").alias("y")).distinct()
 
 
+def _probably_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`docs` (doc_id, text) without most of those that `wanted` (id) lacks; all that it has stay.
+
+    Ids hash to the bits of a table of at most ID_ROWS rows, whatever their number.
+    The more ids there are, the more other documents stay.
+    """
+    spread = lambda c: F.pmod(F.xxhash64(c), F.lit(64 * ID_ROWS))
+    bits = wanted.select(spread("id").alias("at")).groupBy(F.expr("at div 64").alias("row")).agg(F.expr("bit_or(shiftleft(1L, int(at % 64)))").alias("held"))
+    placed = docs.withColumn("at", spread("doc_id")).withColumn("row", F.expr("at div 64"))
+    return placed.join(F.broadcast(bits), "row").where("getbit(held, int(at % 64)) = 1").select("doc_id", "text")
+
+
 def _read_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """(id, elements) of the documents in `wanted` (id), elements packed as bytes."""
 
@@ -160,7 +174,8 @@ def _read_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 part = b.iloc[i : i + 1000]
                 yield pd.DataFrame({"id": part["doc_id"].to_numpy(), "elements": [s.tobytes() for s in shingle_sets(list(part["text"]), width)]})
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(wanted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    texts = _probably_in(docs.select("doc_id", F.col("text").cast("binary").alias("text")), wanted)
+    texts = texts.join(wanted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     return texts.mapInPandas(read, "id long, elements binary")
 
 
@@ -319,7 +334,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     first = signed.where("n > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
     pairs = stored(found.join(found.groupBy("x").agg((F.count("*") > 1).alias("deviations")), "x"), "pairs")
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-    sets = stored(_read_sets(docs, wanted, width), "sets")
+    sets = stored(_read_sets(docs, stored(wanted, "wanted"), width), "sets")
     stars = stored(_compare(pairs, sets, percent), "stars")
     placed = stored(_find_centres(stored(_place_around_consensus(stars, percent, stored), "placed"), percent, stored), "centred")
     centred = placed.where("near and y != centre").select(F.col("centre").alias("x"), "y")
