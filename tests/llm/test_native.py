@@ -110,3 +110,10 @@ def test_order_and_offset_do_not_matter_within_reach(spark):
     for i, (_, gap) in enumerate(p for p in places for _ in range(2)):
         assert ("key40" in got[i]) == (gap <= secrets.SCOPE), (i, gap)
     assert "endpoint" in got[len(texts) - 1]
+
+
+def test_redaction_keeps_columns_with_clashing_names(spark):
+    # The password is made up for the test.
+    row = (1, "password=abcdef123 end", "spans", "text copy", "row")
+    docs = spark.createDataFrame([row], "doc_id long, text string, secret_spans string, __text string, row string")
+    assert [tuple(r) for r in secrets.redact(docs).collect()] == [(1, "[SECRET] end", *row[2:])]

@@ -106,7 +106,7 @@ def redact(docs: DataFrame, text_col: str = "text", instead: str = "[SECRET]") -
 
     Overlapping spans are replaced together, once. Null texts stay null.
     """
-    found = find_secrets(docs.withColumn("__text", F.col(text_col)), "__text")
+    found = find_secrets(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
     # Of spans sorted by start, those that begin after all earlier ones have ended open a new gap.
     merged = F.aggregate(
         "secret_spans",
@@ -115,9 +115,10 @@ def redact(docs: DataFrame, text_col: str = "text", instead: str = "[SECRET]") -
             F.greatest(acc["at"], s["end"]).alias("at"),
             F.when(
                 (s["start"] >= acc["at"]),
-                F.concat(acc["parts"], F.array(F.substring("__text", acc["at"] + 1, s["start"] - acc["at"]), F.lit(instead))),
+                F.concat(acc["parts"], F.array(F.substring("text", acc["at"] + 1, s["start"] - acc["at"]), F.lit(instead))),
             ).otherwise(acc["parts"]).alias("parts"),
         ),
-        lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring("__text", acc["at"] + 1, F.char_length("__text"))),
+        lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring("text", acc["at"] + 1, F.char_length("text"))),
     )
-    return found.withColumn(text_col, F.when(F.size("secret_spans") > 0, merged).otherwise(F.col("__text"))).select(*docs.columns)
+    text = F.when(F.size("secret_spans") > 0, merged).otherwise(F.col("text"))
+    return found.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
