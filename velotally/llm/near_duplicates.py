@@ -165,20 +165,6 @@ def _probably_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(bits), "row").where("getbit(held, int(at % 64)) = 1").select("doc_id", "text")
 
 
-def _read_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(id, elements) of the documents in `wanted` (id), elements packed as bytes."""
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for i in range(0, len(b), 1000):
-                part = b.iloc[i : i + 1000]
-                yield pd.DataFrame({"id": part["doc_id"].to_numpy(), "elements": [s.tobytes() for s in shingle_sets(list(part["text"]), width)]})
-
-    texts = _probably_in(docs.select("doc_id", F.col("text").cast("binary").alias("text")), wanted)
-    texts = texts.join(wanted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    return texts.mapInPandas(read, "id long, elements binary")
-
-
 def bitmap(elements: np.ndarray) -> list[int]:
     """BITS bits, each set if an element falls on it, as signed 64-bit numbers.
 
@@ -189,18 +175,21 @@ def bitmap(elements: np.ndarray) -> list[int]:
     return np.packbits(bits).view(np.int64).tolist()
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _compare(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(x, y, linked, size_x, n, added, removed) for `pairs` (x, y, deviations).
 
     `n` is the size of y, `added` what it adds to x and `removed` what it lacks,
-    both sorted; they are null where `deviations` is false.
+    both sorted; they are null where `deviations` is false. Texts travel to their
+    pairs, as they are half as large as their sets of hashes.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        for b in (batch.iloc[i : i + 500] for batch in batches for i in range(0, len(batch), 500)):
+            hubs = b.drop_duplicates("x")
+            firsts = dict(zip(hubs["x"], shingle_sets(list(hubs["p"]), width), strict=True))
             rows = []
-            for r in b.itertuples():
-                p, q = np.frombuffer(r.p, np.uint64), np.frombuffer(r.q, np.uint64)
+            for r, q in zip(b.itertuples(), shingle_sets(list(b["q"]), width), strict=True):
+                p = firsts[r.x]
                 where = np.searchsorted(p, q)
                 shared = (where < len(p)) & (p[np.minimum(where, len(p) - 1)] == q)
                 common = int(shared.sum())
@@ -213,8 +202,8 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 rows.append((r.x, r.y, linked, len(p), len(q), added, removed))
             yield pd.DataFrame(rows, columns=["x", "y", "linked", "size_x", "n", "added", "removed"])
 
-    second = sets.select(F.col("id").alias("y"), F.col("elements").alias("q"))
-    first = sets.select(F.col("id").alias("x"), F.col("elements").alias("p")).join(pairs.select("x").distinct(), "x", "left_semi")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    second, first = (_probably_in(texts, pairs.select(F.col(side).alias("id"))).toDF(side, text) for side, text in (("y", "q"), ("x", "p")))
     full = pairs.join(second, "y").join(first, "x")
     return full.select("x", "y", "deviations", "p", "q").mapInPandas(
         compare, "x long, y long, linked boolean, size_x long, n long, added array<bigint>, removed array<bigint>"
@@ -333,13 +322,11 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     remove_folder(spark, f"{run}/signed")  # written above, and large
     first = signed.where("n > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
     pairs = stored(found.join(found.groupBy("x").agg((F.count("*") > 1).alias("deviations")), "x"), "pairs")
-    wanted = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-    sets = stored(_read_sets(docs, stored(wanted, "wanted"), width), "sets")
-    stars = stored(_compare(pairs, sets, percent), "stars")
+    stars = stored(_compare(pairs, docs, width, percent), "stars")
     placed = stored(_find_centres(stored(_place_around_consensus(stars, percent, stored), "placed"), percent, stored), "centred")
     centred = placed.where("near and y != centre").select(F.col("centre").alias("x"), "y")
     missed = stored(_missed_pairs(placed, percent, stored).withColumn("deviations", F.lit(False)), "missed")
-    rest = _compare(missed, sets, percent)
+    rest = _compare(missed, docs, width, percent)
     equals = signed.where("signs").join(first, equal).where("first != doc_id").select(F.col("first").alias("x"), F.col("doc_id").alias("y"))
     links = reduce(DataFrame.unionByName, [equals, centred, *[f.where("linked").select("x", "y") for f in (stars, rest)]])
     components = connected_components(links.toDF("a", "b"))
