@@ -93,6 +93,22 @@ def test_archives_convert_and_read_back(spark, tmp_path):
     assert {k: ids[r["refers_to_id"]] for k, r in back.items() if r["record_type"] == "revisit"} == {1: 8, 4: 8, 7: 9}
 
 
+def test_records_without_http_head_keep_content_and_type(spark, tmp_path):
+    # Made-up DNS answers; one holds a blank line, and two large ones are equal.
+    answers = {"dns:a.example": b"20200102030405\na.example. 60 IN A 192.0.2.1\r\n\r\nend", "dns:b.example": b"", "dns:c.example": b"c" * 1000, "dns:d.example": b"c" * 1000}
+    data = arc_file(1, [])
+    for url, content in answers.items():
+        data += b"\n%s 192.0.2.1 20200102030405 text/dns %d\n" % (url.encode(), len(content)) + content
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "dns.arc").write_bytes(data)
+    records = archives.read_arc(spark, str(tmp_path / "arc"))
+    assert {r["url"]: bytes(r["payload"]) for r in records.collect()} == answers
+    archives.write_warc(records, archives.find_revisits(records, "url", 1000), "url", str(tmp_path / "warc"))
+    back = archives.read_warc(spark, str(tmp_path / "warc")).collect()
+    assert {r["url"]: (r["payload_digest"], r["content_type"], r["head"]) for r in back} == {u: (hashlib.sha1(c).hexdigest(), "text/dns", None) for u, c in answers.items()}
+    assert [r["record_type"] for r in sorted(back, key=lambda r: r["url"])] == ["resource", "resource", "revisit", "resource"]
+
+
 def test_damaged_archives_are_refused():
     good = arc_file(1, [(1, b"abc")])
     for bad in (good[:-1], b"http://a 1 2 3 4\nabcd", good.replace(b" text/html ", b" ")):

@@ -28,6 +28,7 @@ ARC_FIELDS = {
 END_OF_RECORD = "\r\n\r\n"
 HTTP_SPLIT = b"\r\n\r\n"
 RECORDS = "url string, ip string, date string, mime string, head string, payload binary, payload_bytes long, payload_digest string"
+HTTP_RESPONSE = "application/http; msgtype=response"
 WARC_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
@@ -59,6 +60,12 @@ def parse_arc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             yield dict(zip(fields, values, strict=True)), content
 
 
+def split_http(content: bytes) -> tuple[str, bytes]:
+    """The head, without the blank line that ends it, and the payload."""
+    head, _, payload = content.partition(HTTP_SPLIT)
+    return head.decode("utf-8", "replace"), payload
+
+
 def _unpacked(data: bytes) -> bytes:
     return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
 
@@ -66,7 +73,8 @@ def _unpacked(data: bytes) -> bytes:
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """The records (RECORDS) of all ARC files under `path`, plain or gzipped.
 
-    Content is split into HTTP head and payload. A file is read by one task, so
+    The content of an HTTP response is split into head and payload. Any other, such
+    as a DNS answer, is all payload, and its head is null. A file is read by one task, so
     files should stay at the usual few hundred megabytes. No files, no rows.
     """
 
@@ -75,9 +83,9 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
             for data in b["content"]:
                 rows, size = [], 0
                 for fields, content in parse_arc(_unpacked(data)):
-                    head, _, payload = content.partition(HTTP_SPLIT)
+                    head, payload = split_http(content) if content.startswith(b"HTTP/") else (None, content)
                     rows.append((
-                        fields["url"], fields["ip"], fields["date"], fields["mime"], head.decode("utf-8", "replace"),
+                        fields["url"], fields["ip"], fields["date"], fields["mime"], head,
                         payload, len(payload), "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(),
                     ))
                     size += len(payload)
@@ -115,16 +123,17 @@ def write_warc(records: DataFrame, revisits: DataFrame, key: str, path: str) ->
     """Write RECORDS with a `key` as gzipped WARC 1.1 files in the new folder `path`.
 
     A revisit keeps its HTTP head and the digest and size of its payload, not the
-    payload. The date 20200102030405 becomes 2020-01-02T03:04:05Z.
+    payload. Records without an HTTP head become resources of their own content type.
+    The date 20200102030405 becomes 2020-01-02T03:04:05Z.
     """
     linked = records.join(revisits, key, "left")
-    new = F.col("refers_to").isNull()
+    new, http = F.col("refers_to").isNull(), F.col("head").isNotNull()
     part = lambda at, size: F.substring("date", at, size)
     date = F.concat(F.concat_ws("-", part(1, 4), part(5, 2), part(7, 2)), F.lit("T"), F.concat_ws(":", part(9, 2), part(11, 2), part(13, 2)), F.lit("Z"))
-    block = F.concat(F.col("head"), F.lit(END_OF_RECORD), F.when(new, F.col("payload").cast("string")).otherwise(""))
+    block = F.concat(F.when(http, F.concat("head", F.lit(END_OF_RECORD))).otherwise(""), F.when(new, F.col("payload").cast("string")).otherwise(""))
     fields = [
         F.lit("WARC/1.1"),
-        F.concat(F.lit("WARC-Type: "), F.when(new, "response").otherwise("revisit")),
+        F.concat(F.lit("WARC-Type: "), F.when(~new, "revisit").when(http, "response").otherwise("resource")),
         F.concat(F.lit("WARC-Record-ID: "), record_id(F.col(key))),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
         F.concat(F.lit("WARC-IP-Address: "), F.col("ip")),
@@ -133,7 +142,7 @@ def write_warc(records: DataFrame, revisits: DataFrame, key: str, path: str) ->
         F.concat(F.lit("WARC-Identified-Payload-Type: "), F.col("mime")),
         F.when(~new, F.concat(F.lit(f"WARC-Profile: {WARC_PROFILE}\r\nWARC-Refers-To: "), record_id(F.col("refers_to")))),
         F.concat(F.lit("X-Payload-Length: "), F.col("payload_bytes")),
-        F.lit("Content-Type: application/http; msgtype=response"),
+        F.concat(F.lit("Content-Type: "), F.when(http, HTTP_RESPONSE).otherwise(F.col("mime"))),
         F.concat(F.lit("Content-Length: "), F.octet_length("block")),
     ]
     value = F.concat(F.concat_ws("\r\n", *fields), F.lit(END_OF_RECORD), F.col("block"))
@@ -157,14 +166,14 @@ def parse_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         at += len(HTTP_SPLIT)
 
 
-WARC_RECORDS = "record_id string, record_type string, refers_to_id string, url string, date string, head string, payload_bytes long, payload_digest string"
+WARC_RECORDS = "record_id string, record_type string, refers_to_id string, url string, date string, content_type string, head string, payload_bytes long, payload_digest string"
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records (WARC_RECORDS) of all WARC files under `path`.
 
-    The digest of a response is computed from the payload that was read and must
-    be the declared one; a revisit has the declared one. Both are lower-case hex.
+    The digest of a response or resource is computed from the payload that was read
+    and must be the declared one; a revisit has the declared one. All are lower-case hex.
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,13 +181,13 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
             for data in b["content"]:
                 rows = []
                 for f, block in parse_warc(_unpacked(data)):
-                    head, _, payload = block.partition(HTTP_SPLIT)
+                    head, payload = split_http(block) if f["content-type"] == HTTP_RESPONSE else (None, block)
                     declared = base64.b32decode(f["warc-payload-digest"].removeprefix("sha1:")).hex()
-                    if f["warc-type"] == "response" and (hashlib.sha1(payload).hexdigest(), len(payload)) != (declared, int(f["x-payload-length"])):
+                    if f["warc-type"] != "revisit" and (hashlib.sha1(payload).hexdigest(), len(payload)) != (declared, int(f["x-payload-length"])):
                         raise ValueError(f"payload of {f['warc-record-id']} is damaged")
                     rows.append((
                         f["warc-record-id"], f["warc-type"], f.get("warc-refers-to"), f.get("warc-target-uri"), f["warc-date"],
-                        head.decode("utf-8", "replace"), int(f["x-payload-length"]), declared,
+                        f["content-type"], head, int(f["x-payload-length"]), declared,
                     ))
                 yield pd.DataFrame(rows, columns=names)
 
