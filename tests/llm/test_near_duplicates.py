@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from velotally.llm.components import connected_components
-from velotally.llm.near_duplicates import PartEnum, group_near_duplicates
+from velotally.llm.near_duplicates import PartEnum, _share_signatures, _without_far_pairs, group_near_duplicates, least_difference, sketch
 
 
 def brute_force(texts, width, percent):
@@ -66,6 +66,27 @@ def test_similar_sets_share_a_signature(percent):
                 assert np.intersect1d(scheme.signatures(one)[0], scheme.signatures(other)[0]).size > min(scheme.signatures(one)[1], scheme.signatures(other)[1])
 
 
+def test_sketches_bound_the_difference_and_tell_unrelated_sets_apart():
+    rng, scheme = np.random.default_rng(4), PartEnum(80)
+    draw = lambda n: rng.integers(0, 2**63, n).astype(np.uint64)
+    for size in (0, 1, 7, 8, 9, 60, 500, 4000):
+        one = draw(size)
+        for more in (0, 1, 5, size // 4, 3 * size):
+            other = np.append(one[more // 2 :], draw(more))
+            assert least_difference(sketch(one), sketch(other)) <= len(np.setxor1d(one, other))
+        if size >= 60:
+            assert least_difference(sketch(one), sketch(draw(size))) > scheme.differences(size, size)
+
+
+def test_texts_with_a_common_passage_are_not_compared(spark):
+    sets = [np.random.default_rng(i).integers(0, 2**63, 300).astype(np.uint64) for i in range(5)]
+    sets[4] = np.append(sets[3][:-1], sets[0][0])
+    rows = [(i, len(s), 0, [1, 2 + i // 3], bytearray(sketch(s))) for i, s in enumerate(sets)]
+    signed = spark.createDataFrame(rows, "doc_id long, n long, spare int, signatures array<bigint>, sketch binary")
+    pairs = _without_far_pairs(_share_signatures(signed, lambda frame, name: frame), signed, 80)
+    assert [tuple(r) for r in pairs.collect()] == [(3, 4, False)]
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 40)] + [(70, 71), (71, 72), (72, 70), (70, 71), (80, 80)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -7,9 +7,10 @@ holds at most one difference, and leaving out the part it falls in, the rest is
 equal in both sets. So each set enumerates its partitions' subsets without one
 part, and similar sets always share one such signature.
 
-No step emits all pairs of a group. Equal sets are linked by their hashes. The
-sets that share a signature are compared with the first of them, their hub. From
-the differences follows what most sets of the group hold, the consensus. Two sets
+Equal sets are linked by their hashes. A signature that only a few sets share gives
+all their pairs; most of these merely have a passage in common, which sketches of the
+sets show before any text is fetched. No step emits all pairs of a larger group: its
+sets are compared with the first of them, their hub. From the differences follows what most sets of the group hold, the consensus. Two sets
 that differ from it in no common element are linked only if both are close to it,
 and then the closest set of all is linked with both. Other pairs are compared if
 neither joins them already and a prefix filter over their deviations from the
@@ -34,7 +35,7 @@ from pyspark.sql.window import Window
 from velotally.llm.components import connected_components
 from velotally.workspace import new_run_folder
 
-#: Bits of a bitmap; sets of one task remembered to skip equal ones; group size from which sets may leave.
+#: Bits of a bitmap; sets of one task remembered to skip equal ones; the largest group that gives all its pairs.
 BITS, IDENTITIES, FREQUENT = 192, 1_000_000, 8
 #: Rows of 64 bits, at most, in the table of ids that is broadcast (a few megabytes).
 ID_ROWS = 1 << 18
@@ -111,8 +112,23 @@ class PartEnum:
         return mix(rest + mix(name))[filled], max(spare, 0)
 
 
+def sketch(elements: np.ndarray) -> bytes:
+    """A bit for every element or a little more, set if an odd number of elements falls on it."""
+    bits = max(8, 1 << (len(elements) - 1).bit_length()) if len(elements) else 8
+    return np.packbits(np.bincount((mix(elements, 3) % np.uint64(bits)).astype(np.int64), minlength=bits) % 2 == 1).tobytes()
+
+
+def least_difference(p: bytes, q: bytes) -> int:
+    """A number of elements in which the sets of two sketches differ at least.
+
+    An element that only one set holds changes one bit. The longer sketch is folded to the length of the other.
+    """
+    short, long = sorted((np.frombuffer(p, np.uint8), np.frombuffer(q, np.uint8)), key=len)
+    return int(np.unpackbits(np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short).sum())
+
+
 def _sign_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, n, a, b, spare, signatures): set size, 128 bits that identify the set, and its signatures.
+    """(doc_id, n, a, b, spare, signatures, sketch): set size, 128 bits that identify the set, its signatures and sketch.
 
     Of equal sets that one task reads, the first alone signs.
     """
@@ -124,23 +140,25 @@ def _sign_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 part, rows = batch.iloc[i : i + 1000], []
                 for doc, own in zip(part["doc_id"], shingle_sets(list(part["text"]), width), strict=True):
                     name = tuple(int(mix(own, seed).sum(dtype=np.uint64).view(np.int64)) for seed in (7, 11))
-                    rows.append((doc, len(own), *name, *(([], 0) if name in seen else scheme.signatures(own))))
+                    rows.append((doc, len(own), *name, *(([], 0, b"") if name in seen else (*scheme.signatures(own), sketch(own)))))
                     if len(seen) >= IDENTITIES:
                         seen.clear()
                     seen.add(name)
-                yield pd.DataFrame(rows, columns=["doc_id", "n", "a", "b", "signatures", "spare"])
+                yield pd.DataFrame(rows, columns=["doc_id", "n", "a", "b", "signatures", "spare", "sketch"])
 
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
-        sign, "doc_id long, n long, a long, b long, signatures array<bigint>, spare int"
+        sign, "doc_id long, n long, a long, b long, signatures array<bigint>, spare int, sketch binary"
     )
 
 
 def _share_signatures(signed: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """(x, y): every set y that shares a signature with others, and the first of these, its hub.
+    """(x, y, deviations): the pairs to compare of sets that share a signature.
 
-    Common passages put unrelated sets together. A set leaves the groups of more
-    than FREQUENT sets if they are no more than it can spare; sets that truly have
-    many copies cannot spare theirs and stay. Small groups are done in one pass.
+    Groups of at most FREQUENT sets give all their pairs. Common passages put
+    unrelated sets together in larger ones. A set leaves these if they are no more
+    than it can spare; sets that truly have many copies cannot spare theirs and stay.
+    Each is paired with the first of its group, the hub x. `deviations` tells that
+    x is the hub of several sets, whose own pairs are still to be found.
     """
     group = Window.partitionBy("signature")
     rows = signed.select("doc_id", F.explode("signatures").alias("signature"))
@@ -149,8 +167,25 @@ def _share_signatures(signed: DataFrame, stored: Callable[[DataFrame, str], Data
     crowds = crowded.groupBy("doc_id").agg(F.count("*").alias("crowds"))
     leaving = stored(crowds.join(signed.select("doc_id", "spare"), "doc_id").where("crowds <= spare").select("doc_id"), "leaving")
     staying = crowded.join(leaving, "doc_id", "left_anti").withColumn("x", F.min("doc_id").over(group))
-    pairs = shared.where(F.col("size") <= FREQUENT).unionByName(staying).where("x != doc_id")
-    return pairs.select("x", F.col("doc_id").alias("y")).distinct()
+    stars = staying.where("x != doc_id").select("x", F.col("doc_id").alias("y")).distinct()
+    stars = stars.withColumn("deviations", F.count("*").over(Window.partitionBy("x")) > 1)
+    few = shared.where(F.col("size") <= FREQUENT).groupBy("signature").agg(F.collect_list("doc_id").alias("sets"))
+    pairs = few.select("sets", F.explode("sets").alias("x")).select("x", F.explode("sets").alias("y")).where("x < y")
+    return pairs.withColumn("deviations", F.lit(False)).unionByName(stars).groupBy("x", "y").agg(F.max("deviations").alias("deviations"))
+
+
+def _without_far_pairs(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """`pairs` (x, y, deviations) without those that sizes or sketches show to be unlinked; all with deviations stay."""
+
+    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scheme = PartEnum(percent)
+        for b in batches:
+            sets = zip(b["deviations"], b["n1"], b["n2"], b["sketch1"], b["sketch2"], strict=True)
+            yield b.loc[[d or least_difference(p, q) <= scheme.differences(m, n) for d, m, n, p, q in sets], ["x", "y", "deviations"]]
+
+    first, second = (signed.select(F.col("doc_id").alias(side), F.col("n").alias(f"n{i}"), F.col("sketch").alias(f"sketch{i}")) for i, side in ((1, "x"), (2, "y")))
+    sizes = f"deviations or (100 * n1 >= {percent} * n2 and 100 * n2 >= {percent} * n1)"
+    return pairs.join(first, "x").join(second, "y").where(sizes).mapInPandas(near, "x long, y long, deviations boolean")
 
 
 def _probably_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -317,11 +352,10 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     signed = stored(_sign_documents(docs, width, percent), "signed")
     equal = ["n", "a", "b"]
-    found = stored(_share_signatures(signed, stored), "found")
+    pairs = stored(_without_far_pairs(_share_signatures(signed, stored), signed.where(F.size("signatures") > 0), percent), "pairs")
     signed = stored(signed.select("doc_id", *equal, (F.size("signatures") > 0).alias("signs")), "identities")
     remove_folder(spark, f"{run}/signed")  # written above, and large
     first = signed.where("n > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
-    pairs = stored(found.join(found.groupBy("x").agg((F.count("*") > 1).alias("deviations")), "x"), "pairs")
     stars = stored(_compare(pairs, docs, width, percent), "stars")
     placed = stored(_find_centres(stored(_place_around_consensus(stars, percent, stored), "placed"), percent, stored), "centred")
     centred = placed.where("near and y != centre").select(F.col("centre").alias("x"), "y")
