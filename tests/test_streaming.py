@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import make_lines
 from velotally.plans import observations, specs
 from velotally.plans.lines import line_report
-from velotally.streaming.reports import read_quarantine, read_result, start_line_reports, start_observation_report
+from velotally.streaming.reports import STATE_PARTITIONS, read_quarantine, read_result, start_line_reports, start_observation_report
 from velotally.streaming.upsert import read_target, start_upsert
 
 TRIGGER = {"availableNow": True}
@@ -63,6 +63,19 @@ def test_stream_all_reports_matches_batch(spark, tmp_path):
         )
 
 
+def test_report_state_has_few_partitions_and_the_session_keeps_its_own(spark, tmp_path):
+    name, own = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(name, "40")
+    try:
+        lines, queries = make_lines(spark, LINES_A, "f/a.csv"), []
+        start = lambda s: queries.extend(start_line_reports(s, [specs.TOTAL_BY_HOUR], *(str(tmp_path / n) for n in "rqc"), TRIGGER)) or queries
+        run_twice(spark, tmp_path, [lines], lines.schema, start)
+        assert queries[0].lastProgress["stateOperators"][0]["numShufflePartitions"] == STATE_PARTITIONS
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, own)
+
+
 OBS_SCHEMA = (
     "feed_id bigint, ts timestamp_ntz, cnt int, t1 double, t2 double, hum double, wind_speed double, "
     "weather_code double, is_holiday double, is_weekend double, season double, loaded_at timestamp_ntz"

@@ -10,14 +10,15 @@ quarantine through Spark's exactly-once file sink.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velotally.operators.aggregate import mean_from
-from velotally.operators.lines import repeat_unnumbered
+from velotally.operators.lines import repeat_unnumbered, rows_where
 from velotally.plans import specs
 from velotally.plans.lines import (
     QUARANTINE_COLUMNS,
@@ -35,6 +36,25 @@ def _trigger_options(writer, trigger: dict | None):
 
 RESULT = "batch-"
 
+#: Partitions, at most, of the state and results of a report stream. They hold some thousand
+#: groups however much arrives, and each partition costs several files in every micro-batch.
+STATE_PARTITIONS = 8
+
+
+@contextmanager
+def few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside get at most STATE_PARTITIONS; the session's own setting is back afterwards.
+
+    A stream copies the session's settings when it starts, and one that resumes keeps the number of its checkpoint.
+    """
+    name = "spark.sql.shuffle.partitions"
+    own = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(own), STATE_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, own)
+
 
 def _children(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder; none when it does not exist."""
@@ -122,16 +142,17 @@ def start_line_reports(
             return stage_union(batch, report_specs)
 
     publish = append_result(result_dir)
-    reports = _trigger_options(
+    writer = _trigger_options(
         sums.writeStream.outputMode("complete")
         .foreachBatch(lambda batch, batch_id: publish(shape(batch), batch_id))
         .option("checkpointLocation", f"{checkpoint_dir}/reports"),
         trigger,
-    ).start()
-    rejected = parse_data_lines(lines_stream, report_specs).filter(F.col("reports").isNotNull())
+    )
+    with few_state_partitions(lines_stream.sparkSession):
+        reports = writer.start()
+    rejected = rows_where(parse_data_lines(lines_stream, report_specs), F.col("reports").isNotNull(), QUARANTINE_COLUMNS)
     quarantine = _trigger_options(
-        rejected.select(*QUARANTINE_COLUMNS)
-        .writeStream.format("parquet")
+        rejected.writeStream.format("parquet")
         .option("path", quarantine_dir)
         .option("checkpointLocation", f"{checkpoint_dir}/quarantine"),
         trigger,
@@ -163,9 +184,11 @@ def start_observation_report(
     else:
         value = mean_from(F.col("total_cnt"), F.col("rows")).alias("avg_cnt")
     publish = append_result(result_dir)
-    return _trigger_options(
+    writer = _trigger_options(
         sums.writeStream.outputMode("complete")
         .foreachBatch(lambda batch, batch_id: publish(batch.select(*spec.keys, value), batch_id))
         .option("checkpointLocation", checkpoint_dir),
         trigger,
-    ).start()
+    )
+    with few_state_partitions(obs_stream.sparkSession):
+        return writer.start()
