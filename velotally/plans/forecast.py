@@ -22,9 +22,13 @@ def _finite(value: Column) -> Column:
 
 
 def _factor(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Actual over expected count per ``keys``, drawn towards 1 where little is expected."""
-    prior = PRIOR_ROWS * F.avg("expected")
-    return rows.groupBy(*keys).agg(((F.sum("cnt") + prior) / (F.sum("expected") + prior)).alias(name))
+    """Actual over expected count per ``keys``, drawn towards 1 where little is expected.
+
+    Decimals add up to the same sum in any order, so equal training rows give equal factors.
+    """
+    expected = F.sum(F.col("expected").cast("decimal(28,9)")).cast("double")
+    prior = PRIOR_ROWS * expected / F.count("expected")
+    return rows.groupBy(*keys).agg(((F.sum("cnt") + prior) / (expected + prior)).alias(name))
 
 
 def _apply(rows: DataFrame, keys: list[str]) -> DataFrame:
