@@ -49,8 +49,9 @@ def exported_hours(lines: DataFrame, exports: DataFrame) -> DataFrame:
     """One row per feed and hour of the export lines, from the latest export that holds it.
 
     Of files exported at the same time the greatest name wins, then the last line.
+    Rows are dealt out by key before they are sorted, so no task sorts a whole split.
     """
-    versions = dated_hours(lines, exports).withColumn("_version", F.struct("exported_at", "file_name", "line_no"))
+    versions = dated_hours(lines, exports).withColumn("_version", F.struct("exported_at", "file_name", "line_no")).repartition(*OBSERVATION_KEY)
     return latest_rows(versions, order_by="_version").drop("_version")
 
 
