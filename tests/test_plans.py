@@ -92,3 +92,10 @@ def test_each_line_is_split_once(spark, sf001):
     for df in (readable, q.quarantine(spark, sf001)):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert text.count("split(rtrim(line") == 1, text
+
+
+@pytest.mark.parametrize(("name", "keys", "gathers"), [("dedup_lines", "feed_id", "HashAggregate"), ("resolved_citywide_hours", "feed_id", "Sort [feed_id")])
+def test_rows_are_dealt_out_before_they_are_gathered(spark, sf001, name, keys, gathers):
+    above, below = plan_text(getattr(q, name)(spark, sf001)).split(f"Exchange hashpartitioning({keys}", 1)
+    assert gathers in above
+    assert gathers not in below

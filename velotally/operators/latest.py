@@ -37,7 +37,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``(file_name, line_no)`` of a line table.
 
     Rows that share file and line number are identical, so a distinct over
-    all four columns keeps exactly one of each (a hash aggregate, partial in
-    the map tasks).  Equal text in different files stays.
+    all four columns keeps exactly one of each.  Equal text in different files stays.
+    Rows are dealt out first: few are copies, so gathering them before the shuffle
+    would hold whole splits in memory and drop next to nothing.
     """
-    return lines.select("feed_id", "file_name", "line_no", "line").distinct()
+    columns = ["feed_id", "file_name", "line_no", "line"]
+    return lines.select(*columns).repartition(*columns).distinct()
