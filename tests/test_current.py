@@ -61,3 +61,16 @@ def test_forecast_uses_the_season(spark):
     ]
     errors = forecast.squared_errors(forecast.forecast_hours(current.split_latest_fifth(spark.createDataFrame(rows, columns)))).first()
     assert errors.forecast_error < errors.mean_error / 100
+
+
+def test_forecast_rows_are_shuffled_only_for_the_factors_of_their_feed(spark):
+    columns = "feed_id bigint, ts timestamp_ntz, cnt int, t1 double, weather_code double, is_holiday double, is_weekend double, season double"
+    rows = [(1 + h % 2, datetime(2021, 1, 4) + timedelta(hours=h), h % 24, 1.0 * (h % 9), 1.0, 0.0, 0.0, 1.0) for h in range(96)]
+    own = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more rows than fit into memory
+    try:
+        found = forecast.forecast_hours(current.split_latest_fifth(spark.createDataFrame(rows, columns)))
+        shuffled = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "SortMergeJoin" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", own)
+    assert shuffled and all("feed_id" in line for line in shuffled)

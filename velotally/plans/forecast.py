@@ -2,7 +2,8 @@
 
 A forecast is the feed's mean count times factors for the time of the week and
 the weather.  All factors are ratios of sums over the training rows, so learning
-is a few aggregations whose results are small.
+is a few aggregations whose results are small.  The rows are written once and read
+for each of them; only the factors travel, except for those of single feeds.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velotally.workspace import new_run_folder
+
 # Rows' worth of the pooled pattern that a feed's own pattern has to outweigh.
 PRIOR_ROWS = 10
 
@@ -36,6 +39,8 @@ def _apply(rows: DataFrame, keys: list[str]) -> DataFrame:
     factor = _factor(rows.where("not held_out and expected > 0"), keys, "_factor")
     same = F.lit(True)
     renamed = factor.select("_factor", *[F.col(k).alias(f"_{k}") for k in keys])
+    if "feed_id" not in keys:  # codes, flags and steps are few, however many rows there are
+        renamed = F.broadcast(renamed)
     for k in keys:
         same = same & rows[k].eqNullSafe(renamed[f"_{k}"])
     joined = rows.join(renamed, same, "left")
@@ -47,7 +52,7 @@ def forecast_hours(split: DataFrame) -> DataFrame:
 
     ``feed_mean`` is the feed's mean training count (of all training rows for a
     feed without any), the forecast to beat.  Missing or unreadable weather and
-    flags are values of their own.
+    flags are values of their own.  Needs a shared checkpoint folder.
     """
     training = split.where("not held_out")
     means = training.groupBy("feed_id").agg(F.avg("cnt").alias("_mean"))
@@ -59,6 +64,9 @@ def forecast_hours(split: DataFrame) -> DataFrame:
         F.floor(_finite(F.col("t1")) / TEMPERATURE_STEP).alias("temperature"), _finite(F.col("weather_code")).alias("weather"),
         _finite(F.col("season")).alias("season"),
     ).withColumn("expected", F.col("feed_mean"))
+    run = new_run_folder(split.sparkSession, "forecast-rows")
+    rows.write.parquet(run)
+    rows = split.sparkSession.read.schema(rows.schema).parquet(run)
     for keys in (["hour", "weekend", "holiday"], ["temperature"], ["weather"], ["season"], ["feed_id", "hour", "weekend"]):
         rows = _apply(rows, keys)
     return rows.where("held_out").select("feed_id", "ts", "cnt", F.greatest("expected", F.lit(0.0)).alias("predicted_cnt"), "feed_mean")
