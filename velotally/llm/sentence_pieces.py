@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import inf
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,8 @@ from pyspark.sql import DataFrame
 BLANK = "▁"
 #: Solved parts and judged pairs of pieces kept by a task.
 CACHED = 400_000
+#: Characters by which the pieces that can follow are looked up.
+START = 4
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 
@@ -54,12 +58,16 @@ class PieceTransducer:
         self.inside = {a + b for p in self.ids for a, b in zip(p, p[1:], strict=False)}
         self.split = self._splitter()
         self.known: dict[str, tuple[int, ...]] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
-        #: Pieces that merging can yield, and the longest of them for each first two characters.
+        #: By left piece, the right ones judged so far and whether merging leaves the two apart.
+        self.apart: dict[str, dict[str, bool]] = {}
+        self.judged = 0
+        #: Pieces that merging can yield, and the lengths of the longer ones by their first START characters.
         self.arcs = {p for p in self.ids if self._merged(p) == [p]}
-        self.reach: dict[str, int] = {}
+        self.longer: dict[str, set[int]] = {}
         for p in self.arcs:
-            self.reach[p[:2]] = max(len(p), self.reach.get(p[:2], 1))
+            if len(p) > START:
+                self.longer.setdefault(p[:START], set()).add(len(p))
+        self.lengths: dict[str, tuple[int, ...]] = {}
 
     def _splitter(self) -> re.Pattern[str]:
         """Cuts before blanks and around white space that no piece joins to other characters."""
@@ -72,48 +80,61 @@ class PieceTransducer:
 
     def _merged(self, text: str) -> list[str]:
         """Joins neighbours, the best-ranked pair first and the leftmost of equals."""
-        parts = list(text)
-        while True:
-            best = min(((self.rank[p], i) for i, p in enumerate(map(str.__add__, parts, parts[1:])) if p in self.rank), default=None)
-            if best is None:
-                return parts
-            i = best[1]
+        parts, rank = list(text), self.rank.get
+        while len(parts) > 1:
+            ranks = [rank(p, inf) for p in map(add, parts, parts[1:])]
+            best = min(ranks)
+            if best == inf:
+                break
+            i = ranks.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return parts
 
     def _finite(self, left: str, right: str) -> bool:
         """Whether merging leaves `left` and `right` as neighbours."""
-        if len(self.apart) >= CACHED:
+        if self.judged >= CACHED:
             self.apart.clear()
-        self.apart[left, right] = finite = self._merged(left + right) == [left, right]
+            self.judged = 0
+        self.judged += 1
+        finite = self._merged(left + right) == [left, right]
+        self.apart.setdefault(left, {})[right] = finite
         return finite
 
+    def _lengths(self, start: str) -> tuple[int, ...]:
+        """Lengths of the pieces that can stand where a text goes on with `start`, longest first."""
+        if len(self.lengths) >= CACHED:
+            self.lengths.clear()
+        short = [n for n in range(len(start), 0, -1) if start[:n] in self.arcs]
+        self.lengths[start] = found = (*sorted(self.longer.get(start, ()), reverse=True), *short)
+        return found
+
     def _path(self, text: str) -> list[int]:
         """The finite path over a part in which all characters have pieces."""
-        path, last, at = [], "", 0
-        arcs, apart, reach = self.arcs, self.apart, self.reach
-        size = reach.get(text[:2], 1)
+        path, last, at, below = [], "", 0, len(text) + 1
+        arcs, lengths = self.arcs, self.lengths
         while at < len(text):
-            size = min(size, len(text) - at)
-            while size:
+            start, apart = text[at : at + START], self.apart.get(last, {})
+            for size in lengths.get(start) or self._lengths(start):
                 piece = text[at : at + size]
-                if piece in arcs:
+                if size < below and piece in arcs:
                     if not last:
                         break
-                    finite = apart.get((last, piece))
+                    finite = apart.get(piece)
                     if finite or finite is None and self._finite(last, piece):
                         break
-                size -= 1
-            if size:
-                path.append(piece)
-                last, at = piece, at + size
-                size = reach.get(text[at : at + 2], 1)
             else:  # a dead end: take the last piece back and try a shorter one
-                at -= len(path[-1])
-                size = len(path.pop()) - 1
+                below = len(path.pop())
+                at -= below
                 last = path[-1] if path else ""
-        return [self.ids[p] for p in path]
+                continue
+            path.append(piece)
+            last, below = piece, len(text) + 1
+            at += len(piece)
+        return list(map(self.ids.__getitem__, path))
 
     def _part(self, text: str) -> tuple[int, ...]:
+        if len(text) > 1 and self.inside.issuperset(map(add, text, text[1:])):
+            return tuple(self._path(text))
         ids: list[int] = []
         start = 0
         for i in range(1, len(text) + 1):
