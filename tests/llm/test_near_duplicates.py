@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from velotally.llm.components import connected_components
-from velotally.llm.near_duplicates import PartEnum, _share_signatures, _without_far_pairs, group_near_duplicates, least_difference, sketch
+from velotally.llm.near_duplicates import PartEnum, _find_copies, _merge_hubs, _share_signatures, _without_far_pairs, group_near_duplicates, least_difference, sketch
 
 
 def brute_force(texts, width, percent):
@@ -87,6 +87,23 @@ def test_texts_with_a_common_passage_are_not_compared(spark):
     assert [tuple(r) for r in pairs.collect()] == [(3, 4, False)]
 
 
+def test_similar_hubs_share_one_group(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 2**63, 300).astype(np.uint64)
+    sets = [np.append(base[i:], rng.integers(0, 2**63, i).astype(np.uint64)) for i in range(5)] + [rng.integers(0, 2**63, 300).astype(np.uint64)]
+    signed = spark.createDataFrame([(i, len(s), bytearray(sketch(s))) for i, s in enumerate(sets)], "doc_id long, n long, sketch binary")
+    stars = [(0, 1, True), (0, 2, True), (0, 5, True), (2, 3, True), (2, 4, True), (5, 6, True), (5, 7, True), (8, 9, False)]
+    merged = _merge_hubs(spark.createDataFrame(stars, "x long, y long, deviations boolean"), signed, 90, lambda frame, name: frame)
+    assert sorted(tuple(r) for r in merged.collect()) == [*[(0, y, True) for y in (1, 2, 3, 4, 5)], (5, 6, True), (5, 7, True), (8, 9, False)]
+
+
+def test_equal_sets_signed_by_several_tasks_take_part_once(spark):
+    rows = [(i, 9, i // 12, 0, 0, [1]) for i in range(14)]
+    signed = spark.createDataFrame(rows, "doc_id long, n long, a long, b long, spare int, signatures array<bigint>")
+    pairs = _share_signatures(signed, lambda frame, name: frame, _find_copies(signed))
+    assert [tuple(r) for r in pairs.collect()] == [(0, 12, False)]
+
+
 def test_components_of_chains_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 40)] + [(70, 71), (71, 72), (72, 70), (70, 71), (80, 80)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import count
 from operator import add
@@ -39,6 +40,8 @@ from velotally.workspace import new_run_folder
 BITS, IDENTITIES, FREQUENT = 192, 1_000_000, 8
 #: Rows of 64 bits, at most, in the table of ids that is broadcast (a few megabytes).
 ID_ROWS = 1 << 18
+#: Rows, at most, that Spark hands to a Python function at once. Pairs carry two whole texts.
+BATCH_ROWS = 1000
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -151,8 +154,14 @@ def _sign_documents(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _share_signatures(signed: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """(x, y, deviations): the pairs to compare of sets that share a signature.
+def _find_copies(signed: DataFrame) -> DataFrame:
+    """(doc_id) of the sets that equal an earlier one; several tasks can have signed the same set."""
+    same = Window.partitionBy("n", "a", "b")
+    return signed.select("doc_id", F.min("doc_id").over(same).alias("first")).where("doc_id != first").select("doc_id")
+
+
+def _share_signatures(signed: DataFrame, stored: Callable[[DataFrame, str], DataFrame], copies: DataFrame | None = None) -> DataFrame:
+    """(x, y, deviations): the pairs to compare of sets that share a signature, `copies` (doc_id) left out.
 
     Groups of at most FREQUENT sets give all their pairs. Common passages put
     unrelated sets together in larger ones. A set leaves these if they are no more
@@ -162,7 +171,9 @@ def _share_signatures(signed: DataFrame, stored: Callable[[DataFrame, str], Data
     """
     group = Window.partitionBy("signature")
     rows = signed.select("doc_id", F.explode("signatures").alias("signature"))
-    shared = stored(rows.withColumns({"size": F.count("*").over(group), "x": F.min("doc_id").over(group)}).where("size > 1"), "shared")
+    shared = stored(rows.withColumn("size", F.count("*").over(group)).where("size > 1"), "shared")
+    if copies is not None:
+        shared = stored(shared.join(copies, "doc_id", "left_anti").withColumn("size", F.count("*").over(group)).where("size > 1"), "different")
     crowded = shared.where(F.col("size") > FREQUENT)
     crowds = crowded.groupBy("doc_id").agg(F.count("*").alias("crowds"))
     leaving = stored(crowds.join(signed.select("doc_id", "spare"), "doc_id").where("crowds <= spare").select("doc_id"), "leaving")
@@ -174,6 +185,23 @@ def _share_signatures(signed: DataFrame, stored: Callable[[DataFrame, str], Data
     return pairs.withColumn("deviations", F.lit(False)).unionByName(stars).groupBy("x", "y").agg(F.max("deviations").alias("deviations"))
 
 
+def _merge_hubs(pairs: DataFrame, signed: DataFrame, percent: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """`pairs` (x, y, deviations) with the groups of similar hubs made one, so that few sets belong to several.
+
+    The signatures of a text's many near copies have different first sets, each the hub
+    of much the same group. A hub that is also a set of another hub, and about as close
+    to it as two sets that link with a third, hands over its group and joins it itself.
+    So sets that had a common hub still have one.
+    """
+    stars = pairs.where("deviations")
+    between = stars.join(stars.select(F.col("x").alias("y")).distinct(), "y", "left_semi").withColumn("deviations", F.lit(False))
+    close = _without_far_pairs(between.select("x", "y", "deviations"), signed, percent * percent // 100)
+    moves = stored(close.groupBy(F.col("y").alias("hub")).agg(F.min("x").alias("into")), "moves")
+    moved = stars.join(moves, stars["x"] == moves["hub"], "left").select(F.coalesce("into", "x").alias("x"), "y")
+    merged = moved.unionByName(moves.select(F.col("into").alias("x"), F.col("hub").alias("y"))).where("x != y").distinct()
+    return pairs.where("not deviations").unionByName(merged.withColumn("deviations", F.lit(True))).groupBy("x", "y").agg(F.max("deviations").alias("deviations"))
+
+
 def _without_far_pairs(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """`pairs` (x, y, deviations) without those that sizes or sketches show to be unlinked; all with deviations stay."""
 
@@ -334,6 +362,18 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside pass at most BATCH_ROWS rows to Python at once; the session's own setting is back afterwards."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    own = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(own), BATCH_ROWS) if int(own) > 0 else BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, own)
+
+
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs`.
 
@@ -342,6 +382,11 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     links lead to, itself included. Null texts and texts without words link with
     nothing. doc_id must be unique. Needs a shared checkpoint folder.
     """
+    with small_batches(docs.sparkSession):  # all Python functions run before this returns
+        return _group(docs, width, percent)
+
+
+def _group(docs: DataFrame, width: int, percent: int) -> DataFrame:
     spark = docs.sparkSession
     run = new_run_folder(spark, "near-duplicates")  # also sets the session's checkpoint folder
 
@@ -351,8 +396,9 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         return spark.read.schema(frame.schema).parquet(f"{run}/{name}")
 
     signed = stored(_sign_documents(docs, width, percent), "signed")
-    equal = ["n", "a", "b"]
-    pairs = stored(_without_far_pairs(_share_signatures(signed, stored), signed.where(F.size("signatures") > 0), percent), "pairs")
+    equal, signing = ["n", "a", "b"], signed.where(F.size("signatures") > 0)
+    shared = stored(_share_signatures(signing, stored, stored(_find_copies(signing), "copies")), "shared_pairs")
+    pairs = stored(_without_far_pairs(_merge_hubs(shared, signing, percent, stored), signing, percent), "pairs")
     signed = stored(signed.select("doc_id", *equal, (F.size("signatures") > 0).alias("signs")), "identities")
     remove_folder(spark, f"{run}/signed")  # written above, and large
     first = signed.where("n > 0").groupBy(*equal).agg(F.min("doc_id").alias("first"))
