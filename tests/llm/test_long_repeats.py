@@ -80,5 +80,13 @@ def test_index_finds_the_longest_match_elsewhere():
     assert found == [max(common(t, other) for m, j, other in tails if (m, j) != (n, i)) for n, i, t in tails]
 
 
+def test_index_can_leave_out_short_matches():
+    strings = [text.encode() for _, text in odd_texts() if text]
+    every, long = (long_repeats.RunIndex(strings).longest_matches(least) for least in (0, LENGTH))
+    assert (long <= every).all()
+    assert (long[every >= LENGTH] == every[every >= LENGTH]).all()
+    assert long.sum() < every.sum()
+
+
 def test_empty_table(spark):
     assert long_repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []

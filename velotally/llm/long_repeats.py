@@ -150,18 +150,27 @@ class RunIndex:
         self.left = np.repeat(self.ends, np.diff(self.ends, prepend=0)) - at
         self.data, self.levels = data, []
         # Suffixes end with their string. They are ranked by 7 letters, then 14, 28 and so on.
+        # A rank is the place of its first suffix in order; only suffixes that share theirs are sorted again.
         key = np.zeros(len(data), np.int64)
         for k in range(7):
             key = key * 257 + np.where(self.left > k, data[np.minimum(at + k, len(data) - 1)], 0)
+        self.order, tied, rank = np.argsort(key, kind="stable"), at, np.zeros(len(data), np.int64)
+        suffixes, key = self.order, key[self.order]
         reach, longest = 7, int(self.left.max(initial=0))
         while True:
-            values, rank = np.unique(key, return_inverse=True)
+            new = np.concatenate([[True], key[1:] != key[:-1]])[: len(key)]
+            rank = rank.copy()
+            rank[suffixes] = tied[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
             self.levels.append((reach, rank))
-            if reach >= longest or len(values) == len(data):
+            shared = ~(new & np.append(new[1:], True)[: len(new)])
+            tied, suffixes = tied[shared], suffixes[shared]
+            if reach >= longest or not len(tied):
                 break
-            after = np.where(self.left > reach, rank[np.minimum(at + reach, len(data) - 1)] + 1, 0)
-            key, reach = rank * (len(values) + 1) + after, 2 * reach
-        self.order = np.argsort(rank, kind="stable")
+            after = np.where(self.left[suffixes] > reach, rank[np.minimum(suffixes + reach, len(data) - 1)] + 1, 0)
+            key, reach = rank[suffixes] * (len(data) + 1) + after, 2 * reach
+            by_key = np.argsort(key, kind="stable")
+            suffixes, key = suffixes[by_key], key[by_key]
+            self.order[tied] = suffixes
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many letters the suffixes at `a` and `b` share."""
@@ -172,12 +181,16 @@ class RunIndex:
             length += np.where(inside & (rank[i] == rank[j]), reach, 0)
         return np.minimum(length, most)
 
-    def longest_matches(self) -> np.ndarray:
-        """Per letter, how long the string from it on occurs elsewhere too."""
+    def longest_matches(self, least: int = 0) -> np.ndarray:
+        """Per letter, how long the string from it on occurs elsewhere too; matches shorter than `least` may come out shorter still."""
         lower, upper = self.order[:-1], self.order[1:]
         begins = np.zeros(len(self.data), bool)
         begins[np.concatenate([[0], self.ends[:-1]])[: len(self.ends)]] = True
         run_ends = begins[lower] | begins[upper] | (self.data[lower - 1] != self.data[upper - 1])
+        for reach, rank in reversed(self.levels):
+            if reach <= least:  # most neighbours differ early
+                run_ends &= rank[lower] == rank[upper]
+                break
         a, b = lower[run_ends], upper[run_ends]
         shared, reach = self.common(a, b), np.zeros(len(self.data), np.int64)
         for sampled in (a, b):
@@ -195,7 +208,7 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _repeated_windows(pieces: pd.DataFrame, length: int) -> pd.DataFrame:
     """(doc_id, start, end) of the spans of a bucket's single segments that occur in another one, or in themselves again."""
-    matches = RunIndex(list(pieces["piece"])).longest_matches() >= length
+    matches = RunIndex(list(pieces["piece"])).longest_matches(length) >= length
     edges = np.flatnonzero(np.diff(np.concatenate([[False], matches, [False]]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2] - 1 + length
     text_ends = np.cumsum(pieces["piece"].map(len).to_numpy())
@@ -263,15 +276,19 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     compared = stored(compared.select("doc_id", "start", "windows", "anchor", (F.col("copies") == 1).alias("single"), (F.col("n") > CROWD).alias("crowd")), "compared")
     size = compared.agg(F.sum(F.col("windows") + length - 1)).first()[0] or 0
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                yield pd.DataFrame([
-                    (row.doc_id, s["start"], s["single"], s["crowd"], s["anchor"], row.text[s["start"] : s["start"] + s["windows"] + length - 1])
-                    for s in row.segments
-                ], columns=["doc_id", "start", "single", "crowd", "anchor", "piece"])
+    names = ["start", "windows", "anchor", "single", "crowd"]
 
-    by_doc = compared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "single", "crowd")).alias("segments"))
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in (b.iloc[i : i + 500] for b in batches for i in range(0, len(b), 500)):
+            columns = {name: np.concatenate(list(batch[name])) for name in names}
+            ends = columns["start"] + columns.pop("windows") + length - 1
+            of = np.repeat(np.arange(len(batch)), batch["start"].map(len))
+            texts = list(batch["text"])
+            pieces = [texts[i][start:end] for i, start, end in zip(of.tolist(), columns["start"].tolist(), ends.tolist(), strict=True)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[of], **columns, "piece": pieces})
+
+    by_doc = compared.groupBy("doc_id").agg(F.collect_list(F.struct(*names)).alias("segments"))
+    by_doc = by_doc.select("doc_id", *[F.col("segments")[name].alias(name) for name in names])
     pieces = texts.join(by_doc, "doc_id").mapInPandas(cut, "doc_id long, start long, single boolean, crowd boolean, anchor long, piece binary")
     pieces = stored(pieces, "pieces")
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(size // BUCKET + 1))
@@ -286,13 +303,13 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text, spans in zip(batch["doc_id"], batch["text"], batch["spans"], strict=True):
+            for doc, text, starts, ends in zip(batch["doc_id"], batch["text"], batch["starts"], batch["ends"], strict=True):
                 text = text or b""
-                pairs = [] if spans is None else spans
-                starts, ends = merge_spans(*np.array([(s["start"], s["end"]) for s in pairs], np.int64).reshape(-1, 2).T)
+                starts, ends = merge_spans(*(np.zeros(0, np.int64) if side is None else side for side in (starts, ends)))
                 kept = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)], strict=True))
                 rows.append((doc, len(text), len(text) - len(kept), len(starts), kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     removed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    removed = removed.select("doc_id", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
     return texts.join(removed, "doc_id", "left").mapInPandas(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
