@@ -3,11 +3,15 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from velotally.llm.components import connected_components
-from velotally.llm.near_duplicates import PartEnum, _find_copies, _merge_hubs, _share_signatures, _without_far_pairs, group_near_duplicates, least_difference, sketch
+from velotally.llm import near_duplicates
+from velotally.llm.near_duplicates import (
+    PartEnum, _find_copies, _merge_hubs, _share_signatures, _without_far_pairs, count_deviations, group_near_duplicates, least_difference, sketch,
+)
 
 
 def brute_force(texts, width, percent):
@@ -52,6 +56,21 @@ def test_groups_match_brute_force(spark, width, percent):
     assert got == brute_force(texts, width, percent)
 
 
+def test_groups_whose_deviations_are_counted_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART", 7)
+    rng, base = random.Random(5), prose(90, 5)
+    texts = [edited(rng, base, rng.randrange(6)) for _ in range(60)]
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in group_near_duplicates(documents(spark, texts), 3, 90).collect()}
+    assert got == brute_force(texts, 3, 90)
+
+
+def test_elements_that_few_copies_lack_give_no_rows():
+    own = np.arange(100, 140)
+    group = pd.DataFrame({"x": 1, "parts": 1, "sets": 41, "added": [np.array([i]) for i in own], "removed": [np.array([7, i]) for i in own]})
+    assert count_deviations(group).values.tolist() == [[1, 7, False, 40]]
+    assert len(count_deviations(group.assign(parts=2))) == 81
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_a_signature(percent):
     rng, scheme = np.random.default_rng(percent), PartEnum(percent)

@@ -38,6 +38,8 @@ from velotally.workspace import new_run_folder
 
 #: Bits of a bitmap; sets of one task remembered to skip equal ones; the largest group that gives all its pairs.
 BITS, IDENTITIES, FREQUENT = 192, 1_000_000, 8
+#: Sets of a group whose deviations one call counts, about; larger groups are dealt out in parts.
+PART = 1000
 #: Rows of 64 bits, at most, in the table of ids that is broadcast (a few megabytes).
 ID_ROWS = 1 << 18
 #: Rows, at most, that Spark hands to a Python function at once. Pairs carry two whole texts.
@@ -273,6 +275,21 @@ def _compare(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     )
 
 
+def count_deviations(part: pd.DataFrame) -> pd.DataFrame:
+    """(x, element, gained, times): in how many sets of a part of hub x's group an element is added or removed.
+
+    If the part is the whole group, elements that the consensus does not need are left out.
+    """
+    found = []
+    for name, gained in (("added", True), ("removed", False)):
+        elements, times = np.unique(np.concatenate(list(part[name])).astype(np.int64), return_counts=True)
+        if part["parts"].iloc[0] == 1:
+            usual = 2 * times > part["sets"].iloc[0]
+            elements, times = elements[usual], times[usual]
+        found.append(pd.DataFrame({"x": part["x"].iloc[0], "element": elements, "gained": gained, "times": times}))
+    return pd.concat(found)
+
+
 def _place_around_consensus(stars: DataFrame, percent: int, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """(hub, y, linked, n, plus, minus, bits, prefix) of the sets, the hub included, of every hub that does not join all.
 
@@ -285,10 +302,10 @@ def _place_around_consensus(stars: DataFrame, percent: int, stored: Callable[[Da
     sizes = groups.groupBy("x").agg((F.count("*") + 1).alias("sets"), F.max("size_x").alias("size_x"), F.min("linked").alias("joins_all"))
     hubs = stored(sizes.where("not joins_all").drop("joins_all"), "hubs")
     members = groups.join(hubs.select("x"), "x", "left_semi")
-    changes = members.select("x", F.explode("added").alias("element"), F.lit(True).alias("gained")).unionByName(
-        members.select("x", F.explode("removed").alias("element"), F.lit(False).alias("gained"))
-    )
-    usual = changes.groupBy("x", "element", "gained").agg(F.count("*").alias("times")).join(hubs, "x").where("2 * times > sets")
+    part = F.pmod(F.xxhash64("y"), F.col("parts")).alias("part")
+    dealt = members.join(hubs.select("x", "sets", F.expr(f"sets div {PART} + 1").alias("parts")), "x").select("x", part, "parts", "sets", "added", "removed")
+    changes = dealt.groupBy("x", "part").applyInPandas(count_deviations, "x long, element long, gained boolean, times long")
+    usual = changes.groupBy("x", "element", "gained").agg(F.sum("times").alias("times")).join(hubs, "x").where("2 * times > sets")
     usual = usual.groupBy("x").agg(*[F.collect_list(F.when(F.col("gained") == kind, F.col("element"))).alias(name) for name, kind in (("gains", True), ("losses", False))])
     usual = stored(usual, "usual")
     nothing = F.array().cast("array<bigint>")
