@@ -116,6 +116,22 @@ def test_similar_hubs_share_one_group(spark):
     assert sorted(tuple(r) for r in merged.collect()) == [*[(0, y, True) for y in (1, 2, 3, 4, 5)], (5, 6, True), (5, 7, True), (8, 9, False)]
 
 
+def test_common_deviations_that_cannot_find_a_link_are_dropped(spark):
+    rows, kept = [], {}
+    for y, own, linked in ((1, range(20), False), (2, range(20), False), (3, range(50, 60), True), (4, range(50, 60), True)):
+        plus = np.array(own)
+        rows.append((0, y, linked, 100, len(own), 0, near_duplicates.bitmap(plus) + near_duplicates.bitmap(plus[:0]), plus.tolist(), 0, False))
+    columns = "hub long, y long, linked boolean, n long, plus long, minus long, bits array<bigint>, prefix array<bigint>, centre long, near boolean"
+
+    def stored(frame, name):
+        kept[name] = frame.count()
+        return frame
+
+    found = near_duplicates._missed_pairs(spark.createDataFrame(rows, columns), 80, stored)
+    assert [tuple(r) for r in found.collect()] == [(1, 2)]
+    assert kept["places"] == 2 * 13  # linked sets differ in 25 elements at most, so their first common one is early
+
+
 def test_equal_sets_signed_by_several_tasks_take_part_once(spark):
     rows = [(i, 9, i // 12, 0, 0, [1]) for i in range(14)]
     signed = spark.createDataFrame(rows, "doc_id long, n long, a long, b long, spare int, signatures array<bigint>")

@@ -353,13 +353,17 @@ def _missed_pairs(placed: DataFrame, percent: int, stored: Callable[[DataFrame,
     """
     c = F.col
     most = lambda a, b: F.floor((100 - percent) * (a + b) / (100 + percent))
-    # An element that only one set deviates in, or only sets near the centre, finds no pair.
+    total, farthest = c("plus") + c("minus"), most(c("n"), F.floor(100 * c("n") / percent))
+    # An element that only one set deviates in, or only sets near the centre or linked with the hub, finds no pair.
     # These are most, so they go before anything but the elements themselves is shuffled.
-    places = placed.select("hub", "y", "near", F.posexplode("prefix").alias("rank", "element"))
-    shared = places.groupBy("hub", "element").agg(F.count("*").alias("sets"), F.min("near").alias("all_near")).where("sets > 1 and not all_near")
-    shared = stored(shared.select("hub", "element"), "shared_deviations")
-    places = stored(places.drop("near").join(shared, ["hub", "element"], "left_semi"), "places")
-    places = places.join(placed.drop("prefix", "centre"), ["hub", "y"])
+    places = placed.select("hub", "y", "near", "linked", total.alias("total"), farthest.alias("most"), F.posexplode("prefix").alias("rank", "element"))
+    shared = places.groupBy("hub", "element").agg(
+        F.count("*").alias("sets"), F.min("near").alias("all_near"), F.min("linked").alias("all_linked"), F.min("total").alias("least")
+    ).where("sets > 1 and not all_near and not all_linked")
+    shared = stored(shared.select("hub", "element", "least"), "shared_deviations")
+    # After a first common element this late, too few can follow, even with the set that deviates least.
+    places = places.join(shared, ["hub", "element"]).where("2 * rank <= most + total - least").select("hub", "y", "rank", "element")
+    places = stored(places.join(placed.drop("prefix", "centre"), ["hub", "y"]), "places")
     columns = ["y", "linked", "near", "n", "plus", "minus", "rank", "bits"]
     left, right = (places.select("hub", "element", *[c(name).alias(f"{name}{side}") for name in columns]) for side in (1, 2))
     both_added = (c("rank1") < c("plus1")) & (c("rank2") < c("plus2"))
